@@ -14,3 +14,19 @@ Subpackages:
 """
 
 __all__ = ["functions", "operators", "sources", "sinks", "streaming", "plans"]
+
+
+def _ship_by_value() -> None:
+    """Pickle this package's functions by value, so Python workers need no installed copy.
+
+    On a cluster the package can also be shipped with ``--py-files``; by-value pickling
+    makes the Arrow UDFs work either way.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
