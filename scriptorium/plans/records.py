@@ -124,14 +124,17 @@ def enrich_metadata(spark: SparkSession, base: str) -> DataFrame:
     return enrich_op(load_table(spark, base, "qa_records"), load_table(spark, base, "pdf_meta"))
 
 
-def jsonl_roundtrip(spark: SparkSession, base: str, folder: str,
+def jsonl_roundtrip(spark: SparkSession, base: str, folder: str | None = None,
                     run_ts: _dt.datetime | None = None) -> DataFrame:
-    """Write the imported records as JSON lines into ``folder`` and read them back."""
+    """Write the imported records as JSON lines into ``folder`` (a fresh folder below
+    the checkpoint root by default) and read them back with the record schema."""
     from scriptorium.schemas import META
+    from scriptorium.session import run_folder
     from scriptorium.sinks.jsonl import read_jsonl, write_jsonl
     from pyspark.sql import types as T
 
     recs = import_sheet_records(spark, base, run_ts)
+    folder = folder or run_folder(spark, "jsonl")
     write_jsonl(recs, folder, mode="overwrite")
     schema = T.StructType([T.StructField("row_id", T.LongType())]
                           + [T.StructField(c, T.StringType()) for c in ("instruction", "input", "output")]
