@@ -103,6 +103,8 @@ def _gpt2():
 def pretokenize(normalized: str, specials: tuple[str, ...] = ()) -> list[tuple[str, bool]]:
     """Byte-level pieces of normalised text: one space put before the text, specials
     kept whole, every other piece shown through the byte map."""
+    if not normalized:
+        return []
     pat = _gpt2()
     out: list[tuple[str, bool]] = []
     for seg, sp in split_specials(" " + normalized, specials):

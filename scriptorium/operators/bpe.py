@@ -23,12 +23,14 @@ What reaches the driver is bounded by the batch size and by ``vocab_size``.
 from __future__ import annotations
 
 import functools
-from collections import defaultdict
-from dataclasses import dataclass, field
+import heapq
+from collections import Counter, defaultdict
+from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -78,176 +80,216 @@ def pair_counts_of_pieces(counts: DataFrame) -> DataFrame:
     return pair_counts(word_table(counts)).where(F.col("n") > 0)
 
 
-# ---------------------------------------------------------------- exact batch choice
-
-@dataclass
-class _Entry:
-    count: int
-    exact: bool
-    triples_ok: bool
-
+# ---------------------------------------------------------------- applying merges
 
-@dataclass
-class _Neighbours:
-    left: dict = field(default_factory=dict)
-    right: dict = field(default_factory=dict)
-    left_rest: int = 0
-    right_rest: int = 0
+def _multi_symbol(words: DataFrame) -> DataFrame:
+    # A word with one symbol has exactly two separators and no pair left to merge.
+    return words.where(F.length(F.regexp_replace("s", f"[^{SEP}]", "")) > 2)
 
 
-def _key(pair, count):
-    return (-count, pair[0], pair[1])
+# ---------------------------------------------------------------- exact training
 
+def merge_symbols(sy: list[str], a: str, b: str) -> list[str]:
+    """Merge every adjacent (a, b) of a symbol list, left to right without overlap."""
+    out, i, n = [], 0, len(sy)
+    while i < n:
+        if i + 1 < n and sy[i] == a and sy[i + 1] == b:
+            out.append(a + b)
+            i += 2
+        else:
+            out.append(sy[i])
+            i += 1
+    return out
 
-def choose_exact_batch(cands: list[tuple[str, str, int]], bound: tuple[str, str, int] | None,
-                       neigh: dict, vocab: set, room: int, max_merges: int) -> list[tuple[str, str]]:
-    """Merges that one-at-a-time BPE would do next, as far as the counts prove it.
 
-    ``cands``: top pairs (left, right, count) in rank order; ``bound``: the next pair
-    (all unlisted pairs rank at or below it); ``neigh``: neighbour counts per candidate;
-    ``vocab``: tokens so far (updated in place); ``room``: tokens still allowed.
-    """
-    table = {(l, r): _Entry(c, True, (l, r) in neigh) for l, r, c in cands}
-    bound_key = _key((bound[0], bound[1]), bound[2]) if bound else None
-    hidden = None
+def _has_pair(sy: list[str], a: str, b: str) -> bool:
+    return any(x == a and y == b for x, y in zip(sy, sy[1:]))
+
+
+def speculate(words: list[tuple[list[str], int]], steps: int,
+              first: tuple[str, str] | None = None) -> list[tuple[str, str]]:
+    """One-merge-at-a-time BPE over a sample of words (symbols, n): its next ``steps``
+    merges, ties to the smaller pair. ``first`` forces the first merge."""
+    syms = [list(sy) for sy, _ in words]
+    ns = [int(n) for _, n in words]
+    counts: dict = defaultdict(int)
+    where: dict = defaultdict(set)
+    for w, sy in enumerate(syms):
+        for p in zip(sy, sy[1:]):
+            counts[p] += ns[w]
+            where[p].add(w)
+    heap = [(-c, p[0], p[1]) for p, c in counts.items()]
+    heapq.heapify(heap)
     out: list[tuple[str, str]] = []
-    while table and len(out) < max_merges and room > 0:
-        best = min(table, key=lambda p: _key(p, table[p].count))
-        e = table[best]
-        if not e.exact or e.count <= 0:
-            break
-        if bound_key is not None and not _key(best, e.count) < bound_key:
-            break
-        if hidden is not None and not e.count > hidden:
+    while len(out) < steps:
+        best = first if (not out and first is not None) else None
+        while best is None and heap:
+            c, a, b = heapq.heappop(heap)
+            if c < 0 and counts.get((a, b), 0) == -c:
+                best = (a, b)
+        if best is None:
             break
-        a, b = best
-        merged = a + b
         out.append(best)
-        del table[best]
-        if merged in vocab:
-            break
-        vocab.add(merged)
-        room -= 1
-        if a == b or not e.triples_ok:
-            break
-        nb = neigh[best]
-        for q, qe in table.items():
-            qe_left, qe_right = q[0] == b, q[1] == a
-            if qe_left and qe_right:
-                qe.exact = False
-            elif qe_left:
-                if q[1] in nb.right:
-                    qe.count -= nb.right[q[1]]
-                elif nb.right_rest > 0:
-                    qe.exact = False
-            elif qe_right:
-                if q[0] in nb.left:
-                    qe.count -= nb.left[q[0]]
-                elif nb.left_rest > 0:
-                    qe.exact = False
-            # q's listed neighbour counts stay exact unless q overlaps (a, b) or lists b as
-            # a left neighbour / a as a right neighbour (those become ab). An unlisted
-            # neighbour that changes stays below the list's rest bound.
-            if qe_left or qe_right:
-                qe.triples_ok = False
-            elif qe.triples_ok:
-                qn = neigh.get(q)
-                if qn is None or b in qn.left or a in qn.right:
-                    qe.triples_ok = False
-        for x, c in nb.left.items():
-            table[(x, merged)] = _Entry(c, x != b, False)
-        for y, c in nb.right.items():
-            table[(merged, y)] = _Entry(c, y != a, False)
-        if b in nb.left or a in nb.right:
-            ub = max(nb.left.get(b, 0), nb.right.get(a, 0))
-            table[(merged, merged)] = _Entry(ub, False, False)
-        rest = max(nb.left_rest, nb.right_rest)
-        if rest:
-            hidden = rest if hidden is None else max(hidden, rest)
-    return out
-
-
-def choose_fast_batch(cands: list[tuple[str, str, int]], vocab: set, room: int,
-                      max_merges: int) -> list[tuple[str, str]]:
-    """Approximate: take top pairs in rank order, skipping any that shares a symbol with
-    a pair already taken this round."""
-    used: set = set()
-    out = []
-    for l, r, c in cands:
-        if len(out) >= max_merges or room <= 0:
-            break
-        if l in used or r in used:
-            continue
-        out.append((l, r))
-        used.update((l, r))
-        if l + r not in vocab:
-            vocab.add(l + r)
-            room -= 1
+        a, b = best
+        for w in list(where.get(best, ())):
+            old = Counter(zip(syms[w], syms[w][1:]))
+            syms[w] = merge_symbols(syms[w], a, b)
+            new = Counter(zip(syms[w], syms[w][1:]))
+            for p in old.keys() | new.keys():
+                d = (new[p] - old[p]) * ns[w]
+                if d:
+                    counts[p] += d
+                    heapq.heappush(heap, (-counts[p], p[0], p[1]))
+                if new[p]:
+                    where[p].add(w)
+                else:
+                    where[p].discard(w)
     return out
 
 
-# ---------------------------------------------------------------- applying merges
-
-def _java_literal(s: str) -> str:
-    return "\\Q" + s.replace("\\E", "\\E\\\\E\\Q") + "\\E"
-
-
-def _java_replacement(s: str) -> str:
-    return s.replace("\\", "\\\\").replace("$", "\\$")
+DELTA_ROWS = T.StructType([T.StructField("left", T.StringType()), T.StructField("right", T.StringType()),
+                           T.StructField("j", T.IntegerType()), T.StructField("d", T.LongType())])
+WORDS = T.StructType([T.StructField("s", T.StringType()), T.StructField("n", T.LongType())])
+FIRST_BEATEN = T.StructType([T.StructField("j", T.IntegerType())])
+
+
+def _replay(spec: list[tuple[str, str]]):
+    """mapInPandas: replay the speculated merges on every word; emit the pair-count
+    change each step causes, summed within the partition."""
+    def run(batches):
+        for pdf in batches:
+            acc: dict = defaultdict(int)
+            for s, n in zip(pdf["s"], pdf["n"]):
+                sy = s[1:-1].split(SEP)
+                present = set(sy)
+                for j, (a, b) in enumerate(spec):
+                    if a not in present or b not in present or not _has_pair(sy, a, b):
+                        continue
+                    old = Counter(zip(sy, sy[1:]))
+                    sy = merge_symbols(sy, a, b)
+                    new = Counter(zip(sy, sy[1:]))
+                    for p in old.keys() | new.keys():
+                        d = (new[p] - old[p]) * int(n)
+                        if d:
+                            acc[(p[0], p[1], j)] += d
+                    present = set(sy)
+            if acc:
+                keys = list(acc)
+                yield pd.DataFrame({"left": [k[0] for k in keys], "right": [k[1] for k in keys],
+                                    "j": [k[2] for k in keys], "d": [acc[k] for k in keys]})
+    return run
+
+
+def _apply(merges: list[tuple[str, str]]):
+    """mapInPandas: apply merges in order to every word."""
+    def run(batches):
+        for pdf in batches:
+            out = []
+            for s in pdf["s"]:
+                sy = s[1:-1].split(SEP)
+                present = set(sy)
+                for a, b in merges:
+                    if a in present and b in present and _has_pair(sy, a, b):
+                        sy = merge_symbols(sy, a, b)
+                        present = set(sy)
+                out.append(SEP + SEP.join(sy) + SEP)
+            yield pd.DataFrame({"s": out, "n": pdf["n"]})
+    return run
 
 
 def apply_merges(words: DataFrame, merges: list[tuple[str, str]]) -> DataFrame:
-    """Apply merges in order to every word, left to right, as BPE does."""
-    s = F.col("s")
-    for a, b in merges:
-        pat = f"{SEP}{_java_literal(a)}{SEP}{_java_literal(b)}(?={SEP})"
-        s = F.regexp_replace(s, pat, _java_replacement(SEP + a + b))
-    return words.select(s.alias("s"), "n")
-
-
-def _multi_symbol(words: DataFrame) -> DataFrame:
-    # A word with one symbol has exactly two separators and no pair left to merge.
-    return words.where(F.length(F.regexp_replace("s", f"[^{SEP}]", "")) > 2)
-
-
-# ---------------------------------------------------------------- neighbour counts
-
-NEIGHBOURS = T.StructType([T.StructField("left", T.StringType()), T.StructField("right", T.StringType())])
-
-
-def neighbour_counts(words: DataFrame, cands: list[tuple[str, str, int]], keep: int) -> dict:
-    """For each candidate pair, its top ``keep`` left and right neighbour symbols."""
+    """Apply merges in order to every word of a (s, n) table, as BPE does."""
+    return words.mapInPandas(_apply(list(merges)), WORDS)
+
+
+def _first_beaten(spec: list[tuple[str, str]], c: list[int]):
+    """mapInPandas over changed pairs: the first step at which a changed pair would
+    outrank the speculated merge of that step (count desc, then pair ascending)."""
+    m = len(spec)
+    cv = np.asarray(c, dtype=np.int64)
+    at = defaultdict(list)
+    for j, p in enumerate(spec):
+        at[p].append(j)
+
+    def run(batches):
+        best = m
+        for pdf in batches:
+            for left, right, orig, ch in zip(pdf["left"], pdf["right"], pdf["orig"], pdf["changes"]):
+                q = (left, right)
+                dv = np.zeros(m + 1, dtype=np.int64)
+                lo = m
+                for item in ch:
+                    j = int(item["j"])
+                    if j + 1 < m:
+                        dv[j + 1] += int(item["d"])
+                        lo = min(lo, j + 1)
+                if lo >= min(m, best):
+                    continue
+                cnt = (0 if orig is None or pd.isna(orig) else int(orig)) + np.cumsum(dv)[:m]
+                beats = cnt > cv
+                for j in np.nonzero(cnt == cv)[0]:
+                    beats[j] = q < spec[j]
+                for j in at.get(q, ()):
+                    beats[j] = False
+                beats[:lo] = False
+                hit = np.nonzero(beats)[0]
+                if hit.size:
+                    best = min(best, int(hit[0]))
+        yield pd.DataFrame({"j": [best]})
+    return run
+
+
+def verify(words: DataFrame, pc: DataFrame, spec: list[tuple[str, str]],
+           top: list[tuple[str, str, int]], bound: tuple[str, str, int] | None) -> int:
+    """Number of leading speculated merges that one-at-a-time BPE over the full word
+    table would also make. ``pc``: the table's pair counts; ``top``: its leading pairs
+    in rank order; ``bound``: the pair right after them (None: ``top`` is complete)."""
     spark = words.sparkSession
-    cdf = spark.createDataFrame([(l, r) for l, r, _ in cands], NEIGHBOURS)
-    w = _symbols(words).where(F.size("sy") > 1)
-    e = w.select("sy", "n", F.posexplode(_pairs(F.col("sy"))).alias("i", "p"))
-    # The candidate list is bounded by the batch size, so it is broadcast by design.
-    j = e.join(F.broadcast(cdf), (e["p.left"] == cdf["left"]) & (e["p.right"] == cdf["right"]))
-    lft = F.when(F.col("i") > 0, F.element_at("sy", F.col("i")))
-    rgt = F.when(F.col("i") + 2 < F.size("sy"), F.element_at("sy", F.col("i") + 3))
-    sides = j.select("left", "right", "n", F.explode(F.array(
-        F.struct(F.lit("L").alias("side"), lft.alias("x")),
-        F.struct(F.lit("R").alias("side"), rgt.alias("x")))).alias("nb"))
-    agg = (sides.where(F.col("nb.x").isNotNull())
-           .groupBy("left", "right", F.col("nb.side").alias("side"), F.col("nb.x").alias("x"))
-           .agg(F.sum("n").alias("c")))
-    rk = F.row_number().over(Window.partitionBy("left", "right", "side").orderBy(F.desc("c"), "x"))
-    rows = agg.withColumn("rk", rk).where(F.col("rk") <= keep + 1).collect()
-    out: dict = defaultdict(_Neighbours)
-    for r in rows:
-        nb = out[(r.left, r.right)]
-        if r.rk <= keep:
-            (nb.left if r.side == "L" else nb.right)[r.x] = int(r.c)
-        elif r.side == "L":
-            nb.left_rest = int(r.c)
-        else:
-            nb.right_rest = int(r.c)
-    for l, r, _ in cands:
-        out.setdefault((l, r), _Neighbours())
-    return dict(out)
-
+    m = len(spec)
+    deltas = words.mapInPandas(_replay(spec), DELTA_ROWS)
+    changed = (deltas.groupBy("left", "right")
+               .agg(F.collect_list(F.struct("j", "d")).alias("changes"))
+               .persist(StorageLevel.MEMORY_AND_DISK))
+    # The pairs the driver reasons about: the speculation and the leading list (bounded).
+    watch = spark.createDataFrame(list({(a, b) for a, b in spec} | {(a, b) for a, b, _ in top}),
+                                  "left string, right string")
+    orig = {(r.left, r.right): int(r.n) for r in pc.join(F.broadcast(watch), ["left", "right"]).collect()}
+    hist: dict = defaultdict(dict)
+    for r in changed.join(F.broadcast(watch), ["left", "right"]).collect():
+        for item in r.changes:
+            hist[(r.left, r.right)][item.j] = hist[(r.left, r.right)].get(item.j, 0) + int(item.d)
+
+    def count_at(p, j):
+        return orig.get(p, 0) + sum(d for i, d in hist.get(p, {}).items() if i < j)
+
+    c = [count_at(p, j) for j, p in enumerate(spec)]
+    limit = next((j for j, cj in enumerate(c) if cj <= 0), m)
+    # Unchanged pairs: the first listed pair not yet changed at step j.
+    first_change = {(a, b): min(hist[(a, b)]) if (a, b) in hist else m for a, b, _ in top}
+    ptr = 0
+    for j in range(limit):
+        while ptr < len(top) and first_change[top[ptr][:2]] < j:
+            ptr += 1
+        mine = (-c[j], spec[j][0], spec[j][1])
+        k = ptr
+        while k < len(top) and (first_change[top[k][:2]] < j or top[k][:2] == spec[j]):
+            k += 1
+        if k < len(top):
+            if (-top[k][2], top[k][0], top[k][1]) < mine:
+                limit = j
+                break
+        elif bound is not None and not mine < (-bound[2], bound[0], bound[1]):
+            limit = j
+            break
+    if limit > 1:
+        scored = changed.join(pc, ["left", "right"], "left").select(
+            "left", "right", F.col("n").alias("orig"), "changes")
+        hit = scored.mapInPandas(_first_beaten(spec[:limit], c[:limit]), FIRST_BEATEN).agg(F.min("j")).collect()
+        if hit and hit[0][0] is not None:
+            limit = min(limit, int(hit[0][0]))
+    changed.unpersist()
+    return max(limit, 1) if c and c[0] > 0 else 0
 
-# ---------------------------------------------------------------- training
 
 @dataclass
 class TrainedBPE:
@@ -255,6 +297,7 @@ class TrainedBPE:
     merges: list[tuple[str, str]]
     rounds: int
     corpus_files: int = 0
+    folder: str | None = None
 
     def vocab_df(self, spark) -> DataFrame:
         return spark.createDataFrame(self.vocab, "token string, id int, is_special boolean")
@@ -271,17 +314,8 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df
 
 
-def train_bpe(counts: DataFrame, specials: list[str], vocab_size: int = 50000, exact: bool = True,
-              batch: int = 256, neighbours: int = 32, checkpoint_every: int = 8,
-              max_rounds: int | None = None) -> TrainedBPE:
-    """Train merges over a word-count table (piece, n).
-
-    ``exact=True`` gives the one-merge-at-a-time result (ties: smaller pair by symbol
-    text); ``exact=False`` takes up to ``batch`` disjoint top pairs per round, an
-    approximation that needs far fewer rounds.
-    """
-    if vocab_size <= 0:
-        raise ValueError("vocab_size must be positive")
+def base_vocab(counts: DataFrame, specials: list[str]) -> list[tuple[str, int, bool]]:
+    """Specials first (ids 0.., repeats dropped), then the byte symbols seen, sorted."""
     vocab: list[tuple[str, int, bool]] = []
     seen: set = set()
     for t in specials:
@@ -292,32 +326,56 @@ def train_bpe(counts: DataFrame, specials: list[str], vocab_size: int = 50000, e
                      .where(F.col("c") != "").distinct().limit(MAX_ALPHABET + 1).collect())
     if len(alphabet_rows) > MAX_ALPHABET:
         raise ValueError("alphabet too large for a byte-level vocabulary")
-    for c in sorted(r.c for r in alphabet_rows):
-        if c not in seen:
-            seen.add(c)
-            vocab.append((c, len(vocab), False))
-    tokens = set(seen)
+    for ch in sorted(r.c for r in alphabet_rows):
+        if ch not in seen:
+            seen.add(ch)
+            vocab.append((ch, len(vocab), False))
+    return vocab
+
+
+def train_bpe(counts: DataFrame, specials: list[str], vocab_size: int = 50000, exact: bool = True,
+              batch: int = 1024, sample: int = 200_000, top: int = 4096, checkpoint_every: int = 4,
+              max_rounds: int | None = None) -> TrainedBPE:
+    """Train merges over a word-count table (piece, n) until ``vocab_size`` tokens or no
+    pair is left.
+
+    ``exact=True`` gives the one-merge-at-a-time result (ties: smaller pair by symbol
+    text): each round speculates up to ``batch`` merges on the ``sample`` most frequent
+    words and keeps the prefix that :func:`verify` proves on the full table.
+    ``exact=False`` takes the ``batch`` merges speculated on the sample without proving
+    them on the full table: an approximation that needs fewer and cheaper passes.
+    """
+    if vocab_size <= 0:
+        raise ValueError("vocab_size must be positive")
+    vocab = base_vocab(counts, specials)
+    seen = {t for t, _, _ in vocab}
     words = _multi_symbol(word_table(counts)).persist(StorageLevel.MEMORY_AND_DISK)
     merges: list[tuple[str, str]] = []
-    rounds = 0
-    previous = None
+    rounds, steps = 0, min(batch, 64)
     while len(vocab) < vocab_size and (max_rounds is None or rounds < max_rounds):
-        pc = pair_counts(words)
-        top = pc.orderBy(F.desc("n"), "left", "right").limit(batch + 1).collect()
-        if not top:
+        pc = pair_counts(words).persist(StorageLevel.MEMORY_AND_DISK)
+        lead = pc.orderBy(F.desc("n"), "left", "right").limit(top + 1).collect()
+        if not lead:
+            pc.unpersist()
             break
-        cands = [(r.left, r.right, int(r.n)) for r in top[:batch]]
-        bound = (top[batch].left, top[batch].right, int(top[batch].n)) if len(top) > batch else None
+        listed = [(r.left, r.right, int(r.n)) for r in lead[:top]]
+        bound = (lead[top].left, lead[top].right, int(lead[top].n)) if len(lead) > top else None
         room = vocab_size - len(vocab)
+        head = words.orderBy(F.desc("n"), "s").limit(sample).collect()
+        spec = speculate([(r.s[1:-1].split(SEP), int(r.n)) for r in head],
+                         min(steps if exact else batch, room), first=listed[0][:2])
         if exact:
-            neigh = neighbour_counts(words, cands, neighbours)
-            chosen = choose_exact_batch(cands, bound, neigh, tokens, room, batch)
+            keep = verify(words, pc, spec, listed, bound)
+            chosen = spec[:keep]
+            steps = min(batch, steps * 2) if keep == len(spec) else max(16, keep * 2)
         else:
-            chosen = choose_fast_batch(cands, tokens, room, batch)
+            chosen = spec
+        pc.unpersist()
         if not chosen:
-            chosen = [(cands[0][0], cands[0][1])]
-            tokens.add(cands[0][0] + cands[0][1])
+            break
         for a, b in chosen:
+            if len(vocab) >= vocab_size:
+                break
             merges.append((a, b))
             if a + b not in seen:
                 seen.add(a + b)
@@ -326,16 +384,14 @@ def train_bpe(counts: DataFrame, specials: list[str], vocab_size: int = 50000, e
         nxt = _multi_symbol(apply_merges(words, chosen)).persist(StorageLevel.MEMORY_AND_DISK)
         if rounds % checkpoint_every == 0:
             nxt = _checkpoint(nxt)
-        if previous is not None:
-            previous.unpersist()
-        # The old table is dropped only after the next round's first job has read it.
-        previous, words = words, nxt
-    if previous is not None:
-        previous.unpersist()
+        nxt.count()
+        words.unpersist()
+        words = nxt
     words.unpersist()
     return TrainedBPE(vocab=vocab, merges=merges, rounds=rounds)
 
 
+
 # ---------------------------------------------------------------- encoding
 
 def _bpe(piece: str, ranks: dict) -> list[str]:
@@ -425,6 +481,62 @@ def encode_col(pieces: Column, ranks: dict, ids: dict, unk_id: int | None) -> Co
     return _enc(pieces)
 
 
+PIECE_IDS = T.ArrayType(T.ArrayType(T.IntegerType()))
+
+
+def encode_pieces_col(pieces: Column, ranks: dict, ids: dict, unk_id: int | None) -> Column:
+    """Token ids per piece (array<array<int>>), so callers can cut between pieces."""
+    @F.pandas_udf(PIECE_IDS)
+    def _enc(rows: pd.Series) -> pd.Series:
+        @functools.lru_cache(maxsize=1 << 18)
+        def piece_ids(p: str, special: bool) -> tuple:
+            toks = [p] if special else _bpe(p, ranks)
+            return tuple(i for i in (ids.get(t, unk_id) for t in toks) if i is not None)
+
+        return rows.map(lambda arr: [] if arr is None else
+                        [list(piece_ids(x["piece"], bool(x["special"]))) for x in arr])
+
+    return _enc(pieces)
+
+
+WINDOWS = T.ArrayType(T.StructType([T.StructField("start_tok", T.IntegerType()),
+                                    T.StructField("n_tok", T.IntegerType()),
+                                    T.StructField("ids", T.ArrayType(T.IntegerType()))]))
+
+
+def cut_at_pieces(per_piece: list[list[int]], window: int, stride: int) -> list[dict]:
+    """Windows of whole pieces: each starts at the first piece boundary at or after the
+    previous start plus ``stride`` and takes pieces while it holds at most ``window``
+    tokens (one piece at least); the last window is the first that reaches the end."""
+    offsets, total = [], 0
+    for p in per_piece:
+        offsets.append(total)
+        total += len(p)
+    out: list[dict] = []
+    k = 0
+    while k < len(per_piece):
+        start, n, end = offsets[k], 0, k
+        while end < len(per_piece) and (n + len(per_piece[end]) <= window or end == k):
+            n += len(per_piece[end])
+            end += 1
+        out.append({"start_tok": start, "n_tok": n, "ids": [i for p in per_piece[k:end] for i in p]})
+        if end >= len(per_piece):
+            break
+        nxt = k
+        while nxt < len(per_piece) and offsets[nxt] < start + stride:
+            nxt += 1
+        k = max(nxt, k + 1)
+    return [w for w in out if w["n_tok"] > 0]
+
+
+def piece_windows(per_piece: Column, window: int, stride: int) -> Column:
+    @F.pandas_udf(WINDOWS)
+    def _cut(rows: pd.Series) -> pd.Series:
+        return rows.map(lambda pp: [] if pp is None else cut_at_pieces([list(x) for x in pp], window, stride))
+
+    return _cut(per_piece)
+
+
 def decode_col(ids_col: Column, id_to_token: dict, special_ids: set) -> Column:
     """Text of token ids: specials as written, other tokens through the byte map."""
     @F.pandas_udf(T.StringType())

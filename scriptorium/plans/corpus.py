@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from scriptorium.functions import tokens as tok
 from scriptorium.operators import bpe, corpus
-from scriptorium.session import load_table
+from scriptorium.session import load_table, run_folder
 
 MAX_VOCAB = 1_000_000
 DETAIL_IDS = 10
@@ -152,3 +152,89 @@ def tokenizer_static_check(spark: SparkSession, base: str, low: float = corpus.R
             ("specials_atomic", not missing, ", ".join(missing)),
             ("corpus_ratio", ok, f"tokens={tokens} chars={chars} ratio={ratio}")]
     return spark.createDataFrame(rows, "check string, ok boolean, detail string")
+
+
+# ---------------------------------------------------------------- training and its uses
+
+_TRAINED: dict = {}
+
+
+def trained_tokenizer(spark: SparkSession, base: str, vocab_size: int = 50000,
+                      exact: bool = True) -> bpe.TrainedBPE:
+    """Train (once per session, folder and setting) a byte-level BPE over the corpus.
+
+    Fails when ``vocab_size`` is not positive or the corpus holds no file. The trained
+    vocabulary and ranked merges are written as Parquet tables below the checkpoint root.
+    """
+    if vocab_size <= 0:
+        raise ValueError("vocab_size must be positive")
+    key = (id(spark), base, vocab_size, exact)
+    if key in _TRAINED:
+        return _TRAINED[key]
+    texts = corpus_texts(spark, base)
+    n_files = texts.count()
+    if n_files == 0:
+        raise ValueError("the corpus has no file")
+    sp = special_list(spark, base)
+    counts = bpe.word_counts(piece_table(spark, base, sp)).persist()
+    trained = bpe.train_bpe(counts, sp, vocab_size=vocab_size, exact=exact)
+    counts.unpersist()
+    trained.corpus_files = n_files
+    out = run_folder(spark, "tokenizer")
+    trained.vocab_df(spark).write.parquet(f"{out}/vocab")
+    trained.merges_df(spark).write.parquet(f"{out}/merges")
+    trained.folder = out
+    _TRAINED[key] = trained
+    return trained
+
+
+def train_tokenizer(spark: SparkSession, base: str, vocab_size: int = 50000) -> DataFrame:
+    """(token, id, is_special): exact byte-level BPE vocabulary of the corpus."""
+    return trained_tokenizer(spark, base, vocab_size).vocab_df(spark)
+
+
+def train_bpe_fast(spark: SparkSession, base: str, vocab_size: int = 50000) -> DataFrame:
+    """(token, id, is_special): approximate BPE taking many disjoint merges per round."""
+    return trained_tokenizer(spark, base, vocab_size, exact=False).vocab_df(spark)
+
+
+def _encoded_corpus(spark: SparkSession, base: str, trained: bpe.TrainedBPE) -> DataFrame:
+    sp = special_list(spark, base)
+    ids, back, special_ids = bpe.vocab_maps(trained.vocab)
+    pieces = piece_table(spark, base, sp)
+    enc = pieces.withColumn("ids", bpe.encode_col(F.col("pieces"), bpe.ranks_from_merges(trained.merges),
+                                                  ids, ids.get("<unk>")))
+    return enc, back, special_ids
+
+
+def decode_roundtrip(spark: SparkSession, base: str, vocab_size: int = 50000) -> DataFrame:
+    """Per corpus file: ids of the trained tokenizer and whether decoding them gives the
+    normalised text back (the leading space of pre-tokenisation ignored)."""
+    trained = trained_tokenizer(spark, base, vocab_size)
+    sp = special_list(spark, base)
+    enc, back, special_ids = _encoded_corpus(spark, base, trained)
+    dec = enc.select("path", "ids", bpe.decode_col(F.col("ids"), back, special_ids).alias("decoded"))
+    norm = normalized(spark, base, sp).withColumnRenamed("text", "norm")
+    j = dec.join(norm, "path")
+    back_text = F.when(F.col("decoded").startswith(" "), F.expr("substring(decoded, 2)")).otherwise(F.col("decoded"))
+    same = F.when(F.col("norm") == F.lit(""), F.size("ids") == 0).otherwise(back_text == F.col("norm"))
+    return j.select("path", F.size("ids").cast("long").alias("n_ids"), same.alias("same"))
+
+
+def bpe_windows(spark: SparkSession, base: str, window: int = 2048, stride: int = 1024,
+                vocab_size: int = 50000) -> DataFrame:
+    """Cleaned Markdown documents cut into windows of trained BPE tokens, cut only
+    between pre-token pieces, each window decoded back to text."""
+    from scriptorium.plans.documents import clean_markdown
+
+    trained = trained_tokenizer(spark, base, vocab_size)
+    sp = special_list(spark, base)
+    ids, back, special_ids = bpe.vocab_maps(trained.vocab)
+    ranks = bpe.ranks_from_merges(trained.merges)
+    docs = clean_markdown(spark, base).select(
+        "doc_key", tok.pieces_col(tok.normalize_col(F.col("markdown"), sp), sp).alias("pieces"))
+    per_piece = docs.select("doc_key", bpe.encode_pieces_col(F.col("pieces"), ranks, ids, ids.get("<unk>")).alias("pp"))
+    w = per_piece.select("doc_key", F.posexplode(bpe.piece_windows(F.col("pp"), window, stride)).alias("window_idx", "w"))
+    return w.select("doc_key", F.col("window_idx").cast("int").alias("window_idx"),
+                    F.col("w.start_tok").alias("start_tok"), F.col("w.n_tok").alias("n_tok"),
+                    bpe.decode_col(F.col("w.ids"), back, special_ids).alias("window_text"))
