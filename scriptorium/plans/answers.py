@@ -91,3 +91,14 @@ def documents_to_qa_records(spark: SparkSession, base: str, generator=ans.extrac
 __all__ = ["parse_answers", "qa_rejects", "record_ids", "token_usage", "qa_records",
            "answers_from_conversations", "window_answer_coverage", "generate_answers",
            "documents_to_qa_records", "clean_markdown"]
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statement over the raw answers table that states what ``token_usage`` returns.
+
+TOKEN_USAGE_SQL = """
+SELECT doc_key, count(*) AS n_answers, count(*) FILTER (WHERE usage IS NULL) AS n_without_usage,
+       CAST(sum(usage.prompt_tokens) AS BIGINT) AS prompt_tokens,
+       CAST(sum(usage.completion_tokens) AS BIGINT) AS completion_tokens,
+       CAST(sum(usage.total_tokens) AS BIGINT) AS total_tokens
+FROM answers GROUP BY doc_key"""

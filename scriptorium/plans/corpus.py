@@ -238,3 +238,11 @@ def bpe_windows(spark: SparkSession, base: str, window: int = 2048, stride: int
     return w.select("doc_key", F.col("window_idx").cast("int").alias("window_idx"),
                     F.col("w.start_tok").alias("start_tok"), F.col("w.n_tok").alias("n_tok"),
                     bpe.decode_col(F.col("w.ids"), back, special_ids).alias("window_text"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statement over the raw vocabulary table that states what ``vocab_duplicates`` returns.
+
+VOCAB_DUPLICATES_SQL = """
+SELECT CAST(id AS INTEGER) AS id, count(*) AS n, list_sort(list(token)) AS tokens
+FROM vocab GROUP BY id HAVING count(*) > 1"""

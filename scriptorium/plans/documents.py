@@ -142,3 +142,24 @@ def detag_domain_tokens(spark: SparkSession, base: str) -> DataFrame:
 
 def domain_token_counts(spark: SparkSession, base: str) -> DataFrame:
     return domain.domain_token_counts(tag_domain_tokens(spark, base), load_table(spark, base, "token_catalog"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables that state what some queries above return.
+
+FILE_MD5_SQL = """
+SELECT file_id, md5(content) AS md5, octet_length(content) AS n_bytes FROM source_files"""
+
+PATH_STEM_SQL = """
+WITH n AS (SELECT file_id, regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder,
+                  regexp_extract(path, '[^/]*$', 0) AS name FROM source_files)
+SELECT file_id, folder, name,
+       CASE WHEN regexp_matches(name, '^.+\\.[^.]*$') THEN regexp_extract(name, '^(.+)\\.[^.]*$', 1) ELSE name END AS stem,
+       CASE WHEN regexp_matches(name, '^.+\\.[^.]*$') THEN regexp_extract(name, '^.+\\.([^.]*)$', 1) ELSE '' END AS extension
+FROM n"""
+
+SCAN_MARKDOWN_FILES_SQL = """
+SELECT file_id, path, substr(path, length('data/markdown/') + 1) AS name, length
+FROM source_files
+WHERE starts_with(path, 'data/markdown/') AND NOT contains(substr(path, length('data/markdown/') + 1), '/')
+  AND ends_with(path, '.md') AND path <> 'data/markdown/.md'"""

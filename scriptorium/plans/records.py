@@ -143,3 +143,98 @@ def jsonl_roundtrip(spark: SparkSession, base: str, folder: str | None = None,
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "DataFrame", "SparkSession")]
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables (registered as views under their names) that
+# state what some of the queries above return; the tests compare the two.
+
+def _py_space_sql() -> str:
+    """SQL text of the Python white-space characters, for ``trim(x, chars)``."""
+    from scriptorium.functions.unicode import python_space_chars
+
+    return "(" + " || ".join(f"chr({ord(c)})" for c in python_space_chars()) + ")"
+
+
+_WS = _py_space_sql()
+_MISSING = f"""
+  SELECT *, instruction IS NULL OR trim(instruction, {_WS}) = '' AS mi,
+         input IS NULL OR trim(input, {_WS}) = '' AS mn,
+         output IS NULL OR trim(output, {_WS}) = '' AS mo
+  FROM qa_records"""
+_LEVEL = "CASE WHEN mi OR mo THEN 'error' WHEN mn THEN 'warn' ELSE 'ok' END"
+
+SOURCE_OPTIONS_SQL = """
+SELECT source_file, CAST(row_number() OVER (ORDER BY source_file) AS INTEGER) AS pos
+FROM (SELECT DISTINCT source_file FROM qa_records WHERE source_file IS NOT NULL)"""
+
+FLAG_MISSING_SQL = f"""
+SELECT qa_id, CASE WHEN mi THEN 'error' END AS instruction_flag, CASE WHEN mn THEN 'warn' END AS input_flag,
+       CASE WHEN mo THEN 'error' END AS output_flag, {_LEVEL} AS level
+FROM ({_MISSING})"""
+
+MISSING_SUMMARY_SQL = f"""
+SELECT source_file, {_LEVEL} AS level, count(*) AS n FROM ({_MISSING}) GROUP BY ALL"""
+
+SOURCE_FILE_PROFILE_SQL = f"""
+SELECT source_file, count(*) AS rows, count(DISTINCT qa_id) AS records,
+       count(*) FILTER (WHERE mi OR mo) AS errors,
+       count(*) FILTER (WHERE license IS NULL OR license = 'Unbekannt') AS unknown_license,
+       avg(length(output)) AS avg_output_chars
+FROM ({_MISSING}) GROUP BY source_file"""
+
+_CONTENT_MD5 = ("md5(coalesce(instruction, '') || chr(31) || coalesce(input, '') || chr(31) "
+                "|| coalesce(output, ''))")
+
+DEDUP_MD5_SQL = f"""
+SELECT {_CONTENT_MD5} AS content_md5, min(qa_id) AS keep_id, count(*) AS n FROM qa_records GROUP BY 1"""
+
+SPLIT_DATASET_SQL = f"""
+SELECT qa_id, content_md5, bucket,
+       CASE WHEN bucket < 80 THEN 'train' WHEN bucket < 90 THEN 'valid' ELSE 'test' END AS split
+FROM (SELECT qa_id, content_md5, CAST(('0x' || substr(content_md5, 1, 6))::BIGINT % 100 AS INTEGER) AS bucket
+      FROM (SELECT qa_id, {_CONTENT_MD5} AS content_md5 FROM qa_records))"""
+
+LATEST_EDITS_SQL = """
+SELECT qa_id, edit_id, edited_at, n_edits, instruction, input, output
+FROM (SELECT *, row_number() OVER (PARTITION BY qa_id ORDER BY edited_at DESC, edit_id DESC) AS rn,
+             count(*) OVER (PARTITION BY qa_id) AS n_edits FROM qa_edits)
+WHERE rn = 1"""
+
+CURATE_QA_EDITS_SQL = f"""
+WITH base AS (SELECT DISTINCT ON (qa_id) * FROM qa_records),
+     win AS ({LATEST_EDITS_SQL})
+SELECT b.qa_id,
+       CASE WHEN w.qa_id IS NULL THEN b.instruction ELSE w.instruction END AS instruction,
+       CASE WHEN w.qa_id IS NULL THEN b.input ELSE w.input END AS input,
+       CASE WHEN w.qa_id IS NULL THEN b.output ELSE w.output END AS output,
+       b.source_file, b.file_path, b.file_hash_md5, b.created_at, b.license, b.source
+FROM base b LEFT JOIN win w ON b.qa_id = w.qa_id"""
+
+METADATA_LAST_WINS_SQL = """
+SELECT filename, line_id, file_path, file_hash_md5, num_pages, title, author, subject, producer,
+       created_at, source, license
+FROM (SELECT *, row_number() OVER (PARTITION BY filename ORDER BY line_id DESC) AS rn FROM pdf_meta)
+WHERE rn = 1"""
+
+DEDUP_PATH_SQL = """
+SELECT file_path, max(line_id) AS line_id, count(*) AS n FROM pdf_meta GROUP BY file_path"""
+
+
+def _stem_sql(c: str) -> str:
+    return f"CASE WHEN regexp_matches({c}, '^.+\\.[^.]*$') THEN regexp_extract({c}, '^(.+)\\.[^.]*$', 1) ELSE {c} END"
+
+
+ENRICH_METADATA_SQL = f"""
+WITH lw AS ({METADATA_LAST_WINS_SQL}),
+     st AS (SELECT *, {_stem_sql('filename')} AS stem FROM lw),
+     look AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY stem ORDER BY line_id DESC) AS r2 FROM st)
+              WHERE r2 = 1)
+SELECT r.qa_id, r.source_file,
+       CASE WHEN l.license IS NULL OR l.license = '' THEN 'Unbekannt' ELSE l.license END AS license,
+       CASE WHEN l.source IS NULL OR l.source = '' THEN 'Unbekannt' ELSE l.source END AS source
+FROM qa_records r LEFT JOIN look l ON l.stem = {_stem_sql('r.source_file')}"""
+
+FILTER_SOURCE_ALL_SQL = """
+SELECT qa_id, instruction, input, output, source_file, file_path, file_hash_md5, created_at, license, source
+FROM qa_records"""

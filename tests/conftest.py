@@ -1,7 +1,12 @@
-"""Shared fixtures: one local session for the whole test run and the test-data folder."""
+"""Shared fixtures: one local session for the whole test run and the test-data folders.
+
+TEST_DATA_DIR names the folder holding sf0.001, sf0.01, sf0.1 and odd.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
+import math
 import os
 import tempfile
 
@@ -23,6 +28,11 @@ def small(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd(data_root) -> str:
+    return os.path.join(data_root, "odd")
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="scriptorium-tests-")
@@ -36,3 +46,23 @@ def spark():
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="scriptorium-run-")
+
+
+def norm(v):
+    """A comparable form of a value read from Spark or DuckDB."""
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None).isoformat()
+    if isinstance(v, (list, tuple)):
+        return tuple(norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, norm(x)) for k, x in v.items()))
+    if hasattr(v, "asDict"):
+        return norm(v.asDict())
+    return v
+
+
+def bag(rows) -> list:
+    """Rows as a sorted list of normalised tuples (a multiset)."""
+    return sorted((tuple(norm(x) for x in r) for r in rows), key=repr)
