@@ -41,12 +41,13 @@ def sliding_windows(docs: DataFrame, tokens: str = "tokens", window: int = WINDO
                     stride: int = STRIDE, key: str = "doc_key", joiner: str = " ") -> DataFrame:
     """(key, window_idx, start_tok, n_tok, window_text) for every window of every document."""
     n = F.size(tokens)
-    d = docs.select(key, tokens, window_starts(n, window, stride).alias("_starts"))
-    e = d.select(key, tokens, F.posexplode("_starts").alias("window_idx", "start_tok"))
-    piece = F.slice(tokens, F.col("start_tok") + 1, window)
-    return e.select(key, F.col("window_idx").cast("int"), F.col("start_tok").cast("int"),
-                    F.size(piece).cast("int").alias("n_tok"),
-                    F.array_join(piece, joiner).alias("window_text"))
+    # Slice before exploding, so a window row carries its own tokens, not the document's.
+    cut = F.transform(window_starts(n, window, stride),
+                      lambda s: F.struct(s.alias("start_tok"), F.slice(F.col(tokens), s + 1, window).alias("toks")))
+    e = docs.select(key, F.posexplode(cut).alias("window_idx", "w"))
+    return e.select(key, F.col("window_idx").cast("int"), F.col("w.start_tok").cast("int").alias("start_tok"),
+                    F.size("w.toks").cast("int").alias("n_tok"),
+                    F.array_join("w.toks", joiner).alias("window_text"))
 
 
 def windows_per_doc(docs: DataFrame, tokens: str = "tokens", window: int = WINDOW,
