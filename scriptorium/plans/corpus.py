@@ -159,6 +159,11 @@ def tokenizer_static_check(spark: SparkSession, base: str, low: float = corpus.R
 _TRAINED: dict = {}
 
 
+def forget_trained() -> None:
+    """Drop the tokenizers remembered by :func:`trained_tokenizer`, so the next use trains again."""
+    _TRAINED.clear()
+
+
 def trained_tokenizer(spark: SparkSession, base: str, vocab_size: int = 50000,
                       exact: bool = True) -> bpe.TrainedBPE:
     """Train (once per session, folder and setting) a byte-level BPE over the corpus.
