@@ -103,7 +103,9 @@ def assemble_qa_records(answers: DataFrame, files: DataFrame, meta: DataFrame,
     license and source from the metadata lookup by stem, 'Unbekannt' when absent. Both
     lookups have one row per document, so the joins stay narrow on the record side.
     """
-    src = latest_answers(answers) if latest_only else answers
+    needed = ["answer_id", "doc_key", "source_format", "window_idx", "content", "received_at"]
+    src = answers.select(*[c for c in needed if c in answers.columns])
+    src = latest_answers(src) if latest_only else src
     e = exploded_pairs(src).where(_pair_ok(F.col("p")))
     e = e.withColumn("source_file", F.concat(F.col("doc_key"), F.lit(".md")))
     e = e.withColumn("file_path", F.concat(F.lit(MARKDOWN_FOLDER + "/"), F.col("source_file")))
