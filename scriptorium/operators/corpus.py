@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scriptorium.functions.text import decode_lenient, strip, thousands_de
+from scriptorium.operators.ranking import positions
 from scriptorium.operators.windows import word_tokens
 
 MAX_SPECIALS = 10_000
@@ -28,13 +29,15 @@ def corpus_text(files: DataFrame) -> DataFrame:
 def load_specials(lines: DataFrame, order: str = "line_no", value: str = "line") -> DataFrame:
     """(pos, token): stripped non-blank lines in file order. The list is a small file."""
     kept = lines.select(order, strip(value).alias("token")).where(F.col("token") != F.lit(""))
-    return kept.select((F.row_number().over(Window.orderBy(order)) - 1).cast("int").alias("pos"), "token")
+    ranked = positions(kept, order, "_p")
+    return ranked.select((F.col("_p") - 1).cast("int").alias("pos"), "token")
 
 
 def unique_specials(specials: DataFrame) -> DataFrame:
     """First occurrence of each token, ids 0.. in that order."""
     first = specials.groupBy("token").agg(F.min("pos").alias("pos"))
-    return first.select("token", "pos", (F.row_number().over(Window.orderBy("pos")) - 1).cast("int").alias("id"))
+    ranked = positions(first, "pos", "_p")
+    return ranked.select("token", "pos", (F.col("_p") - 1).cast("int").alias("id"))
 
 
 def special_list(specials: DataFrame) -> list[str]:

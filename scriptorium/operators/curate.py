@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from scriptorium.functions.text import is_blank
+from scriptorium.operators.ranking import positions
 
 PAGE_SIZES = (10, 25, 50, 100)
 
@@ -42,16 +42,6 @@ def missing_summary(records: DataFrame) -> DataFrame:
     return records.groupBy("source_file", _level().alias("level")).agg(F.count(F.lit(1)).alias("n"))
 
 
-def positions(df: DataFrame, order: str, name: str = "pos") -> DataFrame:
-    """Add the 1-based position of every row in ascending ``order``, computed without
-    gathering the rows in one task: a range-partitioned sort, then ``zipWithIndex``,
-    which counts the rows of each sorted partition and offsets the next ones."""
-    ordered = df.orderBy(order)
-    schema = T.StructType(ordered.schema.fields + [T.StructField(name, T.IntegerType(), False)])
-    indexed = ordered.rdd.zipWithIndex().map(lambda ri: (*ri[0], ri[1] + 1))
-    return df.sparkSession.createDataFrame(indexed, schema)
-
-
 def source_options(records: DataFrame) -> DataFrame:
     """Distinct non-null source files with their 1-based position in code-point order."""
     names = records.where(F.col("source_file").isNotNull()).select("source_file").distinct()
