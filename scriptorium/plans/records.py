@@ -238,3 +238,35 @@ FROM qa_records r LEFT JOIN look l ON l.stem = {_stem_sql('r.source_file')}"""
 FILTER_SOURCE_ALL_SQL = """
 SELECT qa_id, instruction, input, output, source_file, file_path, file_hash_md5, created_at, license, source
 FROM qa_records"""
+
+STRIP_TEXT_SQL = f"""
+SELECT row_id, trim(instruction, {_WS}) AS instruction, trim(input, {_WS}) AS input,
+       trim(output, {_WS}) AS output, trim(source, {_WS}) AS source, trim(license, {_WS}) AS license
+FROM sheet_rows"""
+
+SPLIT_TAGS_SQL = f"""
+SELECT row_id, list_filter(list_transform(string_split(coalesce(tags, ''), ','), lambda x: trim(x, {_WS})),
+                           lambda x: x <> '') AS tags
+FROM sheet_rows"""
+
+ISO_TIMESTAMPS_SQL = """
+SELECT line_id, strftime(arrived_at, '%Y-%m-%dT%H:%M:%S.%f+00:00') AS text FROM entry_log"""
+
+VALIDATE_SCHEMA_SQL = f"""
+WITH r AS (SELECT *, count(*) OVER (PARTITION BY qa_id) AS copies FROM ({_MISSING}))
+SELECT qa_id, 'instruction_missing' AS rule FROM r WHERE mi
+UNION ALL SELECT qa_id, 'output_missing' FROM r WHERE mo
+UNION ALL SELECT qa_id, 'input_null' FROM r WHERE input IS NULL
+UNION ALL SELECT qa_id, 'source_file_missing' FROM r WHERE source_file IS NULL OR trim(source_file, {_WS}) = ''
+UNION ALL SELECT qa_id, 'created_at_format' FROM r
+  WHERE NOT coalesce(regexp_full_match(created_at, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}[.][0-9]{{6}}[+]00:00'), false)
+UNION ALL SELECT qa_id, 'md5_format' FROM r WHERE NOT coalesce(regexp_full_match(file_hash_md5, '[0-9a-f]{{32}}'), false)
+UNION ALL SELECT qa_id, 'duplicate_id' FROM r WHERE copies > 1"""
+
+PAGE_RECORDS_FIRST_SQL = """
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY qa_id, created_at, instruction, input, output, source_file, file_path,
+                                     file_hash_md5, license, source) AS pos,
+         qa_id, instruction, input, output, source_file, file_path, file_hash_md5, created_at, license, source
+  FROM qa_records)
+WHERE pos <= 10"""

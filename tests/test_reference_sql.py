@@ -25,6 +25,11 @@ CASES = {
     "dedup_path": (records.dedup_path, records.DEDUP_PATH_SQL),
     "enrich_metadata": (records.enrich_metadata, records.ENRICH_METADATA_SQL),
     "filter_source": (records.filter_source, records.FILTER_SOURCE_ALL_SQL),
+    "strip_text": (records.strip_text, records.STRIP_TEXT_SQL),
+    "split_tags": (records.split_tags, records.SPLIT_TAGS_SQL),
+    "iso_timestamps": (records.iso_timestamps, records.ISO_TIMESTAMPS_SQL),
+    "validate_schema": (records.validate_schema, records.VALIDATE_SCHEMA_SQL),
+    "page_records": (records.page_records, records.PAGE_RECORDS_FIRST_SQL),
     "file_md5": (documents.file_md5, documents.FILE_MD5_SQL),
     "path_stem": (documents.path_stem, documents.PATH_STEM_SQL),
     "scan_files": (documents.scan_files, documents.SCAN_MARKDOWN_FILES_SQL),
