@@ -247,7 +247,10 @@ def verify(words: DataFrame, pc: DataFrame, spec: list[tuple[str, str]],
     spark = words.sparkSession
     m = len(spec)
     deltas = words.mapInPandas(_replay(spec), DELTA_ROWS)
-    changed = (deltas.groupBy("left", "right")
+    # Summed per (pair, step) first, so a pair's list holds at most one entry per step
+    # however many partitions saw it.
+    changed = (deltas.groupBy("left", "right", "j").agg(F.sum("d").alias("d"))
+               .groupBy("left", "right")
                .agg(F.collect_list(F.struct("j", "d")).alias("changes"))
                .persist(StorageLevel.MEMORY_AND_DISK))
     # The pairs the driver reasons about: the speculation and the leading list (bounded).
