@@ -310,6 +310,17 @@ class TrainedBPE:
                                      "rank int, left string, right string")
 
 
+def load_trained(spark, folder: str) -> TrainedBPE:
+    """Read a tokenizer written as ``<folder>/vocab`` and ``<folder>/merges`` Parquet tables.
+
+    Both are bounded by the vocabulary size, which is what encoding ships to the tasks.
+    """
+    vocab = [(r.token, int(r.id), bool(r.is_special))
+             for r in spark.read.parquet(f"{folder}/vocab").orderBy("id").collect()]
+    merges = [(r.left, r.right) for r in spark.read.parquet(f"{folder}/merges").orderBy("rank").collect()]
+    return TrainedBPE(vocab=vocab, merges=merges, rounds=0, folder=folder)
+
+
 def _checkpoint(df: DataFrame) -> DataFrame:
     sc = df.sparkSession.sparkContext
     if sc.getCheckpointDir():

@@ -29,3 +29,11 @@ def write_snapshot(df: DataFrame, path: str) -> None:
 def read_jsonl(spark, path: str, schema, mode: str = "PERMISSIVE") -> DataFrame:
     """Read a JSON-lines folder with an explicit schema (``FAILFAST`` to fail on a bad line)."""
     return spark.read.schema(schema).option("mode", mode).json(path)
+
+
+def export_markdown(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Export one text per (source_format, doc_key) as a folder tree
+    ``source_format=<f>/doc_key=<k>/part-*.txt`` holding the Markdown text, written by
+    the tasks in parallel."""
+    (df.select("source_format", "doc_key", "markdown").repartition("source_format", "doc_key")
+     .write.mode(mode).partitionBy("source_format", "doc_key").text(path))
