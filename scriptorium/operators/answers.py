@@ -36,13 +36,45 @@ def json_part(content: Column) -> Column:
     return F.regexp_extract(no_think, r"(?s)\{.*\}", 0)
 
 
+PAYLOAD = T.StructType([T.StructField("parsed", T.BooleanType()),
+                        T.StructField("pairs", ANSWER_PAYLOAD["qa_pairs"].dataType)])
+
+
+def _text(v):
+    return v if isinstance(v, str) else None
+
+
+def payload_of(js: str | None) -> dict:
+    """Parse the sliced answer text as exactly one JSON object (trailing text is an
+    error) and return its qa_pairs with string fields; non-strings count as missing."""
+    try:
+        obj = json.loads(js) if js else None
+    except ValueError:
+        obj = None
+    if not isinstance(obj, dict):
+        return {"parsed": False, "pairs": None}
+    pairs = obj.get("qa_pairs")
+    if not isinstance(pairs, list):
+        return {"parsed": True, "pairs": None}
+    return {"parsed": True, "pairs": [
+        {k: _text(p.get(k)) if isinstance(p, dict) else None for k in ("instruction", "input", "output")}
+        for p in pairs]}
+
+
+@F.pandas_udf(PAYLOAD)
+def _payload(js: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([payload_of(x) for x in js], columns=["parsed", "pairs"])
+
+
 def with_payload(answers: DataFrame, content: str = "content") -> DataFrame:
-    """Add ``parsed`` (the text is one JSON object) and ``pairs`` (qa_pairs, may be null)."""
-    js = json_part(F.col(content))
-    return (answers.withColumn("_js", js)
-            .withColumn("parsed", F.coalesce(F.json_object_keys("_js").isNotNull(), F.lit(False)))
-            .withColumn("pairs", F.when(F.col("parsed"), F.from_json("_js", ANSWER_PAYLOAD)["qa_pairs"]))
-            .drop("_js"))
+    """Add ``parsed`` (the text is one JSON object) and ``pairs`` (qa_pairs, may be null).
+
+    Spark's JSON readers stop after the first value and ignore what follows, so the
+    strict parse of the sliced text runs in Python (Arrow batches); the think spans and
+    the brace slice are cut in the JVM first, so only the candidate text is shipped.
+    """
+    p = answers.withColumn("_p", _payload(json_part(F.col(content))))
+    return (p.withColumn("parsed", F.col("_p.parsed")).withColumn("pairs", F.col("_p.pairs")).drop("_p"))
 
 
 def parse_answers(answers: DataFrame) -> DataFrame:
@@ -151,7 +183,9 @@ def answers_from_conversations(conversations: DataFrame) -> DataFrame:
     The content wraps the pair the way chat models answer: a think span, prose before and
     after, and the JSON object in between.
     """
-    w = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    # Equal turns are ordered by role, then text, nulls last.
+    w = Window.partitionBy("conv_id").orderBy("turn", F.col("role").asc_nulls_last(),
+                                              F.col("text").asc_nulls_last())
     c = (conversations.where(F.col("turn").isNotNull())
          .withColumn("next_role", F.lead("role").over(w))
          .withColumn("next_text", F.lead("text").over(w)))
