@@ -195,3 +195,35 @@ def test_to_json_drop_nulls(spark, base):
     want = [(r["qa_id"], tuple(sorted((c, r[c]) for c in cols if r[c] is not None))) for r in rows(base, "qa_records")]
     got = [(r.qa_id, tuple(sorted(json.loads(r.json).items()))) for r in records.to_json_drop_nulls(spark, base).collect()]
     assert bag(got) == bag(want)
+
+
+def _meta_fields(o):
+    m = o.get("meta")
+    src = m if isinstance(m, dict) else ({} if m is not None else o)
+    return {k: src.get(k) for k in ("created_at", "tags", "source", "license")}
+
+
+def test_accepted_entries_and_flat_form(spark, base):
+    from scriptorium.operators import records as ops
+    from scriptorium.session import load_table
+
+    accepted, flat = [], []
+    for r in rows(base, "entry_log"):
+        o = one_object(r["value"])
+        if o is None:
+            continue
+        f = _meta_fields(o)
+        tags = f["tags"] if isinstance(f["tags"], list) else None
+        flat.append((r["line_id"], text_or_none(o.get("instruction")), text_or_none(o.get("input")),
+                     text_or_none(o.get("output")), text_or_none(f["created_at"]),
+                     tuple(tags) if tags is not None else None, text_or_none(f["source"]),
+                     text_or_none(f["license"])))
+        if blank(o.get("instruction")) or blank(o.get("output")):
+            continue
+        clean = tuple(t.strip() for t in (tags or []) if isinstance(t, str) and t.strip())
+        accepted.append((r["line_id"], o["instruction"].strip(), (text_or_none(o.get("input")) or "").strip(),
+                         o["output"].strip(), (text_or_none(f["created_at"]), clean, text_or_none(f["source"]),
+                                               text_or_none(f["license"]))))
+    lines = load_table(spark, base, "entry_log")
+    assert bag(ops.accepted_entries(ops.judge_entries(lines)).collect()) == bag(accepted)
+    assert bag(records.flatten_records(spark, base).collect()) == bag(flat)
