@@ -59,3 +59,20 @@ def pages_to_clean_markdown(spark: SparkSession, base: str) -> DataFrame:
     """Raw web pages rendered as Markdown and cleaned: (page_id, url, markdown)."""
     pages = load_table(spark, base, "pages")
     return pages.select("page_id", "url", md.clean_markdown(h.html_to_markdown("html")).alias("markdown"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw item table that state what two queries above return.
+
+EXPLODE_EPUB_SQL = """
+WITH docs AS (SELECT * FROM epub_items WHERE media_type = 'application/xhtml+xml'),
+     good AS (SELECT book_id FROM docs GROUP BY book_id HAVING count(*) = count(html))
+SELECT d.book_id,
+       CAST(row_number() OVER (PARTITION BY d.book_id ORDER BY manifest_idx, item_id) - 1 AS INTEGER) AS item_idx,
+       regexp_replace(regexp_extract(book_path, '[^/]*$', 0), '\\.epub$', '') AS doc_key, html
+FROM docs d JOIN good g ON d.book_id = g.book_id"""
+
+JOIN_CHAPTERS_SQL = f"""
+SELECT book_id, doc_key, CAST(count(*) AS INTEGER) AS n_chapters,
+       string_agg(html, chr(10) || chr(10) || '---' || chr(10) || chr(10) ORDER BY item_idx) AS text
+FROM ({EXPLODE_EPUB_SQL}) GROUP BY book_id, doc_key"""

@@ -227,3 +227,35 @@ def test_accepted_entries_and_flat_form(spark, base):
     lines = load_table(spark, base, "entry_log")
     assert bag(ops.accepted_entries(ops.judge_entries(lines)).collect()) == bag(accepted)
     assert bag(records.flatten_records(spark, base).collect()) == bag(flat)
+
+
+def _scan_tags(text, rules):
+    """Left to right; at each place the longest surface that may match there wins."""
+    out, i = [], 0
+    by_len = sorted(rules, key=lambda r: -len(r[2]))
+    while i < len(text):
+        for token, category, surface in by_len:
+            if not text.startswith(surface, i):
+                continue
+            end = i + len(surface)
+            line_start = i == 0 or text[i - 1] == "\n"
+            if category == "Markdown":
+                if surface == "---" and not (line_start and (end == len(text) or text[end] == "\n")):
+                    continue
+                if surface.endswith(" ") and not line_start:
+                    continue
+            elif (i > 0 and text[i - 1].isalnum()) or (end < len(text) and text[end].isalnum()):
+                continue
+            out.append(token)
+            i = end
+            break
+        else:
+            out.append(text[i])
+            i += 1
+    return "".join(out)
+
+
+def test_tag_domain_tokens(spark, base):
+    cat = [(r["token"], r["category"], r["surface"]) for r in rows(base, "token_catalog") if r["surface"] is not None]
+    want = [(d.doc_key, _scan_tags(d.markdown, cat)) for d in documents.clean_markdown(spark, base).collect()]
+    assert bag(documents.tag_domain_tokens_text(spark, base).collect()) == bag(want)

@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from conftest import bag
-from scriptorium.plans import answers, corpus, documents, records
+from scriptorium.plans import answers, corpus, documents, epub, records
 
 CASES = {
     "source_options": (records.source_options, records.SOURCE_OPTIONS_SQL),
@@ -30,6 +30,8 @@ CASES = {
     "iso_timestamps": (records.iso_timestamps, records.ISO_TIMESTAMPS_SQL),
     "validate_schema": (records.validate_schema, records.VALIDATE_SCHEMA_SQL),
     "page_records": (records.page_records, records.PAGE_RECORDS_FIRST_SQL),
+    "explode_epub": (epub.explode_epub, epub.EXPLODE_EPUB_SQL),
+    "join_chapters": (epub.join_chapters, epub.JOIN_CHAPTERS_SQL),
     "file_md5": (documents.file_md5, documents.FILE_MD5_SQL),
     "path_stem": (documents.path_stem, documents.PATH_STEM_SQL),
     "scan_files": (documents.scan_files, documents.SCAN_MARKDOWN_FILES_SQL),
