@@ -259,3 +259,40 @@ def test_tag_domain_tokens(spark, base):
     cat = [(r["token"], r["category"], r["surface"]) for r in rows(base, "token_catalog") if r["surface"] is not None]
     want = [(d.doc_key, _scan_tags(d.markdown, cat)) for d in documents.clean_markdown(spark, base).collect()]
     assert bag(documents.tag_domain_tokens_text(spark, base).collect()) == bag(want)
+
+
+def test_window_answer_coverage(spark, base):
+    tok = re.compile(r"\w+|[^\w\s]")
+    n_win = {}
+    for d in documents.clean_markdown(spark, base).collect():
+        n = len(tok.findall(d.markdown))
+        k, start = 0, 0
+        while start < n:
+            k += 1
+            if start + 2048 >= n:
+                break
+            start += 1024
+        n_win[d.doc_key] = k
+    latest = {}
+    for r in rows(base, "answers"):
+        if r["source_format"] != "md":
+            continue
+        key = (r["doc_key"], r["window_idx"])
+        if key not in latest or (r["received_at"], r["answer_id"]) > (latest[key]["received_at"], latest[key]["answer_id"]):
+            latest[key] = r
+    stats = {k: {"answered": 0, "rejected": 0, "orphan": set(), "records": 0} for k in n_win}
+    for (doc, w), r in latest.items():
+        if doc not in stats:
+            continue
+        _, pairs = _payload(r["content"])
+        good = sum(1 for p in pairs or [] if isinstance(p, dict) and isinstance(p.get("instruction"), str)
+                   and isinstance(p.get("output"), str))
+        s = stats[doc]
+        s["records"] += good
+        if 0 <= w < n_win[doc]:
+            s["answered" if good else "rejected"] += 1
+        else:
+            s["orphan"].add(w)
+    want = [(k, n_win[k], s["answered"], s["rejected"], n_win[k] - s["answered"] - s["rejected"], len(s["orphan"]),
+             s["records"]) for k, s in stats.items()]
+    assert bag(answers.window_answer_coverage(spark, base).collect()) == bag(want)
