@@ -31,9 +31,39 @@ def read_jsonl(spark, path: str, schema, mode: str = "PERMISSIVE") -> DataFrame:
     return spark.read.schema(schema).option("mode", mode).json(path)
 
 
-def export_markdown(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Export one text per (source_format, doc_key) as a folder tree
-    ``source_format=<f>/doc_key=<k>/part-*.txt`` holding the Markdown text, written by
-    the tasks in parallel."""
-    (df.select("source_format", "doc_key", "markdown").repartition("source_format", "doc_key")
-     .write.mode(mode).partitionBy("source_format", "doc_key").text(path))
+EXPORTED = "doc_key string, source_format string, path string, n_bytes long"
+
+
+def _write_texts(folder: str):
+    def run(batches):
+        import pandas as pd
+        from pyarrow import fs
+
+        filesystem, root = fs.FileSystem.from_uri(folder) if "://" in folder else (fs.LocalFileSystem(), folder)
+        made: set = set()
+        for pdf in batches:
+            out = []
+            for key, fmt, text in zip(pdf["doc_key"], pdf["source_format"], pdf["markdown"]):
+                sub = f"{root.rstrip('/')}/{fmt}"
+                if sub not in made:
+                    filesystem.create_dir(sub, recursive=True)
+                    made.add(sub)
+                data = (text or "").encode("utf-8")
+                with filesystem.open_output_stream(f"{sub}/{key}.md") as f:
+                    f.write(data)
+                out.append((key, fmt, f"{folder.rstrip('/')}/{fmt}/{key}.md", len(data)))
+            yield pd.DataFrame(out, columns=["doc_key", "source_format", "path", "n_bytes"])
+    return run
+
+
+def export_markdown(df: DataFrame, folder: str) -> DataFrame:
+    """Export one file ``<folder>/<source_format>/<doc_key>.md`` per row of a
+    (doc_key, source_format, markdown) table.
+
+    The tasks write the files themselves through the Arrow file-system layer (local, HDFS
+    or object store), so no text passes through the driver; rewriting a file on a task
+    retry gives the same bytes. Returns the table of files written (lazy: it runs when
+    an action reads it).
+    """
+    rows = df.select("doc_key", "source_format", "markdown")
+    return rows.mapInPandas(_write_texts(folder), EXPORTED)

@@ -53,18 +53,17 @@ def test_read_epub_archives(spark, scratch_dir):
     assert got == [(0, "buch", False), (1, "buch", True)]
 
 
-def test_export_markdown_one_text_per_document(spark, scratch_dir):
+def test_export_markdown_one_file_per_document(spark, scratch_dir):
     df = spark.createDataFrame([("a", "md", "# A\n"), ("a", "rtf", "B"), ("b", "md", "C")],
                                "doc_key string, source_format string, markdown string")
     out = os.path.join(scratch_dir, "export")
-    export_markdown(df, out)
+    written = export_markdown(df, out).collect()
+    assert len(written) == 3
     found = {}
-    for p in glob.glob(os.path.join(out, "source_format=*", "doc_key=*", "part-*")):
-        parts = p.split(os.sep)
+    for p in glob.glob(os.path.join(out, "*", "*.md")):
         with open(p, encoding="utf-8") as f:
-            found[(parts[-3], parts[-2])] = f.read()
-    assert found == {("source_format=md", "doc_key=a"): "# A\n\n", ("source_format=rtf", "doc_key=a"): "B\n",
-                     ("source_format=md", "doc_key=b"): "C\n"}
+            found[os.path.relpath(p, out)] = f.read()
+    assert found == {"md/a.md": "# A\n", "rtf/a.md": "B", "md/b.md": "C"}
 
 
 def test_jsonl_append_and_overwrite(spark, scratch_dir):
