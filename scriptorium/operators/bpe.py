@@ -153,26 +153,44 @@ WORDS = T.StructType([T.StructField("s", T.StringType()), T.StructField("n", T.L
 FIRST_BEATEN = T.StructType([T.StructField("j", T.IntegerType())])
 
 
+class _Partition:
+    """The words of one partition with an index pair → words, so a merge touches only
+    the words that contain its pair."""
+
+    def __init__(self, strings, counts) -> None:
+        self.syms = [x[1:-1].split(SEP) for x in strings]
+        self.ns = [int(n) for n in counts]
+        self.where: dict = defaultdict(set)
+        for w, sy in enumerate(self.syms):
+            for p in zip(sy, sy[1:]):
+                self.where[p].add(w)
+
+    def merge(self, a: str, b: str):
+        """Apply (a, b) to every word holding it; yield (word, old pairs, new pairs)."""
+        for w in list(self.where.get((a, b), ())):
+            old = Counter(zip(self.syms[w], self.syms[w][1:]))
+            self.syms[w] = merge_symbols(self.syms[w], a, b)
+            new = Counter(zip(self.syms[w], self.syms[w][1:]))
+            for p in old.keys() - new.keys():
+                self.where[p].discard(w)
+            for p in new.keys() - old.keys():
+                self.where[p].add(w)
+            yield w, old, new
+
+
 def _replay(spec: list[tuple[str, str]]):
     """mapInPandas: replay the speculated merges on every word; emit the pair-count
     change each step causes, summed within the partition."""
     def run(batches):
         for pdf in batches:
+            part = _Partition(pdf["s"], pdf["n"])
             acc: dict = defaultdict(int)
-            for s, n in zip(pdf["s"], pdf["n"]):
-                sy = s[1:-1].split(SEP)
-                present = set(sy)
-                for j, (a, b) in enumerate(spec):
-                    if a not in present or b not in present or not _has_pair(sy, a, b):
-                        continue
-                    old = Counter(zip(sy, sy[1:]))
-                    sy = merge_symbols(sy, a, b)
-                    new = Counter(zip(sy, sy[1:]))
+            for j, (a, b) in enumerate(spec):
+                for w, old, new in part.merge(a, b):
                     for p in old.keys() | new.keys():
-                        d = (new[p] - old[p]) * int(n)
+                        d = (new[p] - old[p]) * part.ns[w]
                         if d:
                             acc[(p[0], p[1], j)] += d
-                    present = set(sy)
             if acc:
                 keys = list(acc)
                 yield pd.DataFrame({"left": [k[0] for k in keys], "right": [k[1] for k in keys],
@@ -184,16 +202,11 @@ def _apply(merges: list[tuple[str, str]]):
     """mapInPandas: apply merges in order to every word."""
     def run(batches):
         for pdf in batches:
-            out = []
-            for s in pdf["s"]:
-                sy = s[1:-1].split(SEP)
-                present = set(sy)
-                for a, b in merges:
-                    if a in present and b in present and _has_pair(sy, a, b):
-                        sy = merge_symbols(sy, a, b)
-                        present = set(sy)
-                out.append(SEP + SEP.join(sy) + SEP)
-            yield pd.DataFrame({"s": out, "n": pdf["n"]})
+            part = _Partition(pdf["s"], pdf["n"])
+            for a, b in merges:
+                for _ in part.merge(a, b):
+                    pass
+            yield pd.DataFrame({"s": [SEP + SEP.join(sy) + SEP for sy in part.syms], "n": part.ns})
     return run
 
 
