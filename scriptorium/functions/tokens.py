@@ -52,14 +52,23 @@ def char_to_byte() -> dict[str, int]:
     return _MEMO["c2b"]
 
 
+def _tables() -> tuple[dict, dict]:
+    """Translation tables byte (as a Latin-1 character) ↔ visible character."""
+    if "tables" not in _MEMO:
+        b2c = byte_to_char()
+        _MEMO["tables"] = (str.maketrans({chr(b): c for b, c in b2c.items()}),
+                           str.maketrans({c: chr(b) for b, c in b2c.items()}))
+    return _MEMO["tables"]
+
+
 def to_byte_chars(text: str) -> str:
-    m = byte_to_char()
-    return "".join(m[b] for b in text.encode("utf-8"))
+    """UTF-8 bytes of ``text`` shown through the byte map (one character per byte)."""
+    return text.encode("utf-8").decode("latin-1").translate(_tables()[0])
 
 
 def from_byte_chars(text: str) -> bytes:
-    m = char_to_byte()
-    return bytes(m[c] for c in text)
+    """The bytes a byte-mapped string stands for."""
+    return text.translate(_tables()[1]).encode("latin-1")
 
 
 def specials_regex(specials: tuple[str, ...]):

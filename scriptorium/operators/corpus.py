@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scriptorium.functions.text import decode_lenient, strip, thousands_de
+from scriptorium.functions.tokens import normalize, pretokenize
 from scriptorium.operators.ranking import positions
 from scriptorium.operators.windows import word_tokens
 
@@ -26,6 +29,24 @@ def corpus_text(files: DataFrame) -> DataFrame:
     return t.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def _count_pieces(specials: tuple[str, ...]):
+    def run(batches):
+        for pdf in batches:
+            counts: Counter = Counter()
+            for content in pdf["content"]:
+                text = bytes(content).decode("utf-8", "ignore") if content is not None else ""
+                counts.update(p for p, special in pretokenize(normalize(text, specials), specials) if not special)
+            yield pd.DataFrame({"piece": list(counts), "n": list(counts.values())})
+    return run
+
+
+def corpus_word_counts(files: DataFrame, specials: list[str]) -> DataFrame:
+    """(piece, n) over the corpus files' bytes: decode leniently, normalise, pre-tokenise
+    and count inside each task, so only (piece, partial count) rows are shuffled."""
+    partial = files.select("content").mapInPandas(_count_pieces(tuple(specials)), "piece string, n long")
+    return partial.groupBy("piece").agg(F.sum("n").alias("n"))
+
+
 def load_specials(lines: DataFrame, order: str = "line_no", value: str = "line") -> DataFrame:
     """(pos, token): stripped non-blank lines in file order. The list is a small file."""
     kept = lines.select(order, strip(value).alias("token")).where(F.col("token") != F.lit(""))

@@ -60,8 +60,10 @@ def pretokenize(spark: SparkSession, base: str) -> DataFrame:
     return p.select("path", F.col("pos").cast("int").alias("pos"), F.col("p.piece").alias("piece"))
 
 
-def word_counts(spark: SparkSession, base: str) -> DataFrame:
-    return bpe.word_counts(piece_table(spark, base))
+def word_counts(spark: SparkSession, base: str, specials: list[str] | None = None) -> DataFrame:
+    sp = special_list(spark, base) if specials is None else specials
+    files = corpus.corpus_files(load_table(spark, base, "source_files"))
+    return corpus.corpus_word_counts(files, sp)
 
 
 def pair_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -181,7 +183,7 @@ def trained_tokenizer(spark: SparkSession, base: str, vocab_size: int = 50000,
     if n_files == 0:
         raise ValueError("the corpus has no file")
     sp = special_list(spark, base)
-    counts = bpe.word_counts(piece_table(spark, base, sp)).persist()
+    counts = word_counts(spark, base, sp).persist()
     trained = bpe.train_bpe(counts, sp, vocab_size=vocab_size, exact=exact)
     counts.unpersist()
     trained.corpus_files = n_files
