@@ -253,3 +253,25 @@ def bpe_windows(spark: SparkSession, base: str, window: int = 2048, stride: int
 VOCAB_DUPLICATES_SQL = """
 SELECT CAST(id AS INTEGER) AS id, count(*) AS n, list_sort(list(token)) AS tokens
 FROM vocab GROUP BY id HAVING count(*) > 1"""
+
+
+def _space_sql() -> str:
+    from scriptorium.functions.unicode import python_space_chars
+
+    return "(" + " || ".join(f"chr({ord(c)})" for c in python_space_chars()) + ")"
+
+
+LOAD_SPECIALS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY line_no) - 1 AS INTEGER) AS pos, token
+FROM (SELECT line_no, trim(line, {_space_sql()}) AS token FROM token_lines) WHERE token <> ''"""
+
+SPECIAL_TOKENS_SQL = f"""
+WITH s AS ({LOAD_SPECIALS_SQL}),
+     u AS (SELECT token, min(pos) AS pos FROM s GROUP BY token)
+SELECT u.token, CAST(row_number() OVER (ORDER BY u.pos) - 1 AS INTEGER) AS id, c.category, c.surface
+FROM u LEFT JOIN token_catalog c ON c.token = u.token"""
+
+SPECIALS_NOT_ATOMIC_SQL = f"""
+WITH s AS ({LOAD_SPECIALS_SQL})
+SELECT CAST(min(pos) AS INTEGER) AS pos, token FROM s
+WHERE token NOT IN (SELECT token FROM vocab) GROUP BY token"""

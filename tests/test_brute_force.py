@@ -296,3 +296,29 @@ def test_window_answer_coverage(spark, base):
     want = [(k, n_win[k], s["answered"], s["rejected"], n_win[k] - s["answered"] - s["rejected"], len(s["orphan"]),
              s["records"]) for k, s in stats.items()]
     assert bag(answers.window_answer_coverage(spark, base).collect()) == bag(want)
+
+
+def test_domain_token_counts_and_detag(spark, base):
+    cat = [(r["token"], r["category"], r["surface"]) for r in rows(base, "token_catalog") if r["surface"] is not None]
+    tokens = {t for t, _, _ in cat}
+    n, docs = {t: 0 for t in tokens}, {t: 0 for t in tokens}
+    originals = {}
+    for d in documents.clean_markdown(spark, base).collect():
+        originals[d.doc_key] = d.markdown
+        tagged = _scan_tags(d.markdown, cat)
+        seen = set()
+        for t in sorted(tokens, key=len, reverse=True):
+            k = tagged.count(t)
+            if k:
+                n[t] += k
+                seen.add(t)
+                tagged = tagged.replace(t, "")
+        for t in seen:
+            docs[t] += 1
+    category = {t: c for t, c, _ in cat}
+    want = [(t, category[t], n[t], docs[t]) for t in tokens]
+    assert bag(documents.domain_token_counts(spark, base).collect()) == bag(want)
+    for r in documents.detag_domain_tokens(spark, base).collect():
+        src = originals[r.doc_key]
+        if not any(t in src for t in tokens):
+            assert r.text == src

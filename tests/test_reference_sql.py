@@ -37,6 +37,9 @@ CASES = {
     "scan_files": (documents.scan_files, documents.SCAN_MARKDOWN_FILES_SQL),
     "token_usage": (answers.token_usage, answers.TOKEN_USAGE_SQL),
     "vocab_duplicates": (corpus.vocab_duplicates, corpus.VOCAB_DUPLICATES_SQL),
+    "load_specials": (corpus.load_specials, corpus.LOAD_SPECIALS_SQL),
+    "special_tokens": (corpus.special_tokens, corpus.SPECIAL_TOKENS_SQL),
+    "specials_not_atomic": (corpus.specials_not_atomic, corpus.SPECIALS_NOT_ATOMIC_SQL),
 }
 
 
