@@ -322,3 +322,57 @@ def test_domain_token_counts_and_detag(spark, base):
         src = originals[r.doc_key]
         if not any(t in src for t in tokens):
             assert r.text == src
+
+
+def _corpus(base):
+    out = {}
+    for r in rows(base, "source_files", "path, content"):
+        if r["path"].startswith("corpus/") and r["path"].endswith(".txt"):
+            out[r["path"]] = bytes(r["content"]).decode("utf-8", "ignore")
+    return out
+
+
+def _totals(texts):
+    tok = re.compile(r"\w+|[^\w\s]")
+    chars = sum(len(t) for t in texts)
+    tokens = sum(len(tok.findall(t)) for t in texts)
+    ratio = round(tokens / chars, 3) if chars else None
+    return len(texts), chars, tokens, ratio, (None if ratio is None else 0.20 <= ratio <= 0.35)
+
+
+def test_corpus_reports(spark, base):
+    from scriptorium.plans import corpus
+
+    texts = _corpus(base)
+    assert bag(corpus.read_corpus_text(spark, base).collect()) == bag((p, t, len(t)) for p, t in texts.items())
+    assert bag(corpus.corpus_stats(spark, base).collect()) == bag([_totals(list(texts.values()))])
+    first = [texts[p] for p in sorted(texts)[:5]]
+    assert bag(corpus.corpus_stats_capped(spark, base, max_files=5).collect()) == bag([_totals(first)])
+    topics = {}
+    for p, t in texts.items():
+        topics.setdefault(p.split("/")[1], []).append(t)
+    assert bag(corpus.corpus_stats_by_topic(spark, base).collect()) == bag(
+        (k, *_totals(v)) for k, v in topics.items())
+    assert bag(corpus.format_de(spark, base).collect()) == bag(
+        (p, len(t), f"{len(t):,}".replace(",", ".")) for p, t in texts.items())
+
+
+def test_special_hits_and_pair_counts(spark, base):
+    from collections import Counter
+
+    from scriptorium.plans import corpus
+
+    texts = _corpus(base)
+    specials = [r["line"].strip() for r in sorted(rows(base, "token_lines"), key=lambda r: r["line_no"])
+                if r["line"].strip()]
+    uniq = list(dict.fromkeys(specials))
+    pat = re.compile("|".join(re.escape(s) for s in sorted(uniq, key=len, reverse=True)))
+    cnt = Counter(m.group(0) for t in texts.values() for m in pat.finditer(t))
+    top = sorted(cnt.items(), key=lambda kv: (-kv[1], kv[0]))[:20]
+    assert [tuple(r) for r in corpus.special_hits(spark, base).orderBy("rank").collect()] == \
+        [(i + 1, t, n) for i, (t, n) in enumerate(top)]
+    pairs = Counter()
+    for r in corpus.word_counts(spark, base).collect():
+        for p in zip(r.piece, r.piece[1:]):
+            pairs[p] += r.n
+    assert bag(corpus.pair_counts(spark, base).collect()) == bag((a, b, n) for (a, b), n in pairs.items())
