@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-import reference_models as ref
+import rule_models as ref
 from scriptorium.functions import markdown as md
 from scriptorium.functions import richtext
 from scriptorium.functions.text import remove_control, remove_unprintable, split_tags, strip
