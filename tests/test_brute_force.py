@@ -376,3 +376,17 @@ def test_special_hits_and_pair_counts(spark, base):
         for p in zip(r.piece, r.piece[1:]):
             pairs[p] += r.n
     assert bag(corpus.pair_counts(spark, base).collect()) == bag((a, b, n) for (a, b), n in pairs.items())
+
+
+def test_html_headings(spark, base):
+    import html as html_lib
+
+    from scriptorium.plans import epub
+
+    want = []
+    for r in epub.explode_epub(spark, base).collect():
+        body = re.sub(r"(?is)<(head|script|style)\b.*?</\1>", "", r.html)
+        for k, m in enumerate(re.finditer(r"(?is)<h([1-6])\b[^>]*>(.*?)</h\1>", body)):
+            text = " ".join(html_lib.unescape(re.sub(r"<[^>]*>", "", m.group(2))).split())
+            want.append((r.book_id, r.item_idx, k, int(m.group(1)), text, "#" * int(m.group(1)) + " " + text))
+    assert bag(epub.html_headings(spark, base).collect()) == bag(want)
