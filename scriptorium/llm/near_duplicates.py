@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scriptorium.llm.components import connected_components
 from scriptorium.llm.shingles import FACTORS, mix, shingle_hashes
@@ -21,6 +22,7 @@ MINIMA = 3
 LEAST_ESTIMATE = 0.4
 #: Ids of this many documents (8 bytes each) may be sent to every task.
 BROADCAST_IDS = 500_000
+SKETCH = T.StructType().add("keys", T.ArrayType(T.LongType())).add("least", T.ArrayType(T.IntegerType()))
 
 
 def order_sketches(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -46,7 +48,7 @@ def order_sketches(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(keys).view(np.int64), np.concatenate(least).astype(np.uint32).view(np.int32)
 
 
-@F.arrow_udf("struct<keys: array<bigint>, least: array<int>>")
+@F.arrow_udf(SKETCH)
 def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for texts in batches:
         found = [order_sketches(text) for text in texts.to_pylist()]
@@ -81,7 +83,7 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
     return matched / (len(a) + len(b) - matched)
 
 
-@F.arrow_udf("double")
+@F.arrow_udf(T.DoubleType())
 def text_similarity(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     last: tuple = (None, None)  # pairs of one leader often follow each other
     for texts, leaders in batches:

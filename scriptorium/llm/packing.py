@@ -6,6 +6,7 @@ import bisect
 import functools
 import json
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -30,7 +31,7 @@ def _byte_of_character() -> dict[str, int]:
 
 
 class IdTable(dict):
-    """Token ids, as little-endian 32-bit bytes, of each segment after a blank.
+    """Token ids, as 32-bit numbers, of each segment after a blank.
 
     ``tiktoken`` runs the merges of the tokenizer file several times faster than
     ``tokenizers``; ids are the same for vocabularies numbered in merge order.
@@ -46,16 +47,26 @@ class IdTable(dict):
         ranks = {bytes(map(byte.__getitem__, token)): i for token, i in spec["model"]["vocab"].items() if token not in special}
         self.encoding = tiktoken.Encoding(path, pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
+        self.special = tuple(special)
+        self.marks = {mark: self.encode(mark) for mark in ".,"}
+
     def encode(self, text: str) -> bytes:
-        return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+        return array("I", self.encoding.encode_ordinary(text)).tobytes()
 
     def __missing__(self, segment: str) -> bytes:
         if len(self) >= TABLE_SEGMENTS // 2:
             self.clear()
-        ids = self[segment] = self.encode(" " + segment)
+        mark = self.marks.get(segment[-1:])
+        if mark and segment[:-1].isalpha():  # a word never shares a token with the mark that ends it
+            ids = self[segment[:-1]] + mark
+        else:
+            ids = self.encode(" " + segment)
+        self[segment] = ids
         return ids
 
     def text_ids(self, text: str) -> bytes:
+        if any(token in text for token in self.special):
+            return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
         first, *rest = safe_segments(text)
         return self.encode(first) + b"".join(map(self.__getitem__, rest))
 
