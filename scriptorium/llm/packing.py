@@ -6,14 +6,15 @@ import bisect
 import functools
 import json
 import zlib
-from array import array
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scriptorium.llm.segments import TABLE_SEGMENTS, safe_segments
+from scriptorium.llm.segments import balanced_batches, evenly_spaced
 from scriptorium.llm.tables import keep_table
 
 #: Python form of the split that byte-level BPE files name ByteLevel with use_regex.
@@ -21,6 +22,8 @@ BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 PIECES = "array<struct<start: bigint, length: bigint, ids_crc32: bigint>>"
 RUNS = "length bigint, first_rank bigint, n bigint, first_sequence bigint, offset bigint"
 RANK_GROUP_ROWS = 20_000
+#: Texts of about this many characters are split and encoded together.
+BATCH_CHARS = 1 << 24
 
 
 def _byte_of_character() -> dict[str, int]:
@@ -30,8 +33,8 @@ def _byte_of_character() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-class IdTable(dict):
-    """Token ids, as 32-bit numbers, of each segment after a blank.
+class ByteLevelIds:
+    """Token ids of texts, as little-endian 32-bit numbers.
 
     ``tiktoken`` runs the merges of the tokenizer file several times faster than
     ``tokenizers``; ids are the same for vocabularies numbered in merge order.
@@ -46,35 +49,44 @@ class IdTable(dict):
         byte = _byte_of_character()
         ranks = {bytes(map(byte.__getitem__, token)): i for token, i in spec["model"]["vocab"].items() if token not in special}
         self.encoding = tiktoken.Encoding(path, pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=special)
-
         self.special = tuple(special)
-        self.marks = {mark: self.encode(mark) for mark in ".,"}
-
-    def encode(self, text: str) -> bytes:
-        return array("I", self.encoding.encode_ordinary(text)).tobytes()
-
-    def __missing__(self, segment: str) -> bytes:
-        if len(self) >= TABLE_SEGMENTS // 2:
-            self.clear()
-        mark = self.marks.get(segment[-1:])
-        if mark and segment[:-1].isalpha():  # a word never shares a token with the mark that ends it
-            ids = self[segment[:-1]] + mark
-        else:
-            ids = self.encode(" " + segment)
-        self[segment] = ids
-        return ids
-
-    def text_ids(self, text: str) -> bytes:
-        if any(token in text for token in self.special):
-            return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
-        first, *rest = safe_segments(text)
-        return self.encode(first) + b"".join(map(self.__getitem__, rest))
+        self.opens = np.zeros(max([*ranks.values(), *special.values()]) + 1, bool)  # tokens that begin with a blank
+        self.opens[[i for token, i in ranks.items() if token[:1] == b" "]] = True
+
+    def _plain(self, text: str) -> bool:
+        return evenly_spaced(text) and not any(token in text for token in self.special)
+
+    def text_ids(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """The ids of each text; special strings in a text give their special ids."""
+        for batch in balanced_batches(texts, BATCH_CHARS):
+            plain = [self._plain(text) for text in batch]
+            known = self._spaced_ids([text for text, ok in zip(batch, plain, strict=True) if ok])
+            for text, ok in zip(batch, plain, strict=True):
+                yield next(known) if ok else np.array(self.encoding.encode(text, allowed_special="all"), "<u4")
+
+    def _spaced_ids(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """Ids of evenly spaced texts: each different word of the batch is encoded once."""
+        if not texts:
+            return
+        cut = pc.split_pattern(pa.array(texts, pa.string()), " ")
+        words = cut.flatten().dictionary_encode()
+        one = pa.ListArray.from_arrays([0, len(words.dictionary)], words.dictionary)
+        ids = np.array(self.encoding.encode_ordinary(" " + pc.binary_join(one, " ")[0].as_py()), "<u4")
+        start = np.flatnonzero(self.opens[ids])
+        size = np.diff(np.append(start, len(ids)))
+        word, ends = words.indices.to_numpy(), cut.offsets.to_numpy()
+        sizes = size[word]
+        after = np.cumsum(sizes)
+        found = ids[np.arange(after[-1]) + np.repeat(start[word] - after + sizes, sizes)]
+        for text, first, last in zip(texts, ends[:-1].tolist(), ends[1:].tolist(), strict=True):
+            head = np.array(self.encoding.encode_ordinary(text.partition(" ")[0]), "<u4")  # has no blank before it
+            yield np.concatenate([head, found[after[first]:after[last - 1]]])
 
 
 @functools.lru_cache(maxsize=2)
-def id_table(path: str) -> IdTable:
-    """The worker's table of token ids for the tokenizer at ``path``."""
-    return IdTable(path)
+def byte_level_ids(path: str) -> ByteLevelIds:
+    """The worker's tokenizer for the file at ``path``."""
+    return ByteLevelIds(path)
 
 
 def token_pieces(tokenizer_file: str, capacity: int, end_id: int):
@@ -86,17 +98,17 @@ def token_pieces(tokenizer_file: str, capacity: int, end_id: int):
 
     @F.arrow_udf(PIECES)
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table, end = id_table(tokenizer_file), end_id.to_bytes(4, "little")
+        table, end = byte_level_ids(tokenizer_file), np.array([end_id], "<u4")
         for texts in batches:
             offsets, starts, lengths, sums = [0], [], [], []
-            for text in texts.to_pylist():
-                ids = table.text_ids(text or "") + end
-                start, total = 0, len(ids) // 4
+            for ids in table.text_ids([text or "" for text in texts.to_pylist()]):
+                ids = np.concatenate([ids, end])
+                start, total = 0, len(ids)
                 while start < total:
                     length = (total - start - 1) % capacity + 1
                     starts.append(start)
                     lengths.append(length)
-                    sums.append(zlib.crc32(ids[4 * start:4 * (start + length)]))
+                    sums.append(zlib.crc32(ids[start:start + length]))
                     start += length
                 offsets.append(len(starts))
             rows = pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in (starts, lengths, sums)],

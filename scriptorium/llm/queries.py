@@ -3,16 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from scriptorium.llm.fingerprints import fingerprint_text, likeness, with_fingerprint, with_next_row
+from scriptorium.llm.labels import held_out
+from scriptorium.llm.main_text import extract_main_text
 from scriptorium.llm.mixing import mix_sources
 from scriptorium.llm.near_duplicates import near_duplicate_classes
+from scriptorium.llm.neighbours import nearest_neighbours
 from scriptorium.llm.packing import pack_documents
+from scriptorium.llm.quality import quality_scorer
 from scriptorium.llm.segments import tokenizer_path
 from scriptorium.llm.token_counts import with_token_counts
+from scriptorium.llm.toxicity import toxicity_scorer
+from scriptorium.llm.urls import judge_urls
 from scriptorium.session import load_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,3 +43,53 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document goes in sequences of 1024 tokens."""
     return pack_documents(spark, load_table(spark, folder, "documents"), tokenizer_path(BYTE_TOKENIZER))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 nearest vectors of every hundredth one."""
+    vectors = load_table(spark, folder, "embeddings")
+    return nearest_neighbours(spark, vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's url is blocked."""
+    return judge_urls(spark, load_table(spark, folder, "pages"), URL_RULES)
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page."""
+    pages = load_table(spark, folder, "pages").select("page_id", "url", extract_main_text("html").alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited form, and how like they are.
+
+    The edited form has its last half replaced by the start of the next document, which
+    shows how the likeness follows a known change.
+    """
+    docs = load_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    after = with_next_row(with_fingerprint(docs, "text", "bins"), "doc_id", ["text", "bins"])
+    half = F.floor(F.col("n_chars") / 2).cast("int")
+    edited = F.concat(F.left("text", F.col("n_chars").cast("int") - half), F.left("next_text", half))
+    both = with_fingerprint(after.withColumn("n_chars", F.length("text").cast("long")).withColumn("edited", edited)
+                            .withColumn("edited_sha256", F.sha2("edited", 256)).drop("text", "next_text"), "edited", "edited_bins")
+    return both.select("doc_id", "n_chars", "edited_sha256", fingerprint_text("bins").alias("fingerprint"),
+                       fingerprint_text("edited_bins").alias("edited_fingerprint"),
+                       likeness("bins", "edited_bins").alias("near_edited"), likeness("bins", "next_bins").alias("near_next"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned without those in held_out."""
+    docs, outside = load_table(spark, folder, "documents"), held_out("doc_id", 4, 2)
+    score = quality_scorer(docs, load_table(spark, folder, "labels"), outside)
+    scored = docs.select("doc_id", outside.alias("held_out"), score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document with the terms that speak for it, learned without those in held_out."""
+    docs, outside = load_table(spark, folder, "documents"), held_out("doc_id", 5, 0)
+    score = toxicity_scorer(docs, load_table(spark, folder, "labels"), outside)
+    scored = docs.select("doc_id", outside.alias("held_out"), score("text").alias("found")).select("doc_id", "held_out", "found.*")
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")

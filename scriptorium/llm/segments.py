@@ -17,7 +17,7 @@ SAFE_BLANK = re.compile(r" (?<=\S )(?=\S)")
 # White space other than the blank and the line feed.
 RARE_SPACE = re.compile("[\t\x0b-\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 BATCH_CHARS = 1 << 18
-TABLE_SEGMENTS = 1_000_000
+TABLE_SEGMENTS = 800_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -25,11 +25,15 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def evenly_spaced(text: str) -> bool:
+    """Whether every blank of ``text`` stands alone between two visible characters."""
+    return not ("  " in text or " \n" in text or "\n " in text or text[:1] == " " or text[-1:] == " "
+                or RARE_SPACE.search(text))
+
+
 def safe_segments(text: str) -> list[str]:
     """``text`` cut at, and without, every single blank between two visible characters."""
-    regular = not ("  " in text or " \n" in text or "\n " in text or text[:1] == " " or text[-1:] == " "
-                   or RARE_SPACE.search(text))
-    return text.split(" ") if regular else SAFE_BLANK.split(text)
+    return text.split(" ") if evenly_spaced(text) else SAFE_BLANK.split(text)
 
 
 def balanced_batches(texts: Iterable[str], limit: int = BATCH_CHARS) -> Iterable[list[str]]:
