@@ -18,6 +18,9 @@ from scriptorium.llm.tables import broadcast_if_small, keep_table
 SIMILARITY = 0.8
 SKETCHES = 16
 MINIMA = 3
+#: Leaders that a group gets at most, one after the other. Texts of similarity 0.8 share half of
+#: their sketches: eight groups before the first split, and still two before the last.
+TURNS = 3
 #: Share of equal first minima below which a pair can't be similar: 0.8 less four deviations of 16 draws.
 LEAST_ESTIMATE = 0.4
 #: Ids of this many documents (8 bytes each) may be sent to every task.
@@ -108,12 +111,12 @@ def similar_pairs(spark: SparkSession, texts: DataFrame, sketches: DataFrame) ->
     Documents that share a sketch form a group. Each group compares its members with one
     leader, the document that shares most sketches with all others, never with each other.
     Groups in which a member did not match are split by a further sketch of the members
-    and get new leaders, until no such group has two members; so a passage that many
-    unlike documents share costs a few rounds and no comparison of all pairs.
+    and get new leaders, ``TURNS`` times in all; so a passage that many unlike documents
+    share costs a few rounds and no comparison of all pairs.
     """
     groups = sketches.select("doc", F.posexplode("keys").alias("band", "grp")).withColumn("matched", F.lit(False))
     score, links, seen, held = None, [], None, None
-    for turn in range(1, SKETCHES + 1):
+    for turn in range(1, TURNS + 1):
         sizes = groups.groupBy("grp").agg(F.count("*").alias("n"), F.bool_and("matched").alias("done")).where("n > 1 and not done")
         members = keep_table(spark, groups.join(sizes.select("grp", "n"), "grp"), "sketch-groups")
         if members.isEmpty():
