@@ -1,124 +1,92 @@
-"""Markdown normalisation, one document per row.
+"""Markdown rules, one document per row.
 
-The cleaner walks the lines of a document and looks at the previous line (blank? list
-item?). Spark's higher-order array functions can express that, but they run
-interpreted and measured about 40x slower than a Python line loop, so the per-document
-rule is a small Python function applied through an Arrow-batched pandas UDF. Spark still
-partitions the documents; nothing is gathered.
+Cleaning decides each line from its own kind and that of the line before. Spark's array
+functions can express that, but run interpreted, so the lines are walked in a small
+Python function over Arrow batches. Every other rule is a JVM expression.
 """
 
 from __future__ import annotations
 
 import re
-import unicodedata
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scriptorium.functions.text import _c
+from scriptorium.functions.text import _c, remove_control
+from scriptorium.functions.unicode import space_class
 
 CHAPTER_SEPARATOR = "\n\n---\n\n"
-
-_HEADING = re.compile(r"^(#+)(.*)$")
-_NUMBERED_LINE = re.compile(r"^\s*\d+\.")
-_NUMBERED_ITEM = re.compile(r"^(\d+\.)\s*(.*)")
-_BULLET_ITEM = re.compile(r"^([-*])\s*(.*)")
-
-
-def drop_control_chars(text: str) -> str:
-    """Delete characters of category C* (Unicode of this Python) except LF and tab."""
-    return "".join(c for c in text if c in "\n\t" or unicodedata.category(c)[0] != "C")
-
-
-def _is_marker(line: str) -> bool:
-    return line.lstrip().startswith(("#", "-", "*")) or bool(_NUMBERED_LINE.match(line))
-
-
-def clean_markdown_text(text: str, fix_spacing: bool = True, standardize_headers: bool = True,
-                        fix_lists: bool = True, remove_multiple_blanks: bool = True,
-                        extract_text: bool = False, remove_non_printable: bool = True) -> str:
-    """Normalise one Markdown text (see :func:`clean_markdown`)."""
-    if remove_non_printable:
-        text = drop_control_chars(text)
-    out: list[str] = []
-    prev_blank, prev_list = True, False
-    for i, line in enumerate(text.splitlines()):
-        if fix_spacing:
-            line = line.rstrip()
-        stripped = line.lstrip()
-        if standardize_headers and stripped.startswith("#"):
-            m = _HEADING.match(stripped)
-            line = f"{m.group(1)} {m.group(2).lstrip()}"
-            stripped = line
-        is_list = False
-        if fix_lists and (stripped.startswith(("-", "*")) or _NUMBERED_LINE.match(line)):
-            indent = " " * (len(line) - len(stripped))
-            m = _NUMBERED_ITEM.match(stripped) or _BULLET_ITEM.match(stripped)
-            line = f"{indent}{m.group(1)} {m.group(2).strip()}"
-            is_list = True
-        blank = line.strip() == ""
-        if remove_multiple_blanks and blank and prev_blank:
-            continue
-        if i > 0 and _is_marker(line) and out and out[-1].strip() != "" and not (prev_list and is_list):
-            out.append("")
-        out.append(line)
-        prev_blank, prev_list = blank, is_list
-    while out and out[-1].strip() == "":
-        out.pop()
-    out.append("")
-    result = "\n".join(out)
-    if extract_text:
-        result = markdown_text_to_plain(result)
-    return result
-
-
-_LINK = re.compile(r"(!?\[.*?\]\(.*?\))")
-_CODE = re.compile(r"`{1,3}(.*?)`{1,3}")
-_EMPHASIS = re.compile(r"[*_]{1,3}(.*?)?[*_]{1,3}")
-_HASHES = re.compile(r"#+ ")
-
-
-def markdown_text_to_plain(md: str) -> str:
-    """Plain text of one cleaned Markdown text (see :func:`markdown_to_text`)."""
-    lines = []
-    for line in md.split("\n"):
-        if not line.strip():
+LINE_END = re.compile("[\n\u2028\u2029]")
+MARKED_LINE = re.compile(r"(?P<indent>\s*)(?:(?P<heading>#+)|(?P<item>[-*]|\d+\.))(?P<rest>.*)", re.S)
+
+
+def typed_line(line: str) -> tuple[str, str]:
+    """Kind of a line (blank, text, heading or item) and its normal form."""
+    line = line.rstrip()
+    marked = MARKED_LINE.fullmatch(line)
+    if not marked:
+        return ("text" if line else "blank"), line
+    rest = marked["rest"].strip()
+    if marked["heading"]:
+        return "heading", f"{marked['heading']} {rest}"
+    return "item", f"{' ' * len(marked['indent'])}{marked['item']} {rest}"
+
+
+def tidy_lines(text: str) -> str:
+    """Markdown with normal headings and list items, and single blank lines around them."""
+    lines, before = [], "blank"
+    for kind, line in map(typed_line, LINE_END.split(text)):
+        if kind == before == "blank":
             continue
-        line = _LINK.sub("", line)
-        line = _CODE.sub(r"\1", line)
-        line = _EMPHASIS.sub(r"\1", line)
-        line = _HASHES.sub("", line)
-        lines.append(line.strip())
-    return "\n".join(lines)
-
-
-def clean_markdown(col, **switches) -> Column:
-    """Normalised Markdown of a text column; switches default to the production setting.
-
-    Rules: drop C* characters except LF/tab; right-strip lines; ``##Titel`` → ``## Titel``;
-    ``-eins`` / ``3.drei`` → ``- eins`` / ``3. drei`` keeping the indent; a blank line that
-    follows a blank line (or the start) is dropped; a blank line is put before a heading or
-    list line unless the previous line is blank or both are list lines; trailing blank
-    lines go and the text ends with one LF. Applying it twice changes nothing.
-    """
-    @F.pandas_udf(T.StringType())
-    def _clean(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: None if t is None else clean_markdown_text(t, **switches))
-
-    return _clean(_c(col))
+        if kind in ("heading", "item") and before != "blank" and not kind == before == "item":
+            lines.append("")
+        lines.append(line)
+        before = kind
+    if before == "blank" and lines:
+        lines.pop()
+    return "".join(f"{line}\n" for line in lines)
 
 
 @F.pandas_udf(T.StringType())
-def _to_plain(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: None if t is None else markdown_text_to_plain(t))
+def _tidy(texts: pd.Series) -> pd.Series:
+    return texts.map(tidy_lines, na_action="ignore")
+
+
+def clean_markdown(col) -> Column:
+    """Normalised Markdown of a text column.
+
+    Control characters other than line feed and tab go. Lines lose white space at their end;
+    ``##Titel`` becomes ``## Titel``, ``-eins`` becomes ``- eins`` and ``3.drei`` becomes
+    ``3. drei``, list items with their indent. One blank line stays of several, none at the
+    start; one is put before a heading or list, not between items. The text ends with one
+    line feed. Applying it twice changes nothing.
+    """
+    return _tidy(remove_control(_c(col)))
 
 
 def markdown_to_text(col) -> Column:
-    """Plain text of cleaned Markdown: blank lines dropped; links and images (label
-    included), code ticks, emphasis marks and '#' runs removed; lines stripped; no final LF."""
-    return _to_plain(_c(col))
+    """Plain text of cleaned Markdown.
+
+    Blank lines go. Links and images go with their label; code ticks, emphasis marks and
+    heading marks go and leave their text. Lines are stripped and may become empty; there is
+    no line feed at the end.
+    """
+    inner_space = f"[{space_class()}&&[^\\n]]"
+    steps = [
+        (f"(?md)^{inner_space}*\\n", ""),
+        (r"\n\z", ""),
+        (r"!?\[[^\n]*?\]\([^\n]*?\)", ""),
+        (r"`{1,3}([^\n]*?)`{1,3}", "$1"),
+        (r"[*_]{1,3}([^\n]*?)[*_]{1,3}", "$1"),
+        (r"#+ ", ""),
+        (f"(?md)^{inner_space}+|{inner_space}+$", ""),
+    ]
+    text = _c(col)
+    for pattern, replacement in steps:
+        text = F.regexp_replace(text, pattern, replacement)
+    return text
 
 
 def join_in_order(idx: Column, text: Column, sep: str = CHAPTER_SEPARATOR) -> Column:

@@ -98,8 +98,8 @@ def split_specials(text: str, specials: tuple[str, ...]) -> list[tuple[str, bool
 
 
 def normalize(text: str, specials: tuple[str, ...] = ()) -> str:
-    """NFKC then lower case, leaving special tokens untouched."""
-    return "".join(seg if sp else unicodedata.normalize("NFKC", seg).lower()
+    """NFKC then lower case, composed again, leaving special tokens untouched."""
+    return "".join(seg if sp else unicodedata.normalize("NFKC", unicodedata.normalize("NFKC", seg).lower())
                    for seg, sp in split_specials(text, specials))
 
 

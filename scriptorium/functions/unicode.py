@@ -72,7 +72,8 @@ def _exact(pred, java_body: str, keep: str = "") -> str:
                                                  fmt_ranges(ord(c) for c in extra)) if body)
     cls = f"[{java_body}{not_in}]"
     if missing:
-        cls = f"(?:{cls}|[{fmt_ranges(ord(c) for c in missing)}])"
+        # One nested class: Java repeats an alternative by recursion, which a long word overflows.
+        cls = f"[{cls}[{fmt_ranges(ord(c) for c in missing)}]]"
     return cls
 
 

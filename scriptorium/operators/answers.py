@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+import re
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -40,15 +41,21 @@ PAYLOAD = T.StructType([T.StructField("parsed", T.BooleanType()),
                         T.StructField("pairs", ANSWER_PAYLOAD["qa_pairs"].dataType)])
 
 
-def _text(v):
-    return v if isinstance(v, str) else None
+def json_text(v):
+    """A string whose lone surrogates, such as half an emoji, are replaced by U+FFFD; else null."""
+    return v.encode("utf-16", "surrogatepass").decode("utf-16", "replace") if isinstance(v, str) else None
+
+
+def refuse_constant(name: str):
+    """NaN and Infinity are not JSON."""
+    raise ValueError(name)
 
 
 def payload_of(js: str | None) -> dict:
     """Parse the sliced answer text as exactly one JSON object (trailing text is an
     error) and return its qa_pairs with string fields; non-strings count as missing."""
     try:
-        obj = json.loads(js) if js else None
+        obj = json.loads(js, parse_constant=refuse_constant) if js else None
     except ValueError:
         obj = None
     if not isinstance(obj, dict):
@@ -57,7 +64,7 @@ def payload_of(js: str | None) -> dict:
     if not isinstance(pairs, list):
         return {"parsed": True, "pairs": None}
     return {"parsed": True, "pairs": [
-        {k: _text(p.get(k)) if isinstance(p, dict) else None for k in ("instruction", "input", "output")}
+        {k: json_text(p.get(k)) if isinstance(p, dict) else None for k in ("instruction", "input", "output")}
         for p in pairs]}
 
 
@@ -66,6 +73,10 @@ def _payload(js: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([payload_of(x) for x in js], columns=["parsed", "pairs"])
 
 
+# A filter on the result would else run the function a second time below itself.
+_payload = _payload.asNondeterministic()
+
+
 def with_payload(answers: DataFrame, content: str = "content") -> DataFrame:
     """Add ``parsed`` (the text is one JSON object) and ``pairs`` (qa_pairs, may be null).
 
@@ -205,45 +216,50 @@ GENERATED = T.StructType([
     T.StructField("content", T.StringType()),
     T.StructField("prompt_tokens", T.IntegerType()),
     T.StructField("completion_tokens", T.IntegerType()),
+    T.StructField("error", T.StringType()),
 ])
 
 Generator = Callable[[str], tuple[str, int | None, int | None]]
 
 
 def generate_answers(windows: DataFrame, generator: Generator, id_col: str = "window_id",
-                     text_col: str = "window_text") -> DataFrame:
+                     text_col: str = "window_text", keep: tuple[str, ...] = ()) -> DataFrame:
     """Call ``generator(window_text) -> (content, prompt_tokens, completion_tokens)`` once
     per window, in parallel over the window partitions, and keep its usage.
 
-    A failing call gives a row with null content, so one bad window never fails the run.
+    A failing call gives a row with null content and the error's text, so one bad window
+    never fails the run. Columns named in ``keep`` go through unchanged.
     """
+    kept = windows.select(*keep).schema.fields
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             out = []
             for wid, text in zip(b[id_col], b[text_col]):
                 try:
-                    content, pt, ct = generator(text)
-                except Exception:
-                    content, pt, ct = None, None, None
-                out.append((wid, content, pt, ct))
-            yield pd.DataFrame(out, columns=[f.name for f in GENERATED.fields])
-
-    g = windows.select(F.col(id_col).cast("string").alias(id_col), text_col).mapInPandas(run, GENERATED)
+                    out.append((wid, *generator(text), None))
+                except Exception as e:  # whatever the caller's function raises is kept as text
+                    out.append((wid, None, None, None, f"{type(e).__name__}: {e}"))
+            answers = pd.DataFrame(out, columns=[f.name for f in GENERATED.fields])
+            yield pd.concat([answers, b[list(keep)].reset_index(drop=True)], axis=1)
+
+    g = (windows.select(F.col(id_col).cast("string").alias(id_col), text_col, *keep)
+         .mapInPandas(run, T.StructType([*GENERATED.fields, *kept])))
     usage = F.when(F.col("prompt_tokens").isNotNull() | F.col("completion_tokens").isNotNull(),
                    F.struct("prompt_tokens", "completion_tokens",
                             (F.col("prompt_tokens") + F.col("completion_tokens")).alias("total_tokens")))
-    return g.select(F.col("window_id"), "content", usage.alias("usage"))
+    return g.select("window_id", *keep, "content", usage.alias("usage"), "error")
 
 
 def extractive_generator(text: str) -> tuple[str, int, int]:
-    """Offline stand-in for a model: asks for the window's first sentence back.
+    """Offline stand-in for a model: one pair for every sentence of the window.
 
     Usage counts whitespace tokens. Used where no model endpoint is configured, so the
     whole chain runs end to end on real windows.
     """
     words = text.split()
-    first = " ".join(words[:40])
-    pair = {"instruction": f"Worum geht es in dem Abschnitt, der mit '{' '.join(words[:5])}' beginnt?",
-            "input": "", "output": first}
-    content = "<think>Abschnitt lesen</think>\n" + json.dumps({"qa_pairs": [pair]}, ensure_ascii=False)
-    return content, len(words), len(first.split())
+    sentences = [s for s in re.split(r"(?<=[.!?])\s+", text.strip()) if s]
+    pairs = [{"instruction": f"Wie lautet der Satz, der mit '{' '.join(s.split()[:5])}' beginnt?", "input": "", "output": s}
+             for s in sentences]
+    content = "<think>Abschnitt lesen</think>\n" + json.dumps({"qa_pairs": pairs}, ensure_ascii=False)
+    return content, len(words), len(content.split())

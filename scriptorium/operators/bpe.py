@@ -360,6 +360,17 @@ def base_vocab(counts: DataFrame, specials: list[str]) -> list[tuple[str, int, b
     return vocab
 
 
+def disjoint_pairs(listed: list[tuple[str, str, int]]) -> list[tuple[str, str]]:
+    """Of pairs by falling count, those that share no symbol with one before them and have
+    at least half the first one's count."""
+    chosen, used = [], set()
+    for a, b, n in listed:
+        if 2 * n >= listed[0][2] and not used & {a, b}:
+            chosen.append((a, b))
+            used |= {a, b}
+    return chosen
+
+
 def train_bpe(counts: DataFrame, specials: list[str], vocab_size: int = 50000, exact: bool = True,
               batch: int = 1024, sample: int = 200_000, top: int = 4096, checkpoint_every: int = 4,
               max_rounds: int | None = None) -> TrainedBPE:
@@ -369,8 +380,9 @@ def train_bpe(counts: DataFrame, specials: list[str], vocab_size: int = 50000, e
     ``exact=True`` gives the one-merge-at-a-time result (ties: smaller pair by symbol
     text): each round speculates up to ``batch`` merges on the ``sample`` most frequent
     words and keeps the prefix that :func:`verify` proves on the full table.
-    ``exact=False`` takes the ``batch`` merges speculated on the sample without proving
-    them on the full table: an approximation that needs fewer and cheaper passes.
+    ``exact=False`` takes in each round, from the counts of all words, the most frequent
+    pairs that share no symbol and are at least half as frequent as the first: an
+    approximation that needs fewer and cheaper passes.
     """
     if vocab_size <= 0:
         raise ValueError("vocab_size must be positive")
@@ -388,15 +400,14 @@ def train_bpe(counts: DataFrame, specials: list[str], vocab_size: int = 50000, e
         listed = [(r.left, r.right, int(r.n)) for r in lead[:top]]
         bound = (lead[top].left, lead[top].right, int(lead[top].n)) if len(lead) > top else None
         room = vocab_size - len(vocab)
-        head = words.orderBy(F.desc("n"), "s").limit(sample).collect()
-        spec = speculate([(r.s[1:-1].split(SEP), int(r.n)) for r in head],
-                         min(steps if exact else batch, room), first=listed[0][:2])
         if exact:
+            head = words.orderBy(F.desc("n"), "s").limit(sample).collect()
+            spec = speculate([(r.s[1:-1].split(SEP), int(r.n)) for r in head], min(steps, room), first=listed[0][:2])
             keep = verify(words, pc, spec, listed, bound)
             chosen = spec[:keep]
             steps = min(batch, steps * 2) if keep == len(spec) else max(16, keep * 2)
         else:
-            chosen = spec
+            chosen = disjoint_pairs(listed)[:min(batch, room)]
         pc.unpersist()
         if not chosen:
             break

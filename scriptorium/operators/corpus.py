@@ -19,8 +19,9 @@ RATIO_LOW, RATIO_HIGH = 0.20, 0.35
 
 
 def corpus_files(files: DataFrame, root: str = "corpus") -> DataFrame:
-    """Files below ``root`` (any depth) ending in '.txt'; the filter reaches the scan."""
-    return files.where(F.col("path").startswith(root.rstrip("/") + "/") & F.col("path").endswith(".txt"))
+    """Files below ``root`` (any depth) ending in '.txt', or the one file that ``root`` names."""
+    below = F.col("path").startswith(root.rstrip("/") + "/") & F.col("path").endswith(".txt")
+    return files.where(below | (F.col("path") == root))
 
 
 def corpus_text(files: DataFrame) -> DataFrame:

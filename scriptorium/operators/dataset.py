@@ -39,7 +39,7 @@ def split_dataset(records: DataFrame, train: float = 0.8, valid: float = 0.1,
     return r.withColumn("bucket", bucket).withColumn("split", split)
 
 
-ISO_MICROS = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{6}\+00:00$"
+ISO_MICROS = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{6}\+00:00\z"
 
 
 def validate_schema(records: DataFrame, key: str = "qa_id") -> DataFrame:
@@ -56,7 +56,7 @@ def validate_schema(records: DataFrame, key: str = "qa_id") -> DataFrame:
         ("input_null", F.col("input").isNull()),
         ("source_file_missing", is_blank("source_file")),
         ("created_at_format", ~F.coalesce(F.col("created_at").rlike(ISO_MICROS), F.lit(False))),
-        ("md5_format", ~F.coalesce(F.col("file_hash_md5").rlike(r"^[0-9a-f]{32}$"), F.lit(False))),
+        ("md5_format", ~F.coalesce(F.col("file_hash_md5").rlike(r"^[0-9a-f]{32}\z"), F.lit(False))),
         ("duplicate_id", F.col("_dup")),
     ]
     hits = F.array(*[F.when(cond, F.lit(name)) for name, cond in rules])

@@ -73,15 +73,19 @@ def generate_answers(spark: SparkSession, base: str, generator=ans.extractive_ge
     w = windows.sliding_windows(tokenized_docs(spark, base), window=window, stride=stride)
     w = w.select(F.concat_ws(":", "doc_key", F.col("window_idx").cast("string")).alias("window_id"),
                  "doc_key", "window_idx", "window_text")
-    g = ans.generate_answers(w, generator)
-    return w.join(g, "window_id").select("window_id", "doc_key", "window_idx", "content", "usage")
+    return ans.generate_answers(w, generator, keep=("doc_key", "window_idx"))
 
 
 def documents_to_qa_records(spark: SparkSession, base: str, generator=ans.extractive_generator,
                             run_ts: _dt.datetime | None = None) -> DataFrame:
     """Cleaned documents → token windows → generated answers → enriched QA records."""
-    g = generate_answers(spark, base, generator)
-    answers = g.select(F.monotonically_increasing_id().alias("answer_id"), "doc_key",
+    return records_of_generated(spark, base, generate_answers(spark, base, generator), run_ts)
+
+
+def records_of_generated(spark: SparkSession, base: str, generated: DataFrame,
+                         run_ts: _dt.datetime | None = None) -> DataFrame:
+    """Enriched QA records of the answers that :func:`generate_answers` gave."""
+    answers = generated.select(F.monotonically_increasing_id().alias("answer_id"), "doc_key",
                        F.lit("md").alias("source_format"), F.col("window_idx").cast("int"), "content", "usage",
                        F.lit(None).cast("timestamp").alias("received_at"))
     return ans.assemble_qa_records(answers, load_table(spark, base, "source_files"),

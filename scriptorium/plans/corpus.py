@@ -175,7 +175,8 @@ def trained_tokenizer(spark: SparkSession, base: str, vocab_size: int = 50000,
     """
     if vocab_size <= 0:
         raise ValueError("vocab_size must be positive")
-    key = (id(spark), base, vocab_size, exact)
+    files = load_table(spark, base, "source_files").agg(F.count("*"), F.sum("length"), F.max("modified_at"), F.sum("file_id")).first()
+    key = (id(spark), base, vocab_size, exact, tuple(files))  # new or changed files train anew
     if key in _TRAINED:
         return _TRAINED[key]
     texts = corpus_texts(spark, base)

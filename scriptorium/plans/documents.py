@@ -75,10 +75,24 @@ def rtf_text_to_markdown(spark: SparkSession, base: str) -> DataFrame:
         "doc_key", F.lit("rtf").alias("source_format"), richtext.clean_rtf_text("text").alias("markdown"))
 
 
+def _undecodable(spark: SparkSession, base: str, *suffixes: str) -> DataFrame:
+    """(path, error) of stored and newly delivered files with these endings that are not valid UTF-8."""
+    files = [load_table(spark, base, table).select("path", "content") for table in ("source_files", "inbox_files")]
+    named = F.lit(False)
+    for suffix in suffixes:
+        named = named | F.col("path").endswith(suffix)
+    broken = files[0].unionByName(files[1]).where(named).where(decode_strict("content").isNull())
+    return broken.select("path", F.lit("content is not valid UTF-8").alias("error"))
+
+
 def rtf_rejects(spark: SparkSession, base: str) -> DataFrame:
-    """Rich-text files whose bytes are not valid UTF-8: (path, error)."""
-    return rtf_sources(spark, base).where(F.col("text").isNull()).select(
-        "path", F.lit("invalid UTF-8").alias("error"))
+    """Rich-text files that give no Markdown text, since they are not valid UTF-8."""
+    return _undecodable(spark, base, RTF_SUFFIX, ".rtf")
+
+
+def markdown_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Markdown files that drop out of every document job, since they are not valid UTF-8."""
+    return _undecodable(spark, base, MD_SUFFIX)
 
 
 def store_markdown(spark: SparkSession, base: str) -> DataFrame:

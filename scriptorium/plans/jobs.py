@@ -27,6 +27,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _append_new(rows: DataFrame, path: str) -> None:
+    """Append the rows that the JSON lines at ``path`` don't hold yet, so a rerun adds none."""
+    if _exists(rows.sparkSession, path):
+        rows = rows.exceptAll(rows.sparkSession.read.schema(rows.schema).json(path))
+    rows.write.mode("append").json(path)
+
+
 def import_sheet(spark: SparkSession, base: str, dataset: str, run_ts: _dt.datetime | None = None) -> int:
     """Check the columns, import the sheet rows and append them to the dataset folder."""
     rec.require_columns(load_table(spark, base, "sheet_rows"))
@@ -41,11 +48,29 @@ def qa_dataset(spark: SparkSession, base: str, dataset: str, rejects: str,
     rerun over the same answers appends nothing.
     """
     recs = answers.qa_records(spark, base, run_ts or utc_now())
-    write_jsonl(answers.qa_rejects(spark, base), rejects, "append")
+    _append_new(answers.qa_rejects(spark, base), rejects)
     existing = spark.read.schema(QA_RECORD).json(dataset) if _exists(spark, dataset) else None
     return write_jsonl(ans.new_records_only(recs, existing), dataset, "append")
 
 
+def append_records(spark: SparkSession, base: str, dataset: str, run_ts: _dt.datetime | None = None) -> int:
+    """Append imported sheet records and accepted entry lines to one dataset folder."""
+    rec.require_columns(load_table(spark, base, "sheet_rows"))
+    return write_jsonl(records.append_records(spark, base, run_ts), dataset, "append")
+
+
+def generated_dataset(spark: SparkSession, base: str, answer_table: str, dataset: str,
+                      generator=ans.extractive_generator, run_ts: _dt.datetime | None = None) -> int:
+    """Call the model once for each token window, store its answers, and append their QA records.
+
+    The answers, with usage and the text of failed calls, are written to the new folder
+    ``answer_table`` first; records are made from there, so no later step calls the model.
+    """
+    answers.generate_answers(spark, base, generator).write.parquet(answer_table)
+    stored = spark.read.parquet(answer_table)
+    return write_jsonl(answers.records_of_generated(spark, base, stored, run_ts), dataset, "append")
+
+
 def metadata_catalog(spark: SparkSession, base: str, folder: str, run_ts: _dt.datetime | None = None) -> int:
     """Overwrite the metadata JSON lines with one line per document file; returns files found."""
     return write_jsonl(documents.pdf_metadata_catalog(spark, base, run_ts), folder, "overwrite")
@@ -71,6 +96,6 @@ def markdown_store(spark: SparkSession, base: str, table: str, export: str, reje
     docs.write.mode("overwrite").partitionBy("source_format").parquet(table)
     stored = spark.read.parquet(table)
     n = export_markdown(stored, export).count()
-    documents.rtf_rejects(spark, base).select("path", "error").write.mode("append").json(f"{rejects}/rtf")
-    epub.epub_rejects(spark, base).write.mode("append").json(f"{rejects}/epub")
+    for kind, rows in (("rtf", documents.rtf_rejects), ("md", documents.markdown_rejects), ("epub", epub.epub_rejects)):
+        _append_new(rows(spark, base), f"{rejects}/{kind}")
     return n

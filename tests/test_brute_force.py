@@ -11,7 +11,7 @@ import re
 import duckdb
 import pytest
 
-from conftest import bag
+from compare import bag
 from scriptorium.plans import answers, documents, records
 
 TS = dt.datetime(2026, 1, 2, 3, 4, 5, 600)

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from conftest import bag
+from compare import bag
 from scriptorium.plans import answers, corpus, documents, epub, records
 
 CASES = {

@@ -7,7 +7,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from conftest import bag
+from compare import bag
 from scriptorium.operators import answers as ans
 from scriptorium.operators import epub
 from scriptorium.operators import records

@@ -3,10 +3,11 @@ on the stored documents and on hand-made odd strings."""
 
 from __future__ import annotations
 
+import unicodedata
+
 import pytest
 from pyspark.sql import functions as F
 
-import rule_models as ref
 from scriptorium.functions import markdown as md
 from scriptorium.functions import richtext
 from scriptorium.functions.text import remove_control, remove_unprintable, split_tags, strip
@@ -36,8 +37,8 @@ def test_remove_control_and_unprintable(spark):
     df = _one_col(spark, ODD)
     rows = df.select("i", remove_control("s").alias("a"), remove_unprintable("s").alias("b")).collect()
     for r in rows:
-        assert r.a == ref.remove_control(ODD[r.i]), repr(ODD[r.i])
-        assert r.b == ref.remove_unprintable(ODD[r.i]), repr(ODD[r.i])
+        assert r.a == "".join(c for c in ODD[r.i] if c in "\n\t" or unicodedata.category(c)[0] != "C")
+        assert r.b == "".join(c for c in ODD[r.i] if c in "\r\n\t" or c.isprintable())
 
 
 def test_split_tags(spark):
@@ -46,40 +47,52 @@ def test_split_tags(spark):
     assert got == {1: ["a", "b", "c", "a"], 2: [], 3: []}
 
 
-def test_clean_markdown_matches_model_on_documents(spark, small):
-    docs = documents.markdown_sources(spark, small).collect()
-    got = dict(documents.clean_markdown(spark, small).collect())
-    assert docs
-    for d in docs:
-        assert got[d.doc_key] == ref.clean_markdown(d.text), d.doc_key
+CLEANED = [
+    ("##Titel\ntext\n-eins\n-zwei\n\n\n3.drei", "## Titel\ntext\n\n- eins\n- zwei\n\n3. drei\n"),
+    ("\n\n  text  \n\n\n\nmore\t\n\n", "  text\n\nmore\n"),
+    ("a\n  *  x \n  12.y\n # h", "a\n\n  * x\n  12. y\n\n# h\n"),
+    ("---\n**b**\n-5\n1.5", "- --\n* *b**\n- 5\n1. 5\n"),
+    ("a\u2028b\r\nc\u200bd", "a\nb\ncd\n"),
+    ("#\n#", "# \n\n# \n"),
+    ("", ""),
+    (None, None),
+]
 
 
-@pytest.mark.parametrize("text", ["##Titel\n-eins\n3.drei\n\n\n\ntext  \n", "---\n**b**\n-5\n1.5", "", "\n\n\n",
-                                  "a b\r\nc", "* x\n* y\nfoo\n# h"])
-def test_clean_markdown_is_idempotent(spark, text):
-    once = md.clean_markdown_text(text)
-    assert md.clean_markdown_text(once) == once
-    assert once == ref.clean_markdown(text)
+def test_clean_markdown_examples(spark):
+    df = _one_col(spark, [text for text, _ in CLEANED])
+    got = dict(df.select("i", md.clean_markdown("s")).collect())
+    assert [got[i] for i in range(len(CLEANED))] == [want for _, want in CLEANED]
 
 
-def test_clean_markdown_examples():
-    assert md.clean_markdown_text("##Titel\ntext\n-eins\n-zwei\n\n\n3.drei") == \
-        "## Titel\ntext\n\n- eins\n- zwei\n\n3. drei\n"
+def test_clean_markdown_twice_changes_nothing(spark, small):
+    once = documents.clean_markdown(spark, small)
+    assert once.count() and once.where(md.clean_markdown("markdown") != F.col("markdown")).isEmpty()
 
 
-def test_markdown_to_text_matches_model(spark, small):
-    got = dict(documents.markdown_to_text(spark, small).collect())
-    for r in documents.clean_markdown(spark, small).collect():
-        assert got[r.doc_key] == ref.markdown_to_text(r.markdown)
+def test_markdown_to_text_examples(spark):
+    pairs = [
+        ("# Titel\n\n- eins **fett** und _kursiv_\n", "Titel\n- eins fett und kursiv"),
+        ("vor [Text](ziel) nach ![Bild](b.png)\n", "vor  nach"),
+        ("`code` und ```mehr```\n", "code und mehr"),
+        ("[nur](link)\nx\n", "\nx"),
+        ("", ""),
+    ]
+    got = dict(_one_col(spark, [a for a, _ in pairs]).select("i", md.markdown_to_text("s")).collect())
+    assert [got[i] for i in range(len(pairs))] == [b for _, b in pairs]
 
 
-def test_rich_text_rules_match_model(spark, small):
-    src = {r.doc_key: r.text for r in documents.rtf_sources(spark, small).collect() if r.text is not None}
-    assert src
-    for r in documents.rtf_text_to_markdown(spark, small).collect():
-        assert r.markdown == ref.clean_rtf_text(src[r.doc_key]), r.doc_key
-    for r in documents.remove_footer(spark, small).collect():
-        assert r.text == ref.remove_footer(src[r.doc_key])
+def test_rich_text_examples(spark):
+    pairs = [
+        ("•\t \r\neins", "* eins"),
+        ("x •\r\nzwei", "x * zwei"),
+        ("12) \r\n \r\ntext\n7)\n\nmore", "12) text\n7) more"),
+        ("123)\r\na\n12)\nb\n*)\nc\nx12)\nd", "123) a\n12) b\n*) c\nx12)\nd"),
+        ("  a¬b\nSEITE 3 von 12\n*wort*\u00ad ", "a b\n\n> wort"),
+        (None, None),
+    ]
+    got = dict(_one_col(spark, [a for a, _ in pairs]).select("i", richtext.clean_rtf_text("s")).collect())
+    assert [got[i] for i in range(len(pairs))] == [b for _, b in pairs]
 
 
 def test_italic_to_quote_example(spark):
@@ -95,3 +108,8 @@ def test_footer_any_case(spark):
 def test_word_tokens(spark):
     df = spark.createDataFrame([("Das § 12 ist_gut, oder?  Ja!\nété",)], "t string")
     assert df.select(word_tokens("t")).first()[0] == ["Das", "§", "12", "ist_gut", ",", "oder", "?", "Ja", "!", "été"]
+
+
+def test_long_word_is_one_token(spark):
+    df = spark.createDataFrame([("ä" * 100_000 + " b",)], "t string")
+    assert [len(t) for t in df.select(word_tokens("t")).first()[0]] == [100_000, 1]
