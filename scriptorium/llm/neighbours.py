@@ -119,7 +119,8 @@ def nearest_neighbours(spark: SparkSession, vectors: DataFrame, queries: DataFra
 
     Vectors that are null, zero or hold a null or non-finite component take no part, nor
     do rows without an id; vectors are compared with those of their own size. Repeated
-    rows count once. A query that finds fewer than ``count`` returns those.
+    rows count once. Queries whose cells hold fewer than ``count`` others are compared with
+    all vectors, so fewer come out only where there are no more.
     """
     def usable(table: DataFrame) -> DataFrame:
         values = table.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v"))
@@ -143,6 +144,15 @@ def nearest_neighbours(spark: SparkSession, vectors: DataFrame, queries: DataFra
 
     stored = cells.join(blocks, "bucket").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
     asked = probes.join(blocks, "bucket").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    found = dealt(stored).cogroup(dealt(asked)).applyInArrow(_nearest_in_part(count), "query_id bigint, vec_id bigint, score double")
+    result = "query_id bigint, vec_id bigint, score double"
+    found = keep_table(spark, dealt(stored).cogroup(dealt(asked)).applyInArrow(_nearest_in_part(count), result).distinct(), "near-vectors")
+    served = found.groupBy("query_id").count().where(F.col("count") >= count)
+    thin = keep_table(spark, usable(queries).join(served, F.col("id") == F.col("query_id"), "left_anti"), "thin-queries")
+    if not thin.isEmpty():
+        everywhere = F.explode(F.sequence(F.lit(0).cast("long"), parts.cast("long") - 1))
+        size = F.size("v").cast("long").alias("cell")  # only vectors of one size are compared
+        all_rows = index.select(size, "id", "v", F.pmod(F.xxhash64("id"), parts.cast("long")).alias("part")).groupBy("part")
+        missed = thin.select(size, "id", "v", everywhere.alias("part")).groupBy("part")
+        found = found.unionByName(all_rows.cogroup(missed).applyInArrow(_nearest_in_part(count), result)).distinct()
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return found.distinct().withColumn("rank", rank).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
+    return found.withColumn("rank", rank).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")

@@ -23,7 +23,7 @@ BLOCK = 64
 WORD = re.compile(r"[^\W\d_]+")
 STEMS = (4, 5, 6)
 #: A term must occur in so many toxic examples, in such a share of them, and so many times as often as in clean ones.
-LEAST_EXAMPLES, LEAST_SHARE, CLEAN_COST = 3, 0.02, 20
+LEAST_EXAMPLES, LEAST_SHARE, CLEAN_COST = 4, 0.02, 20
 #: Similarity that speaks for the share of toxic texts among those without any term.
 DOUBT = 0.05
 SCORE = T.StructType().add("score", T.DoubleType()).add("evidence", T.ArrayType(T.StringType()))
