@@ -23,7 +23,7 @@ PIECES = "array<struct<start: bigint, length: bigint, ids_crc32: bigint>>"
 RUNS = "length bigint, first_rank bigint, n bigint, first_sequence bigint, offset bigint"
 RANK_GROUP_ROWS = 20_000
 #: Texts of about this many characters are split and encoded together.
-BATCH_CHARS = 1 << 24
+BATCH_CHARS = 1 << 23
 
 
 def _byte_of_character() -> dict[str, int]:
@@ -115,7 +115,8 @@ def token_pieces(tokenizer_file: str, capacity: int, end_id: int):
                                               ["start", "length", "ids_crc32"])
             yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), rows)
 
-    return pieces
+    # Exploding the pieces filters on them first, which would else run the function a second time.
+    return pieces.asNondeterministic()
 
 
 def best_fit_runs(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
