@@ -21,6 +21,8 @@ HIDDEN = {"head", "script", "style", "title"}
 BLOCKS = {"p", "div", "body", "html", "article", "section", "nav", "footer", "header", "main",
           "aside", "figure", "figcaption", "dl", "dt", "dd"}
 INLINE_MARKS = {"b": "**", "strong": "**", "i": "*", "em": "*"}
+#: Tags of which a heading keeps only the text.
+PLAIN_IN_HEADINGS = {*INLINE_MARKS, "br", "a", "img", "code"}
 _WS = re.compile(r"\s+")
 
 
@@ -41,18 +43,22 @@ class _Renderer(HTMLParser):
 
     # inline text ------------------------------------------------------------
     def _text(self) -> str:
-        lines = "".join(self.cur).split("\n")
-        return "\n".join(x.strip() for x in lines).strip()
+        # The only line feeds are those of <br>; two blanks before them make a Markdown line break.
+        return "  \n".join(x.strip() for x in "".join(self.cur).strip().split("\n"))
 
     def flush(self) -> None:
         text = self._text()
         self.cur = []
         if not text:
             return
-        kind = "p"
         if self.heading:
-            text, kind = "#" * self.heading + " " + _WS.sub(" ", text), "h"
-        elif self.item_prefix is not None:
+            self.add_block("#" * self.heading + " " + _WS.sub(" ", text), "h")
+        else:
+            self.add_block(text)
+
+    def add_block(self, text: str, kind: str = "p") -> None:
+        """Add a block, with the list mark if it is the first of its item, and quote marks."""
+        if self.item_prefix is not None:
             pad = " " * len(self.item_prefix)
             text = self.item_prefix + text.replace("\n", "\n" + pad)
             self.item_prefix, kind = None, "li"
@@ -78,7 +84,7 @@ class _Renderer(HTMLParser):
         a = dict(attrs)
         if tag in HIDDEN:
             self.hidden += 1
-        elif self.hidden:
+        elif self.hidden or self.heading and tag in PLAIN_IN_HEADINGS:
             return
         elif tag in BLOCKS:
             self.flush()
@@ -88,7 +94,7 @@ class _Renderer(HTMLParser):
         elif tag in INLINE_MARKS:
             self._emit(INLINE_MARKS[tag])
         elif tag == "br":
-            self._emit("  \n")
+            self._emit("\n" if self.cell is None else " ")
         elif tag == "a":
             buf = self.cell if self.cell is not None else self.cur
             self.links.append((len(buf), a.get("href") or ""))
@@ -109,7 +115,7 @@ class _Renderer(HTMLParser):
             self.quote += 1
         elif tag == "hr":
             self.flush()
-            self.blocks.append(("p", "---"))
+            self.add_block("---")
         elif tag == "pre":
             self.flush()
             self.pre = []
@@ -126,7 +132,7 @@ class _Renderer(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in HIDDEN:
             self.hidden = max(self.hidden - 1, 0)
-        elif self.hidden:
+        elif self.hidden or self.heading and tag in PLAIN_IN_HEADINGS:
             return
         elif tag in BLOCKS:
             self.flush()
@@ -147,13 +153,14 @@ class _Renderer(HTMLParser):
                 self.lists.pop()
         elif tag == "li":
             self.flush()
+            self.item_prefix = None
         elif tag == "blockquote":
             self.flush()
             self.quote = max(self.quote - 1, 0)
         elif tag == "pre" and self.pre is not None:
             body = "".join(self.pre).strip("\n")
             self.pre = None
-            self.blocks.append(("p", "```\n" + body + "\n```"))
+            self.add_block("```\n" + body + "\n```")
         elif tag == "code" and self.pre is None:
             self._emit("`")
         elif tag in ("td", "th") and self.cell is not None and self.table is not None:
@@ -169,7 +176,7 @@ class _Renderer(HTMLParser):
                 rows = [r + [""] * (width - len(r)) for r in rows]
                 lines = ["| " + " | ".join(rows[0]) + " |", "|" + "---|" * width]
                 lines += ["| " + " | ".join(r) + " |" for r in rows[1:]]
-                self.blocks.append(("p", "\n".join(lines)))
+                self.add_block("\n".join(lines))
 
     def handle_comment(self, data: str) -> None:
         return

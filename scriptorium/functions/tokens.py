@@ -97,10 +97,15 @@ def split_specials(text: str, specials: tuple[str, ...]) -> list[tuple[str, bool
     return out
 
 
+def normalized_segments(text: str, specials: tuple[str, ...] = ()) -> list[tuple[str, bool]]:
+    """[(segment, is_special)]: NFKC then lower case, composed again; specials stay as they are."""
+    return [(seg if sp else unicodedata.normalize("NFKC", unicodedata.normalize("NFKC", seg).lower()), sp)
+            for seg, sp in split_specials(text, specials)]
+
+
 def normalize(text: str, specials: tuple[str, ...] = ()) -> str:
-    """NFKC then lower case, composed again, leaving special tokens untouched."""
-    return "".join(seg if sp else unicodedata.normalize("NFKC", unicodedata.normalize("NFKC", seg).lower())
-                   for seg, sp in split_specials(text, specials))
+    """The normalised segments of ``text``, joined."""
+    return "".join(seg for seg, _ in normalized_segments(text, specials))
 
 
 def _gpt2():
@@ -109,14 +114,23 @@ def _gpt2():
     return _MEMO["gpt2"]
 
 
-def pretokenize(normalized: str, specials: tuple[str, ...] = ()) -> list[tuple[str, bool]]:
-    """Byte-level pieces of normalised text: one space put before the text, specials
-    kept whole, every other piece shown through the byte map."""
-    if not normalized:
+def pretokenize(text: str, specials: tuple[str, ...] = ()) -> list[tuple[str, bool]]:
+    """Byte-level pieces of a text once normalised: one space put before the text, specials
+    kept whole, every other piece shown through the byte map.
+
+    Specials are cut out before normalising, so text that only looks like one when
+    lower-cased stays text.
+    """
+    segments = normalized_segments(text, specials)
+    if not segments:
         return []
+    if segments[0][1]:
+        segments.insert(0, (" ", False))
+    else:
+        segments[0] = (" " + segments[0][0], False)
     pat = _gpt2()
     out: list[tuple[str, bool]] = []
-    for seg, sp in split_specials(" " + normalized, specials):
+    for seg, sp in segments:
         if sp:
             out.append((seg, True))
         else:
@@ -135,7 +149,7 @@ def normalize_col(col: Column, specials: list[str]) -> Column:
 
 
 def pieces_col(col: Column, specials: list[str]) -> Column:
-    """array<struct<piece, special>> of a normalised text column."""
+    """array<struct<piece, special>> of a text column, normalised on the way."""
     sp = tuple(specials)
 
     @F.pandas_udf(PIECES)

@@ -1,23 +1,8 @@
-"""Byte-level BPE: word and pair counts, exact batched training, encoding, decoding, checks.
-
-Training runs as Spark rounds over the table of word types (one row per distinct
-pre-token piece with its count). Each round is two distributed aggregations: the
-weighted pair counts (top ``batch + 1`` pairs collected) and, for those candidate pairs
-only, the counts of their left and right neighbour symbols (top ``neighbours`` each).
-From these the driver derives the longest prefix of merges that one-merge-at-a-time
-training would also perform, using only bounds it can prove:
-
-* a merge (a, b) changes the count of another pair only if it overlaps it, i.e. the pair
-  starts with b or ends with a; the change is exactly a neighbour count;
-* the new pairs (x, ab) and (ab, y) have exactly the neighbour counts of (a, b);
-* every pair outside the candidate list ranks below the (batch+1)-th pair and can only
-  lose occurrences.
-
-The round stops at the first merge whose rank is not certain; the next round recounts.
-The merges of a round are applied to the word table as a chain of JVM regex
-replacements; words reduced to one symbol leave the table, so rounds get cheaper. The
-table is checkpointed to ``spark.checkpoint.dir`` every few rounds to cut lineage.
-What reaches the driver is bounded by the batch size and by ``vocab_size``.
+"""Byte-level BPE: word and pair counts, training, encoding, decoding, checks.
+
+Training runs in rounds over the table of word types (one row per distinct pre-token
+piece with its count); :func:`train_bpe` says how a round picks its merges. Lineage is cut
+through ``spark.checkpoint.dir`` every few rounds.
 """
 
 from __future__ import annotations
@@ -462,21 +447,37 @@ def ranks_from_merges(merges: list[tuple[str, str]]) -> dict:
     return ranks
 
 
-def ranks_from_vocab(vocab: list[tuple[str, int]]) -> dict:
-    """Pair ranks of a vocabulary without a merge list: a pair may merge when its
-    concatenation is a token, and the token with the smaller id merges first."""
-    ids = {}
-    for t, i in vocab:
-        if t not in ids or i < ids[t]:
-            ids[t] = i
-    ranks: dict = {}
-    for t, i in ids.items():
-        for k in range(1, len(t)):
-            a, b = t[:k], t[k:]
-            if a in ids and b in ids:
-                if (a, b) not in ranks or i < ranks[(a, b)]:
-                    ranks[(a, b)] = i
-    return ranks
+def longest_match_count(text: str, lengths: dict[str, list[int]], tokens: set[str]) -> int:
+    """Tokens that cover ``text`` when the longest match is taken each time, from the left.
+
+    ``lengths`` has, for each first character, the lengths of its tokens, longest first.
+    A character where no token matches counts as one.
+    """
+    at, n = 0, 0
+    while at < len(text):
+        at += next((k for k in lengths.get(text[at], ()) if text[at:at + k] in tokens), 1)
+        n += 1
+    return n
+
+
+def longest_match_size(text: Column, vocab: list[str]) -> Column:
+    """Number of tokens of a text column under a vocabulary of plain text without merges.
+
+    One space goes before a text that isn't empty; spaces and line feeds are written as in
+    byte-level vocabularies ('Ġ', 'Ċ').
+    """
+    tokens = {t for t in vocab if t}
+    found: dict[str, set[int]] = defaultdict(set)
+    for t in tokens:
+        found[t[0]].add(len(t))
+    lengths = {c: sorted(ks, reverse=True) for c, ks in found.items()}
+
+    @F.pandas_udf(T.LongType())
+    def _size(texts: pd.Series) -> pd.Series:
+        shown = [" " + t if t else "" for t in texts]
+        return pd.Series([longest_match_count(t.replace(" ", "Ġ").replace("\n", "Ċ"), lengths, tokens) for t in shown], dtype="int64")
+
+    return _size(text)
 
 
 ENCODED = T.ArrayType(T.IntegerType())
@@ -611,5 +612,3 @@ def vocab_maps(vocab_rows) -> tuple[dict, dict, set]:
         if sp:
             specials.add(i)
     return ids, back, specials
-
-

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scriptorium.functions.text import decode_lenient, strip, thousands_de
-from scriptorium.functions.tokens import normalize, pretokenize
+from scriptorium.functions.tokens import pretokenize
 from scriptorium.operators.ranking import positions
 from scriptorium.operators.windows import word_tokens
 
@@ -36,7 +36,7 @@ def _count_pieces(specials: tuple[str, ...]):
             counts: Counter = Counter()
             for content in pdf["content"]:
                 text = bytes(content).decode("utf-8", "ignore") if content is not None else ""
-                counts.update(p for p, special in pretokenize(normalize(text, specials), specials) if not special)
+                counts.update(p for p, special in pretokenize(text, specials) if not special)
             yield pd.DataFrame({"piece": list(counts), "n": list(counts.values())})
     return run
 

@@ -8,7 +8,7 @@ the tasks with the UDFs that need it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scriptorium.functions import tokens as tok
@@ -52,7 +52,7 @@ def normalize_text(spark: SparkSession, base: str) -> DataFrame:
 def piece_table(spark: SparkSession, base: str, specials: list[str] | None = None) -> DataFrame:
     """(path, pieces array<struct<piece, special>>) of every corpus file."""
     sp = special_list(spark, base) if specials is None else specials
-    return normalized(spark, base, sp).select("path", tok.pieces_col(F.col("text"), sp).alias("pieces"))
+    return corpus_texts(spark, base).select("path", tok.pieces_col(F.col("text"), sp).alias("pieces"))
 
 
 def pretokenize(spark: SparkSession, base: str) -> DataFrame:
@@ -70,18 +70,24 @@ def pair_counts(spark: SparkSession, base: str) -> DataFrame:
     return bpe.pair_counts_of_pieces(word_counts(spark, base))
 
 
-def vocab_duplicates(spark: SparkSession, base: str) -> DataFrame:
+def shared_ids(vocab: DataFrame) -> DataFrame:
     """Ids held by two or more tokens, with those tokens in code-point order."""
-    v = load_table(spark, base, "vocab")
-    g = v.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.array_sort(F.collect_list("token")).alias("tokens"))
+    g = vocab.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.array_sort(F.collect_list("token")).alias("tokens"))
     return g.where(F.col("n") > 1).select(F.col("id").cast("int").alias("id"), "n", "tokens")
 
 
-def specials_not_atomic(spark: SparkSession, base: str) -> DataFrame:
+def vocab_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    return shared_ids(load_table(spark, base, "vocab"))
+
+
+def specials_missing(specials: DataFrame, vocab: DataFrame) -> DataFrame:
     """Specials (first listing kept) that are not a token of the vocabulary."""
-    u = corpus.unique_specials(load_specials(spark, base))
-    v = load_table(spark, base, "vocab").select("token")
-    return u.join(v, "token", "left_anti").select(F.col("pos").cast("int").alias("pos"), "token")
+    found = corpus.unique_specials(specials).join(vocab.select("token"), "token", "left_anti")
+    return found.select(F.col("pos").cast("int").alias("pos"), "token")
+
+
+def specials_not_atomic(spark: SparkSession, base: str) -> DataFrame:
+    return specials_missing(load_specials(spark, base), load_table(spark, base, "vocab"))
 
 
 def corpus_stats(spark: SparkSession, base: str, low: float = corpus.RATIO_LOW,
@@ -107,52 +113,37 @@ def format_de(spark: SparkSession, base: str) -> DataFrame:
     return corpus.format_de(corpus_texts(spark, base))
 
 
-def vocab_rows(vocab: DataFrame, is_special=None, limit: int = MAX_VOCAB) -> list[tuple[str, int, bool]]:
-    """(token, id, is_special) of a vocabulary table, checked against ``limit`` rows.
-
-    A vocabulary is bounded by its trained size, so it is shipped to the encoding tasks.
-    """
-    sp = F.lit(False) if is_special is None else is_special
-    rows = vocab.select("token", "id", sp.alias("sp")).limit(limit + 1).collect()
+def vocab_tokens(vocab: DataFrame, limit: int = MAX_VOCAB) -> list[str]:
+    """The tokens of a vocabulary table, which tasks need whole; more than ``limit`` is an error."""
+    rows = vocab.where("token is not null").select("token").limit(limit + 1).collect()
     if len(rows) > limit:
         raise ValueError(f"vocabulary has more than {limit} tokens")
-    return [(r.token, int(r.id), bool(r.sp)) for r in rows]
-
-
-def encode_with_vocab(pieces: DataFrame, vocab: list[tuple[str, int, bool]],
-                      merges: list[tuple[str, str]] | None = None) -> DataFrame:
-    """Add ``ids`` (BPE token ids of ``pieces``) using ranked merges, or ranks derived
-    from the vocabulary when no merge list is stored with it."""
-    ids, _, _ = bpe.vocab_maps(vocab)
-    ranks = bpe.ranks_from_merges(merges) if merges is not None else bpe.ranks_from_vocab(
-        [(t, i) for t, i, _ in vocab])
-    return pieces.withColumn("ids", bpe.encode_col(F.col("pieces"), ranks, ids, ids.get("<unk>")))
-
-
-def encode_corpus(spark: SparkSession, base: str) -> DataFrame:
-    """Every corpus file encoded to ids of the stored vocabulary."""
-    vocab = vocab_rows(load_table(spark, base, "vocab"))
-    enc = encode_with_vocab(piece_table(spark, base), vocab)
-    return enc.select("path", "ids", F.size("ids").cast("long").alias("n_ids"))
+    return [r.token for r in rows]
 
 
 def tokenizer_static_check(spark: SparkSession, base: str, low: float = corpus.RATIO_LOW,
-                           high: float = corpus.RATIO_HIGH) -> DataFrame:
-    """Three checks of a trained vocabulary: id integrity, atomic specials, corpus ratio."""
-    dup_ids = [r.id for r in vocab_duplicates(spark, base).select("id").orderBy("id")
-               .limit(DETAIL_IDS).collect()]
-    missing = [r.token for r in specials_not_atomic(spark, base).orderBy("pos").collect()]
-    vocab = vocab_rows(load_table(spark, base, "vocab"))
-    enc = encode_with_vocab(piece_table(spark, base), vocab)
-    tot = enc.agg(F.coalesce(F.sum(F.size("ids")), F.lit(0)).cast("long").alias("tokens")).collect()[0]
-    chars = corpus_texts(spark, base).agg(
-        F.coalesce(F.sum("n_chars"), F.lit(0)).cast("long").alias("c")).collect()[0].c
-    tokens = int(tot.tokens)
-    ratio = round(tokens / chars, 3) if chars else None
-    ok = None if ratio is None else (low <= ratio <= high)
-    rows = [("vocab_integrity", not dup_ids, ", ".join(str(i) for i in dup_ids)),
+                           high: float = corpus.RATIO_HIGH, tokenizer: str | None = None) -> DataFrame:
+    """Three checks of a vocabulary: no id used twice, specials are tokens, tokens per character.
+
+    ``tokenizer`` names the folder of a trained tokenizer, whose merges then encode the
+    corpus. By default the stored vocabulary is checked; it has no merges, so the longest
+    token is taken from the left. Without any text the ratio is null.
+    """
+    texts = corpus_texts(spark, base)
+    if tokenizer:
+        trained = bpe.load_trained(spark, tokenizer)
+        vocab = trained.vocab_df(spark)
+        size = F.size(encoded(tok.pieces_col(F.col("text"), special_list(spark, base)), trained))
+    else:
+        vocab = load_table(spark, base, "vocab")
+        size = bpe.longest_match_size(F.col("text"), vocab_tokens(vocab))
+    twice = [str(r.id) for r in shared_ids(vocab).orderBy("id").limit(DETAIL_IDS).collect()]
+    missing = [r.token for r in specials_missing(load_specials(spark, base), vocab).orderBy("pos").collect()]
+    total = texts.select("n_chars", size.alias("n")).agg(F.sum("n_chars").alias("chars"), F.sum("n").alias("tokens")).first()
+    ratio = round(total.tokens / total.chars, 3) if total.chars else None
+    rows = [("vocab_integrity", not twice, ", ".join(twice)),
             ("specials_atomic", not missing, ", ".join(missing)),
-            ("corpus_ratio", ok, f"tokens={tokens} chars={chars} ratio={ratio}")]
+            ("corpus_ratio", None if ratio is None else low <= ratio <= high, None if ratio is None else f"{ratio:.3f}")]
     return spark.createDataFrame(rows, "check string, ok boolean, detail string")
 
 
@@ -206,13 +197,17 @@ def train_bpe_fast(spark: SparkSession, base: str, vocab_size: int = 50000) -> D
     return trained_tokenizer(spark, base, vocab_size, exact=False).vocab_df(spark)
 
 
-def _encoded_corpus(spark: SparkSession, base: str, trained: bpe.TrainedBPE) -> DataFrame:
-    sp = special_list(spark, base)
-    ids, back, special_ids = bpe.vocab_maps(trained.vocab)
-    pieces = piece_table(spark, base, sp)
-    enc = pieces.withColumn("ids", bpe.encode_col(F.col("pieces"), bpe.ranks_from_merges(trained.merges),
-                                                  ids, ids.get("<unk>")))
-    return enc, back, special_ids
+def encoded(pieces: Column, trained: bpe.TrainedBPE) -> Column:
+    """Ids of a pieces column under a trained tokenizer."""
+    ids, _, _ = bpe.vocab_maps(trained.vocab)
+    return bpe.encode_col(pieces, bpe.ranks_from_merges(trained.merges), ids, ids.get("<unk>"))
+
+
+def encode_corpus(spark: SparkSession, base: str, vocab_size: int = 50000) -> DataFrame:
+    """Every corpus file as ids of the tokenizer trained on the corpus."""
+    trained = trained_tokenizer(spark, base, vocab_size)
+    ids = piece_table(spark, base).select("path", encoded(F.col("pieces"), trained).alias("ids"))
+    return ids.withColumn("n_ids", F.size("ids").cast("long"))
 
 
 def decode_roundtrip(spark: SparkSession, base: str, vocab_size: int = 50000) -> DataFrame:
@@ -220,13 +215,12 @@ def decode_roundtrip(spark: SparkSession, base: str, vocab_size: int = 50000) ->
     normalised text back (the leading space of pre-tokenisation ignored)."""
     trained = trained_tokenizer(spark, base, vocab_size)
     sp = special_list(spark, base)
-    enc, back, special_ids = _encoded_corpus(spark, base, trained)
-    dec = enc.select("path", "ids", bpe.decode_col(F.col("ids"), back, special_ids).alias("decoded"))
-    norm = normalized(spark, base, sp).withColumnRenamed("text", "norm")
-    j = dec.join(norm, "path")
-    back_text = F.when(F.col("decoded").startswith(" "), F.expr("substring(decoded, 2)")).otherwise(F.col("decoded"))
-    same = F.when(F.col("norm") == F.lit(""), F.size("ids") == 0).otherwise(back_text == F.col("norm"))
-    return j.select("path", F.size("ids").cast("long").alias("n_ids"), same.alias("same"))
+    _, back, special_ids = bpe.vocab_maps(trained.vocab)
+    rows = corpus_texts(spark, base).select("path", tok.normalize_col(F.col("text"), sp).alias("norm"),
+                                            encoded(tok.pieces_col(F.col("text"), sp), trained).alias("ids"))
+    decoded = bpe.decode_col(F.col("ids"), back, special_ids)
+    same = F.when(F.col("norm") == "", F.size("ids") == 0).otherwise(decoded == F.concat(F.lit(" "), "norm"))
+    return rows.select("path", F.size("ids").cast("long").alias("n_ids"), same.alias("same"))
 
 
 def bpe_windows(spark: SparkSession, base: str, window: int = 2048, stride: int = 1024,
@@ -240,7 +234,7 @@ def bpe_windows(spark: SparkSession, base: str, window: int = 2048, stride: int
     ids, back, special_ids = bpe.vocab_maps(trained.vocab)
     ranks = bpe.ranks_from_merges(trained.merges)
     docs = clean_markdown(spark, base).select(
-        "doc_key", tok.pieces_col(tok.normalize_col(F.col("markdown"), sp), sp).alias("pieces"))
+        "doc_key", tok.pieces_col(F.col("markdown"), sp).alias("pieces"))
     per_piece = docs.select("doc_key", bpe.encode_pieces_col(F.col("pieces"), ranks, ids, ids.get("<unk>")).alias("pp"))
     w = per_piece.select("doc_key", F.posexplode(bpe.piece_windows(F.col("pp"), window, stride)).alias("window_idx", "w"))
     return w.select("doc_key", F.col("window_idx").cast("int").alias("window_idx"),

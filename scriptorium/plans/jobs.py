@@ -19,17 +19,12 @@ from scriptorium.plans import answers, documents, epub, records
 from scriptorium.schemas import QA_RECORD
 from scriptorium.session import load_table, utc_now
 from scriptorium.sinks.jsonl import export_markdown, write_jsonl, write_snapshot
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+from scriptorium.sources.files import path_exists
 
 
 def _append_new(rows: DataFrame, path: str) -> None:
     """Append the rows that the JSON lines at ``path`` don't hold yet, so a rerun adds none."""
-    if _exists(rows.sparkSession, path):
+    if path_exists(rows.sparkSession, path):
         rows = rows.exceptAll(rows.sparkSession.read.schema(rows.schema).json(path))
     rows.write.mode("append").json(path)
 
@@ -49,7 +44,7 @@ def qa_dataset(spark: SparkSession, base: str, dataset: str, rejects: str,
     """
     recs = answers.qa_records(spark, base, run_ts or utc_now())
     _append_new(answers.qa_rejects(spark, base), rejects)
-    existing = spark.read.schema(QA_RECORD).json(dataset) if _exists(spark, dataset) else None
+    existing = spark.read.schema(QA_RECORD).json(dataset) if path_exists(spark, dataset) else None
     return write_jsonl(ans.new_records_only(recs, existing), dataset, "append")
 
 

@@ -9,6 +9,7 @@ import pytest
 
 from scriptorium.functions import tokens as tok
 from scriptorium.operators import bpe
+from scriptorium.plans import corpus
 
 
 def brute_merges(words: dict[str, int], n_merges: int) -> list[tuple[str, str]]:
@@ -98,3 +99,40 @@ def test_cut_at_pieces():
     assert bpe.cut_at_pieces([], 4, 2) == []
     # a piece longer than the window still forms one window
     assert [(w["start_tok"], w["n_tok"]) for w in bpe.cut_at_pieces([[1, 2, 3, 4, 5]], 2, 1)] == [(0, 5)]
+
+
+def test_text_that_looks_like_a_special_in_lower_case_stays_text():
+    assert tok.pretokenize("<S> a<s>", ("<s>",)) == [("Ġ<", False), ("s", False), (">", False), ("Ġa", False), ("<s>", True)]
+
+
+@pytest.fixture(scope="module")
+def corpus_folder(spark, tmp_path_factory):
+    """A small corpus with a vocabulary, made up for the tests."""
+    base = str(tmp_path_factory.mktemp("corpus"))
+    texts = ["Das Haus, das alte Haus <S> <s> steht.", "", "Das Haus\nsteht  noch 12 Jahre \ufb01x \U0001f600."]
+    files = [(i, f"corpus/{i}.txt", t.encode(), len(t.encode()), None) for i, t in enumerate(texts)]
+    spark.createDataFrame(files, "file_id long, path string, content binary, length long, modified_at timestamp").write.parquet(f"{base}/source_files.parquet")
+    spark.createDataFrame([(0, "<s>"), (1, " "), (2, "<pad>")], "line_no long, line string").write.parquet(f"{base}/token_lines.parquet")
+    spark.createDataFrame([("ĠDas", 0), ("ĠHaus", 1), ("ĠHa", 2), ("<s>", 2), ("Ċ", 3)], "token string, id long").write.parquet(f"{base}/vocab.parquet")
+    return base
+
+
+def test_static_check_of_stored_and_trained_vocabularies(spark, corpus_folder):
+    got = {r.check: (r.ok, r.detail) for r in corpus.tokenizer_static_check(spark, corpus_folder).collect()}
+    # First text: ' Das', ' Haus', ', das alte', ' Haus', ' <S> ', '<s>', ' steht.'; third: ' Das', ' Haus', LF, 26 single characters.
+    tokens = (1 + 1 + 10 + 1 + 5 + 1 + 7) + (1 + 1 + 1 + 26)
+    assert got["vocab_integrity"] == (False, "2")
+    assert got["specials_atomic"] == (False, "<pad>")
+    assert got["corpus_ratio"] == (False, f"{tokens / 73:.3f}")
+    trained = corpus.trained_tokenizer(spark, corpus_folder, 80)
+    got = {r.check: r.ok for r in corpus.tokenizer_static_check(spark, corpus_folder, 0, 1, trained.folder).collect()}
+    assert got == {"vocab_integrity": True, "specials_atomic": True, "corpus_ratio": True}
+
+
+def test_encoded_corpus_uses_the_trained_merges(spark, corpus_folder):
+    ids = {r.path: r.ids for r in corpus.encode_corpus(spark, corpus_folder).collect()}
+    trained = {t: i for t, i, _ in corpus.trained_tokenizer(spark, corpus_folder).vocab}
+    assert ids["corpus/0.txt"][:2] == [trained["Ġdas"], trained["Ġhaus"]] and ids["corpus/0.txt"].count(trained["<s>"]) == 1
+    assert ids["corpus/1.txt"] == []
+    rows = corpus.decode_roundtrip(spark, corpus_folder).collect()
+    assert {r.path: r.n_ids for r in rows} == {k: len(v) for k, v in ids.items()} and all(r.same for r in rows)

@@ -6,10 +6,13 @@ import glob
 import os
 import zipfile
 
+import pytest
+
 from scriptorium.operators import bpe, epub
+from scriptorium.operators.metadata import metadata_last_wins
 from scriptorium.sinks.jsonl import export_markdown, read_jsonl, write_jsonl
 from scriptorium.sources.epub import read_epub_items
-from scriptorium.sources.files import read_files
+from scriptorium.sources.files import read_files, read_metadata_lines
 
 OPF = """<?xml version='1.0' encoding='utf-8'?>
 <package xmlns="http://www.idpf.org/2007/opf" version="3.0">
@@ -96,3 +99,15 @@ def test_tokenizer_tables_round_trip(spark, scratch_dir):
     trained.merges_df(spark).write.parquet(os.path.join(scratch_dir, "tok", "merges"))
     back = bpe.load_trained(spark, os.path.join(scratch_dir, "tok"))
     assert back.vocab == trained.vocab and back.merges == trained.merges
+
+
+def test_metadata_lines(spark, scratch_dir):
+    path = f"{scratch_dir}/meta.jsonl"
+    assert metadata_last_wins(read_metadata_lines(spark, path)).count() == 0
+    with open(path, "w") as f:
+        f.write('{"filename": "a.pdf", "license": "x"}\n{"filename": "a.pdf", "license": "y"}\n')
+    assert [r.license for r in metadata_last_wins(read_metadata_lines(spark, path)).collect()] == ["y"]
+    with open(path, "a") as f:
+        f.write('{"filename": \n')  # malformed on purpose
+    with pytest.raises(Exception, match="(?i)malformed"):
+        read_metadata_lines(spark, path).collect()

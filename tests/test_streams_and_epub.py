@@ -79,7 +79,7 @@ def test_headings_and_markdown(spark):
     from scriptorium.functions.html import headings_of, html_to_markdown_text
 
     assert headings_of(ITEMS[1][6]) == [(2, "A & b")]
-    assert html_to_markdown_text(ITEMS[1][6]) == "## A & *b*\n\np\n"
+    assert html_to_markdown_text(ITEMS[1][6]) == "## A & b\n\np\n"
 
 
 def test_parse_answers_rules(spark):
@@ -103,3 +103,13 @@ def test_parse_answers_rules(spark):
     ids = ans.record_ids(df).select("id").collect()
     # answers 1 and 5 share document, window, position 0 and question, so their ids agree
     assert len(ids) == 3 and len({r.id for r in ids}) == 2 and all(len(r.id) == 64 for r in ids)
+
+
+def test_markdown_of_whole_documents():
+    from scriptorium.functions.html import html_to_markdown_text
+
+    page = """<html><head><title>T</title></head><body><h1>A <i>b</i> <a href="x">c</a></h1><p>one<br/>two <b>three</b></p>
+        <ul><li><pre>x = 1</pre></li><li><h2>In a list</h2></li><li>last<ol><li>inner</li></ol></li></ul><p>end</p>
+        <table><tr><th>a</th><th>b</th></tr><tr><td>1<br/>2</td></tr></table></body></html>"""
+    assert html_to_markdown_text(page) == ("# A b c\n\none  \ntwo **three**\n\n- ```\n  x = 1\n  ```\n- ## In a list\n- last\n  1. inner\n\nend\n\n"
+                                           "| a | b |\n|---|---|\n| 1 2 |  |\n")
