@@ -18,9 +18,8 @@ from scriptorium.llm.tables import broadcast_if_small, keep_table
 SIMILARITY = 0.8
 SKETCHES = 16
 MINIMA = 3
-#: Leaders that a group gets at most, one after the other. Texts of similarity 0.8 share half of
-#: their sketches: eight groups before the first split, and still two before the last.
-TURNS = 3
+#: Groups of at most so many documents compare all of their likely pairs; larger ones are split.
+SMALL_GROUP = 64
 #: Share of equal first minima below which a pair can't be similar: 0.8 less four deviations of 16 draws.
 LEAST_ESTIMATE = 0.4
 #: Ids of this many documents (8 bytes each) may be sent to every task.
@@ -104,48 +103,90 @@ def _same_share(a: Column, b: Column) -> Column:
     return same / F.size(a)
 
 
+def _led_pairs(members: DataFrame, score: DataFrame) -> DataFrame:
+    """Each member beside the leader of its group: the document that shares most sketches with all others."""
+    leaders = (members.join(score, "doc").groupBy("grp").agg(F.max(F.struct("score", (-F.col("doc")).alias("minus"), "label")).alias("top"))
+               .select("grp", (-F.col("top.minus")).alias("leader"), F.col("top.label").alias("leader_label")))
+    return members.join(leaders, "grp")
+
+
+def _likely_pairs(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Pairs (doc, leader) within groups of bounded size that aren't known to be linked and may be similar."""
+    one = F.struct("doc", "label", "least")
+    lists = members.join(sketches.select("doc", "least"), "doc").groupBy("grp").agg(F.collect_list(one).alias("all"))
+    each = lists.select("all", F.explode("all").alias("one"))
+
+    def likely(other: Column) -> Column:
+        apart = ~F.coalesce(other["label"] == F.col("one.label"), F.lit(False))
+        return (other["doc"] < F.col("one.doc")) & apart & (_same_share(other["least"], F.col("one.least")) >= LEAST_ESTIMATE)
+
+    partners = F.transform(F.filter("all", likely), lambda other: other["doc"])
+    return each.select(F.col("one.doc").alias("doc"), F.explode(partners).alias("leader")).distinct()
+
+
+def _split(led: DataFrame, links: DataFrame, sketches: DataFrame, turn: int) -> DataFrame:
+    """Groups after their leader's turn, with new labels; large ones split by further sketches.
+
+    A label names a document that a member is linked to, directly or through others.
+    Members of a large group go on in two groups each, by their next sketch and the one
+    after, so that similar texts, which agree on half of them, are not parted for good.
+    """
+    linked = led.join(links.select("doc", "leader").distinct().withColumn("linked", F.lit(True)), ["doc", "leader"], "left")
+    linked = linked.withColumn("linked", F.coalesce("linked", F.col("doc") == F.col("leader")))
+    joined = linked.where("linked and label is not null").groupBy("grp").agg(F.collect_set("label").alias("joined"))  # at most one a turn
+    label = F.when(F.col("linked") | F.array_contains("joined", F.col("label")), F.col("leader")).otherwise(F.col("label"))
+    now = linked.join(joined, "grp", "left").select("doc", "band", "grp", "n", label.alias("label"))
+    large = now.where(F.col("n") > SMALL_GROUP)
+    if turn < SKETCHES:
+        further = F.explode(F.array(F.lit(1), F.lit(2)))
+        key = F.get("keys", (F.col("band") + F.col("further")) % F.size("keys"))
+        parts = (large.withColumn("further", further).join(sketches.select("doc", "keys"), "doc")
+                 .select("doc", (F.col("band") + F.col("further")).alias("band"), F.xxhash64("grp", "further", key).alias("grp"), "label"))
+    else:  # all sketches are used up
+        block = F.pmod(F.xxhash64("doc"), F.ceil(F.col("n") / (SMALL_GROUP // 2)))
+        parts = large.select("doc", "band", F.xxhash64("grp", block).alias("grp"), "label")
+    small = now.where((F.col("n") > 2) & (F.col("n") <= SMALL_GROUP))  # a pair is done when one has led
+    return small.select("doc", "band", "grp", "label").unionByName(parts)
+
+
 def similar_pairs(spark: SparkSession, texts: DataFrame, sketches: DataFrame) -> DataFrame:
     """Links (a, b) between different texts of at least ``SIMILARITY``.
 
     ``texts`` (doc, text) and ``sketches`` (doc, keys, least) have one row for each text.
-    Documents that share a sketch form a group. Each group compares its members with one
-    leader, the document that shares most sketches with all others, never with each other.
-    Groups in which a member did not match are split by a further sketch of the members
-    and get new leaders, ``TURNS`` times in all; so a passage that many unlike documents
-    share costs a few rounds and no comparison of all pairs.
+    Documents that share a sketch form a group. Its members are first compared with one
+    leader, which links large groups of near copies without comparing them with each other.
+    Where members stay apart, a group of up to ``SMALL_GROUP`` compares all of its likely
+    pairs. Larger ones, such as unlike documents that share a passage, are split by
+    further sketches and led anew until they are small or linked.
     """
-    groups = sketches.select("doc", F.posexplode("keys").alias("band", "grp")).withColumn("matched", F.lit(False))
-    score, links, seen, held = None, [], None, None
-    for turn in range(1, TURNS + 1):
-        sizes = groups.groupBy("grp").agg(F.count("*").alias("n"), F.bool_and("matched").alias("done")).where("n > 1 and not done")
-        members = keep_table(spark, groups.join(sizes.select("grp", "n"), "grp"), "sketch-groups")
+    groups = sketches.select("doc", F.posexplode("keys").alias("band", "grp")).withColumn("label", F.lit(None).cast("long"))
+    least = sketches.select("doc", "least")
+    links = sketches.select("doc", F.col("doc").alias("leader")).limit(0)
+    score, seen, turn = None, links, 0
+    while True:
+        turn += 1
+        apart = "n > 1 and (labelled < n or one_label < other_label)"
+        sizes = groups.groupBy("grp").agg(F.count("*").alias("n"), F.count("label").alias("labelled"), F.min("label").alias("one_label"),
+                                          F.max("label").alias("other_label")).where(apart).select("grp", "n")
+        members = keep_table(spark, groups.join(sizes, "grp"), "sketch-groups")
         if members.isEmpty():
-            break
+            return links.select(F.col("doc").alias("a"), F.col("leader").alias("b"))
         if score is None:
             score = keep_table(spark, members.groupBy("doc").agg(F.sum("n").alias("score")), "sketch-scores")
             held = keep_table(spark, texts.join(_ids(score), "doc", "left_semi"), "candidate-texts")
-        leaders = (members.join(score, "doc").groupBy("grp")
-                   .agg(F.max(F.struct("score", (-F.col("doc")).alias("minus"), "matched")).alias("top"))
-                   .select("grp", (-F.col("top.minus")).alias("leader"), F.col("top.matched").alias("leader_matched")))
-        led = members.join(leaders, "grp").where("doc != leader")
-        pairs = led.where("not matched or not leader_matched").select("doc", "leader").distinct()
-        pairs = pairs if seen is None else pairs.join(seen, ["doc", "leader"], "left_anti")
-        least = sketches.select("doc", "least")
-        likely = (pairs.join(least, "doc").join(least.select(F.col("doc").alias("leader"), F.col("least").alias("other")), "leader")
-                  .where(_same_share(F.col("least"), F.col("other")) >= LEAST_ESTIMATE).select("doc", "leader"))
-        compared = (likely.join(held, "doc").join(held.select(F.col("doc").alias("leader"), F.col("text").alias("leader_text")), "leader")
+        led = _led_pairs(members if turn == 1 else members.where(F.col("n") > SMALL_GROUP), score)
+        pairs = led.where("doc != leader and not coalesce(label = leader_label, false)").select("doc", "leader").distinct()
+        pairs = (pairs.join(least, "doc").join(least.select(F.col("doc").alias("leader"), F.col("least").alias("other")), "leader")
+                 .where(_same_share(F.col("least"), F.col("other")) >= LEAST_ESTIMATE).select("doc", "leader"))
+        if turn > 1:
+            pairs = pairs.unionByName(_likely_pairs(members.where(F.col("n") <= SMALL_GROUP), sketches)).distinct()
+            pairs = pairs.join(seen, ["doc", "leader"], "left_anti")
+        compared = (pairs.join(held, "doc").join(held.select(F.col("doc").alias("leader"), F.col("text").alias("leader_text")), "leader")
                     .select("doc", "leader", text_similarity("text", "leader_text").alias("similarity")))
         found = keep_table(spark, compared, "compared-texts")
-        links.append(found.where(F.col("similarity") >= SIMILARITY).select("doc", "leader"))
-        seen = found.select("doc", "leader") if seen is None else seen.unionByName(found.select("doc", "leader"))
-        now = links[-1].withColumn("now", F.lit(True))
-        groups = (led.join(now, ["doc", "leader"], "left").join(sketches.select("doc", "keys"), "doc")
-                  .select("doc", "band", F.xxhash64("grp", F.get("keys", (F.col("band") + turn) % F.size("keys"))).alias("grp"),
-                          (F.col("matched") | F.coalesce("now", F.lit(False))).alias("matched")))
-    empty = sketches.select(F.col("doc").alias("a"), F.col("doc").alias("b")).limit(0)
-    for part in links:
-        empty = empty.unionByName(part.select(F.col("doc").alias("a"), F.col("leader").alias("b")))
-    return empty
+        links = links.unionByName(found.where(F.col("similarity") >= SIMILARITY).select("doc", "leader"))
+        seen = seen.unionByName(found.select("doc", "leader"))
+        groups = _split(led, links, sketches, turn)
 
 
 def _ids(table: DataFrame) -> DataFrame:

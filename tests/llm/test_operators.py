@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scriptorium.llm import fingerprints as fp
+from scriptorium.llm import near_duplicates as nd
 from scriptorium.llm.components import connected_components
 from scriptorium.llm.main_text import main_text
 from scriptorium.llm.mixing import mix_sources
@@ -114,6 +115,19 @@ def test_near_duplicates(spark):
     assert near_duplicate_classes(spark, docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_among_unlike_texts_that_share_a_passage(spark, monkeypatch):
+    monkeypatch.setattr(nd, "SMALL_GROUP", 4)  # groups are split several times
+    passage, texts = words(9, 120), []
+    for i in range(60):
+        own = words(100 + i, 60)
+        texts += [" ".join(passage + own), " ".join([*passage, *own[:-3], "new", "end"])][:1 + i % 2]
+    shingles = [nd.shingle_hashes(text) for text in texts]
+    want = {(i, j) for i, a in enumerate(shingles) for j in range(i) if nd.aligned_similarity(a, shingles[j]) >= nd.SIMILARITY}
+    assert len(want) == 30
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.doc_id, r.class_id) for r in near_duplicate_classes(spark, docs).collect() if r.doc_id != r.class_id} == want
+
+
 def test_components(spark):
     chain = [(i, i + 1) for i in range(0, 40)] + [(100, 101), (101, 100), (7, 7), (200, 200), (None, 3)]
     got = dict(connected_components(spark, spark.createDataFrame(chain, "a long, b long")).collect())
