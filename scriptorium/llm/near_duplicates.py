@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from scriptorium.llm.components import connected_components
 from scriptorium.llm.shingles import FACTORS, mix, shingle_hashes
-from scriptorium.llm.tables import broadcast_if_small, keep_table
+from scriptorium.llm.tables import broadcast_if_small, keep_table, write_table
 
 SIMILARITY = 0.8
 SKETCHES = 16
@@ -24,6 +24,7 @@ SMALL_GROUP = 64
 LEAST_ESTIMATE = 0.4
 #: Ids of this many documents (8 bytes each) may be sent to every task.
 BROADCAST_IDS = 500_000
+COMPARED = "doc long, leader long, similarity double"
 SKETCH = T.StructType().add("keys", T.ArrayType(T.LongType())).add("least", T.ArrayType(T.IntegerType()))
 
 
@@ -161,8 +162,7 @@ def similar_pairs(spark: SparkSession, texts: DataFrame, sketches: DataFrame) ->
     """
     groups = sketches.select("doc", F.posexplode("keys").alias("band", "grp")).withColumn("label", F.lit(None).cast("long"))
     least = sketches.select("doc", "least")
-    links = sketches.select("doc", F.col("doc").alias("leader")).limit(0)
-    score, seen, turn = None, links, 0
+    seen, score, folders, turn = spark.createDataFrame([], COMPARED), None, [], 0
     while True:
         turn += 1
         apart = "n > 1 and (labelled < n or one_label < other_label)"
@@ -170,11 +170,11 @@ def similar_pairs(spark: SparkSession, texts: DataFrame, sketches: DataFrame) ->
                                           F.max("label").alias("other_label")).where(apart).select("grp", "n")
         members = keep_table(spark, groups.join(sizes, "grp"), "sketch-groups")
         if members.isEmpty():
-            return links.select(F.col("doc").alias("a"), F.col("leader").alias("b"))
+            return seen.where(F.col("similarity") >= SIMILARITY).select(F.col("doc").alias("a"), F.col("leader").alias("b"))
         if score is None:
             score = keep_table(spark, members.groupBy("doc").agg(F.sum("n").alias("score")), "sketch-scores")
             held = keep_table(spark, texts.join(_ids(score), "doc", "left_semi"), "candidate-texts")
-        led = _led_pairs(members if turn == 1 else members.where(F.col("n") > SMALL_GROUP), score)
+        led = keep_table(spark, _led_pairs(members if turn == 1 else members.where(F.col("n") > SMALL_GROUP), score), "led-groups")
         pairs = led.where("doc != leader and not coalesce(label = leader_label, false)").select("doc", "leader").distinct()
         pairs = (pairs.join(least, "doc").join(least.select(F.col("doc").alias("leader"), F.col("least").alias("other")), "leader")
                  .where(_same_share(F.col("least"), F.col("other")) >= LEAST_ESTIMATE).select("doc", "leader"))
@@ -183,10 +183,9 @@ def similar_pairs(spark: SparkSession, texts: DataFrame, sketches: DataFrame) ->
             pairs = pairs.join(seen, ["doc", "leader"], "left_anti")
         compared = (pairs.join(held, "doc").join(held.select(F.col("doc").alias("leader"), F.col("text").alias("leader_text")), "leader")
                     .select("doc", "leader", text_similarity("text", "leader_text").alias("similarity")))
-        found = keep_table(spark, compared, "compared-texts")
-        links = links.unionByName(found.where(F.col("similarity") >= SIMILARITY).select("doc", "leader"))
-        seen = seen.unionByName(found.select("doc", "leader"))
-        groups = _split(led, links, sketches, turn)
+        folders.append(write_table(spark, compared, "compared-texts"))
+        seen = spark.read.schema(COMPARED).parquet(*folders)
+        groups = keep_table(spark, _split(led, seen.where(F.col("similarity") >= SIMILARITY), sketches, turn), "split-groups")
 
 
 def _ids(table: DataFrame) -> DataFrame:

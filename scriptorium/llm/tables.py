@@ -11,14 +11,19 @@ from scriptorium.session import run_folder
 BROADCAST_ROWS = 100_000
 
 
+def write_table(spark: SparkSession, df: DataFrame, tag: str) -> str:
+    """Write ``df`` to a new folder below the shared checkpoint folder; returns that folder."""
+    path = run_folder(spark, tag)
+    df.write.parquet(path)
+    return path
+
+
 def keep_table(spark: SparkSession, df: DataFrame, tag: str) -> DataFrame:
     """``df`` written to the shared checkpoint folder and read back.
 
     This cuts the lineage: a lost executor costs no more than reading the files again.
     """
-    path = run_folder(spark, tag)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(write_table(spark, df, tag))
 
 
 def broadcast_if_small(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
