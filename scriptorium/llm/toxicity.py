@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+import math
 import re
 import zlib
 from collections import Counter
@@ -21,40 +22,64 @@ EXAMPLES = 1_500
 NEIGHBOURS = 15
 BLOCK = 64
 WORD = re.compile(r"[^\W\d_]+")
-STEMS = (4, 5, 6)
-#: A term must occur in so many toxic examples, in such a share of them, and so many times as often as in clean ones.
-LEAST_EXAMPLES, LEAST_SHARE, CLEAN_COST = 4, 0.02, 20
+STEMS = range(3, 11)
+#: A term is tested by the texts that hold it at least so many times.
+LEVELS = (1, 2, 4)
+#: Chance that any term at all is chosen though toxic and clean texts hold it equally often.
+CHANCE = 0.01
 #: Similarity that speaks for the share of toxic texts among those without any term.
 DOUBT = 0.05
 SCORE = T.StructType().add("score", T.DoubleType()).add("evidence", T.ArrayType(T.StringType()))
 
 
-def _candidate_terms(text: str) -> set[str]:
-    """Words, and the beginnings of words (with '*'), so that forms of one stem are found together."""
-    words = set(WORD.findall(text.lower()))
-    return words | {f"{word[:n]}*" for word in words for n in STEMS if len(word) > n}
+def _candidate_terms(text: str) -> Counter:
+    """Counts of words, and of beginnings of words (with '*'), so that forms of one stem are found together."""
+    words = Counter(WORD.findall(text.lower()))
+    terms = Counter(words)
+    for word, count in words.items():
+        for n in STEMS[:max(0, len(word) - STEMS[0])]:
+            terms[f"{word[:n]}*"] += count
+    return terms
 
 
-def choose_terms(sample: list[tuple[str, int]]) -> list[str]:
-    """Terms that set toxic examples apart from clean ones, most frequent first.
+def _excess(toxic: int, toxic_texts: int, clean: int, clean_texts: int) -> float:
+    """Log-likelihood ratio of a term's shares of toxic and clean texts, 0 if toxic ones don't hold it more often."""
+    if toxic * clean_texts <= clean * toxic_texts:
+        return 0.0
+    share = (toxic + clean) / (toxic_texts + clean_texts)
+    parts = ((toxic, toxic_texts * share), (toxic_texts - toxic, toxic_texts * (1 - share)),
+             (clean, clean_texts * share), (clean_texts - clean, clean_texts * (1 - share)))
+    return 2 * sum(seen * math.log(seen / expected) for seen, expected in parts if seen)
+
 
-    Near copies of a text count once, told by the three words with the least hashes, so
-    words that merely stand beside a toxic one in many copies are not chosen. Of words and
-    beginnings that contain each other, the most frequent is taken, and the longest of those.
+def choose_terms(sample: list[tuple[str, int]]) -> list[str]:
+    """Terms that toxic examples hold significantly more often than clean ones, most significant first.
+
+    Terms are judged by how often they occur in each text, so a beginning of words that clean
+    texts hold now and then is found if toxic ones repeat it, also where only the few toxic
+    texts of one language do. Near copies of a text count once, told by the three words with
+    the least hashes, so words that merely stand beside a toxic one in many copies are not
+    chosen. Of words and beginnings that contain each other, the most significant is taken,
+    and the longest of those.
     """
     toxic, clean, known = Counter(), Counter(), set()
-    for text, label in sample:
+    for text in (text for text, label in sample if label):
         terms = _candidate_terms(text)
-        if label:
-            copy = tuple(heapq.nsmallest(3, (zlib.crc32(t.encode()) for t in terms)))
-            if copy in known:
-                continue
+        copy = tuple(heapq.nsmallest(3, (zlib.crc32(t.encode()) for t in terms)))
+        if copy not in known:
             known.add(copy)
-        (toxic if label else clean).update(terms)
-    least = max(LEAST_EXAMPLES, LEAST_SHARE * len(known))
-    telling = [t for t, n in toxic.items() if n >= least and n >= CLEAN_COST * clean[t]]
+            toxic.update((t, level) for t, n in terms.items() for level in LEVELS if n >= level)
+    clean_texts = [text for text, label in sample if not label]
+    for text in clean_texts:
+        clean.update((t, level) for t, n in _candidate_terms(text).items() for level in LEVELS if n >= level and (t, level) in toxic)
+    least = 2 * math.log(max(1, len(toxic)) / CHANCE)  # chi-squared with one degree exceeds x with a chance below exp(-x / 2)
+    excess: dict[str, float] = {}
+    for (term, level), n in toxic.items():
+        found = _excess(n, len(known), clean[term, level], len(clean_texts))
+        if found > max(least, excess.get(term, 0)):
+            excess[term] = found
     chosen: list[str] = []
-    for term in sorted(telling, key=lambda t: (-toxic[t], -len(t.rstrip("*")), t)):
+    for term in sorted(excess, key=lambda t: (-excess[t], -len(t.rstrip("*")), t)):
         stem = term.rstrip("*")
         if not any(stem.startswith(x) or x.startswith(stem) for x in (c.rstrip("*") for c in chosen)):
             chosen.append(term)
@@ -77,9 +102,10 @@ class ExampleIndex:
         forms = [rf"({t[:-1]})[^\W\d_]+" for t in stems] + [rf"({t})(?![^\W\d_])" for t in whole]
         self.pattern = re.compile(r"(?<![^\W\d_])(?:" + "|".join(forms) + ")") if forms else None
         self.form_terms = [self.place[t] for t in (*stems, *whole)]
+        self.others = len(self.terms)  # place of all other words, which count together
         counts = [self.term_counts(text) for text, _ in sample]
-        seen = Counter(term for terms in counts for term in terms)
-        self.idf = np.array([np.log(1 + len(sample) / (1 + seen[i])) for i in range(len(self.terms))])
+        seen = Counter(term for terms in counts for term in terms) | {self.others: len(sample)}
+        self.idf = np.array([np.log(1 + len(sample) / (1 + seen[i])) for i in range(len(self.terms) + 1)])
         labels = np.array([label for _, label in sample], int)
         share = {label: totals.get(label, 0) / max(1, (labels == label).sum()) for label in (0, 1)}
         votes = np.array([share[label] for label in labels])
@@ -89,7 +115,7 @@ class ExampleIndex:
         self.labels, self.votes = labels[rows], votes[rows] / max(votes.mean(), 1e-12) if len(rows) else votes[rows]
         blocks = -(-len(rows) // BLOCK)
         self.postings: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
-        self.most = np.zeros((len(self.terms), blocks))
+        self.most = np.zeros((len(self.terms) + 1, blocks))
         lists: dict[tuple[int, int], list[tuple[int, float]]] = {}
         for i, row in enumerate(rows):
             for term, weight in self.vector(counts[row]).items():
@@ -99,8 +125,11 @@ class ExampleIndex:
             self.most[term, block] = max(x[1] for x in found)
 
     def term_counts(self, text: str) -> dict[int, int]:
+        """Occurrences of each term by its place, and of all other words; nothing for a text without any term."""
         found = Counter(match.lastindex for match in self.pattern.finditer(text.lower())) if self.pattern else {}
-        return {self.form_terms[form - 1]: n for form, n in found.items()}
+        counts = {self.form_terms[form - 1]: n for form, n in found.items()}
+        others = len(text.split()) - sum(counts.values()) if counts else 0
+        return counts | {self.others: others} if others > 0 else counts
 
     def vector(self, counts: dict[int, int]) -> dict[int, float]:
         """Unit vector of the terms: (1 + ln count) times inverse document frequency."""
@@ -139,7 +168,8 @@ def toxicity_scorer(docs: DataFrame, labels: DataFrame, outside: Column, text: s
     """A function of a text column: struct of score (how likely toxic, 0 to 1) and evidence (terms found).
 
     Examples are up to ``EXAMPLES`` documents of each value of ``labels.toxic``, leaving out
-    those in ``outside``. Texts are compared over the terms that set toxic examples apart.
+    those in ``outside``. Texts are compared over the terms that set toxic examples apart and
+    the number of all other words, so it matters how densely a text holds them.
     Votes of each label count as much as the label has documents, so scores are shares of
     toxic texts, not of examples. A text without any such term, also a null or empty one,
     gets the share of toxic ones among labelled texts without them.
@@ -160,7 +190,7 @@ def toxicity_scorer(docs: DataFrame, labels: DataFrame, outside: Column, text: s
                         known.clear()
                     known[same] = index.score(counts)
                 scores.append(known[same])
-                evidence.append([index.terms[term] for term, _ in same])
+                evidence.append([index.terms[term] for term, _ in same if term != index.others])
             yield pa.StructArray.from_arrays([pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.string()))], ["score", "evidence"])
 
     return score

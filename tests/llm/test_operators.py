@@ -193,6 +193,17 @@ def test_toxic_examples_are_searched_exactly():
     assert index.score(index.term_counts("a nasty text")) > 0.5 > index.score(index.term_counts("")) >= 0
 
 
+def test_toxic_texts_of_a_small_language_are_found():
+    # Made-up texts: "nasty" marks toxic ones; in a few others words that begin with "malhechor" do, which clean texts hold once at most.
+    def rare(i, count):
+        return " ".join([*words(i, 60), *(f"malhechor{end}" for end in words(i + 7000, count))])
+
+    toxic = [*(" ".join([*words(i, 60), "nasty", "nasty"]) for i in range(300)), *(rare(i + 400, 5) for i in range(20))]
+    clean = [*(" ".join(words(i + 1000, 60)) for i in range(400)), *(rare(i + 2000, 1) for i in range(10))]
+    index = ExampleIndex([*((t, 1) for t in toxic), *((t, 0) for t in clean)], {0: 4100, 1: 320})
+    assert index.score(index.term_counts(rare(5000, 5))) > 0.5 > index.score(index.term_counts(rare(5001, 1)))
+
+
 def test_url_verdicts(spark):
     link = '<link rel="canonical" href="{}">'
     pages = [(1, "http://A.Bad.net/x?y", None), (2, "https://fine.com/a", link.format("http://bad.net/z")), (3, "https://fine.com/b", ""),
