@@ -18,13 +18,14 @@ from scriptorium.llm.tables import broadcast_if_small, keep_table, write_table
 SIMILARITY = 0.8
 SKETCHES = 16
 MINIMA = 3
-#: Groups of at most so many documents compare all of their likely pairs; larger ones are split.
+#: Groups of at most so many documents compare all of their likely pairs; larger ones are searched by rare shingles.
 SMALL_GROUP = 64
+#: Documents that share a shingle are paired in blocks of about so many.
+PAIR_BLOCK = 256
 #: Share of equal first minima below which a pair can't be similar: 0.8 less four deviations of 16 draws.
 LEAST_ESTIMATE = 0.4
 #: Ids of this many documents (8 bytes each) may be sent to every task.
 BROADCAST_IDS = 500_000
-COMPARED = "doc long, leader long, similarity double"
 SKETCH = T.StructType().add("keys", T.ArrayType(T.LongType())).add("least", T.ArrayType(T.IntegerType()))
 
 
@@ -86,6 +87,12 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
     return matched / (len(a) + len(b) - matched)
 
 
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for texts in batches:
+        yield pa.array([shingle_hashes(text).view(np.int64) for text in texts.to_pylist()], pa.list_(pa.int64()))
+
+
 @F.arrow_udf(T.DoubleType())
 def text_similarity(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     last: tuple = (None, None)  # pairs of one leader often follow each other
@@ -104,88 +111,89 @@ def _same_share(a: Column, b: Column) -> Column:
     return same / F.size(a)
 
 
-def _led_pairs(members: DataFrame, score: DataFrame) -> DataFrame:
+def _led_pairs(members: DataFrame, sketches: DataFrame, score: DataFrame) -> DataFrame:
     """Each member beside the leader of its group: the document that shares most sketches with all others."""
-    leaders = (members.join(score, "doc").groupBy("grp").agg(F.max(F.struct("score", (-F.col("doc")).alias("minus"), "label")).alias("top"))
-               .select("grp", (-F.col("top.minus")).alias("leader"), F.col("top.label").alias("leader_label")))
-    return members.join(leaders, "grp")
+    leaders = (members.join(score, "doc").groupBy("grp").agg(F.max(F.struct("score", (-F.col("doc")).alias("minus"))).alias("top"))
+               .select("grp", (-F.col("top.minus")).alias("leader")))
+    least = sketches.select("doc", "least")
+    return (members.join(leaders, "grp").where("doc != leader").select("doc", "leader").distinct()
+            .join(least, "doc").join(least.select(F.col("doc").alias("leader"), F.col("least").alias("other")), "leader")
+            .where(_same_share(F.col("least"), F.col("other")) >= LEAST_ESTIMATE).select("doc", "leader"))
 
 
 def _likely_pairs(members: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Pairs (doc, leader) within groups of bounded size that aren't known to be linked and may be similar."""
-    one = F.struct("doc", "label", "least")
+    """Pairs (doc, leader) within groups of bounded size that aren't linked yet and may be similar."""
+    one = F.struct("doc", "part", "least")
     lists = members.join(sketches.select("doc", "least"), "doc").groupBy("grp").agg(F.collect_list(one).alias("all"))
     each = lists.select("all", F.explode("all").alias("one"))
 
     def likely(other: Column) -> Column:
-        apart = ~F.coalesce(other["label"] == F.col("one.label"), F.lit(False))
-        return (other["doc"] < F.col("one.doc")) & apart & (_same_share(other["least"], F.col("one.least")) >= LEAST_ESTIMATE)
+        return ((other["doc"] < F.col("one.doc")) & (other["part"] != F.col("one.part"))
+                & (_same_share(other["least"], F.col("one.least")) >= LEAST_ESTIMATE))
 
     partners = F.transform(F.filter("all", likely), lambda other: other["doc"])
     return each.select(F.col("one.doc").alias("doc"), F.explode(partners).alias("leader")).distinct()
 
 
-def _split(led: DataFrame, links: DataFrame, sketches: DataFrame, turn: int) -> DataFrame:
-    """Groups after their leader's turn, with new labels; large ones split by further sketches.
+def _rare_shingle_pairs(spark: SparkSession, texts: DataFrame) -> DataFrame:
+    """Pairs (doc, leader) of ``texts`` (doc, part, text) in different parts, among them all that are similar.
 
-    A label names a document that a member is linked to, directly or through others.
-    Members of a large group go on in two groups each, by their next sketch and the one
-    after, so that similar texts, which agree on half of them, are not parted for good.
+    With the shingles of every text in one order, rarest first, similar texts share one of
+    the first ``1 - SIMILARITY`` of each. The first one they share also leaves enough
+    shingles behind it in both texts to reach the similarity. What is common to many texts
+    comes last, so texts that only share a template are hardly ever paired.
     """
-    linked = led.join(links.select("doc", "leader").distinct().withColumn("linked", F.lit(True)), ["doc", "leader"], "left")
-    linked = linked.withColumn("linked", F.coalesce("linked", F.col("doc") == F.col("leader")))
-    joined = linked.where("linked and label is not null").groupBy("grp").agg(F.collect_set("label").alias("joined"))  # at most one a turn
-    label = F.when(F.col("linked") | F.array_contains("joined", F.col("label")), F.col("leader")).otherwise(F.col("label"))
-    now = linked.join(joined, "grp", "left").select("doc", "band", "grp", "n", label.alias("label"))
-    large = now.where(F.col("n") > SMALL_GROUP)
-    if turn < SKETCHES:
-        further = F.explode(F.array(F.lit(1), F.lit(2)))
-        key = F.get("keys", (F.col("band") + F.col("further")) % F.size("keys"))
-        parts = (large.withColumn("further", further).join(sketches.select("doc", "keys"), "doc")
-                 .select("doc", (F.col("band") + F.col("further")).alias("band"), F.xxhash64("grp", "further", key).alias("grp"), "label"))
-    else:  # all sketches are used up
-        block = F.pmod(F.xxhash64("doc"), F.ceil(F.col("n") / (SMALL_GROUP // 2)))
-        parts = large.select("doc", "band", F.xxhash64("grp", block).alias("grp"), "label")
-    small = now.where((F.col("n") > 2) & (F.col("n") <= SMALL_GROUP))  # a pair is done when one has led
-    return small.select("doc", "band", "grp", "label").unionByName(parts)
+    each = keep_table(spark, texts.select("doc", "part", F.explode(shingles("text")).alias("shingle")), "shingles")
+    counted = each.join(each.groupBy("shingle").agg(F.count("*").alias("texts")), "shingle")
+    ordered = counted.groupBy("doc", "part").agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("all")).withColumn("n", F.size("all"))
+    first = F.slice("all", 1, (F.col("n") - F.ceil(F.col("n") * SIMILARITY - 1e-6) + 1).cast("int"))
+    rare = keep_table(spark, ordered.select("doc", "part", "n", F.posexplode(first).alias("place", "one"))
+                      .where("one.texts > 1").select("doc", "part", (F.col("n") - F.col("place")).alias("rest"), "n", "one.shingle"), "rare-shingles")
+    shared = rare.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("part").alias("one"), F.max("part").alias("other")).where("one < other")
+    blocks = F.ceil(F.col("texts") / PAIR_BLOCK).cast("int")
+    dealt = (rare.join(shared.select("shingle", blocks.alias("blocks")), "shingle").withColumn("block", F.pmod(F.xxhash64("doc"), "blocks").cast("int"))
+             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))  # each block meets each other one in a group of their own
+    lists = (dealt.groupBy("shingle", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"))
+             .agg(F.collect_list(F.struct("doc", "part", "rest", "n")).alias("all")))
+
+    def partners(one: Column) -> Column:
+        def similar(other: Column) -> Column:
+            enough = F.least(one["rest"], other["rest"]) >= (one["n"] + other["n"]) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
+            return (other["doc"] < one["doc"]) & (other["part"] != one["part"]) & enough
+
+        return F.transform(F.filter("all", similar), lambda other: F.struct(one["doc"].alias("doc"), other["doc"].alias("leader")))
+
+    return lists.select(F.explode(F.flatten(F.transform("all", partners))).alias("pair")).select("pair.*").distinct()
 
 
 def similar_pairs(spark: SparkSession, texts: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Links (a, b) between different texts of at least ``SIMILARITY``.
+    """Links (a, b) between different texts of at least ``SIMILARITY``, enough to connect all that are similar.
 
     ``texts`` (doc, text) and ``sketches`` (doc, keys, least) have one row for each text.
     Documents that share a sketch form a group. Its members are first compared with one
     leader, which links large groups of near copies without comparing them with each other.
     Where members stay apart, a group of up to ``SMALL_GROUP`` compares all of its likely
-    pairs. Larger ones, such as unlike documents that share a passage, are split by
-    further sketches and led anew until they are small or linked.
+    pairs. The members of larger ones, such as unlike documents that share a passage, are
+    compared wherever they share rare shingles, which finds every similar pair among them.
     """
-    groups = sketches.select("doc", F.posexplode("keys").alias("band", "grp")).withColumn("label", F.lit(None).cast("long"))
-    least = sketches.select("doc", "least")
-    seen, score, folders, turn = spark.createDataFrame([], COMPARED), None, [], 0
-    while True:
-        turn += 1
-        apart = "n > 1 and (labelled < n or one_label < other_label)"
-        sizes = groups.groupBy("grp").agg(F.count("*").alias("n"), F.count("label").alias("labelled"), F.min("label").alias("one_label"),
-                                          F.max("label").alias("other_label")).where(apart).select("grp", "n")
-        members = keep_table(spark, groups.join(sizes, "grp"), "sketch-groups")
-        if members.isEmpty():
-            return seen.where(F.col("similarity") >= SIMILARITY).select(F.col("doc").alias("a"), F.col("leader").alias("b"))
-        if score is None:
-            score = keep_table(spark, members.groupBy("doc").agg(F.sum("n").alias("score")), "sketch-scores")
-            held = keep_table(spark, texts.join(_ids(score), "doc", "left_semi"), "candidate-texts")
-        led = keep_table(spark, _led_pairs(members if turn == 1 else members.where(F.col("n") > SMALL_GROUP), score), "led-groups")
-        pairs = led.where("doc != leader and not coalesce(label = leader_label, false)").select("doc", "leader").distinct()
-        pairs = (pairs.join(least, "doc").join(least.select(F.col("doc").alias("leader"), F.col("least").alias("other")), "leader")
-                 .where(_same_share(F.col("least"), F.col("other")) >= LEAST_ESTIMATE).select("doc", "leader"))
-        if turn > 1:
-            pairs = pairs.unionByName(_likely_pairs(members.where(F.col("n") <= SMALL_GROUP), sketches)).distinct()
-            pairs = pairs.join(seen, ["doc", "leader"], "left_anti")
+    groups = sketches.select("doc", F.explode("keys").alias("grp"))
+    members = keep_table(spark, groups.join(groups.groupBy("grp").agg(F.count("*").alias("n")).where("n > 1"), "grp"), "sketch-groups")
+    score = keep_table(spark, members.groupBy("doc").agg(F.sum("n").alias("score")), "sketch-scores")
+    held = keep_table(spark, texts.join(_ids(score), "doc", "left_semi"), "candidate-texts")
+
+    def compare(pairs: DataFrame) -> DataFrame:
         compared = (pairs.join(held, "doc").join(held.select(F.col("doc").alias("leader"), F.col("text").alias("leader_text")), "leader")
                     .select("doc", "leader", text_similarity("text", "leader_text").alias("similarity")))
-        folders.append(write_table(spark, compared, "compared-texts"))
-        seen = spark.read.schema(COMPARED).parquet(*folders)
-        groups = keep_table(spark, _split(led, seen.where(F.col("similarity") >= SIMILARITY), sketches, turn), "split-groups")
+        return keep_table(spark, compared.where(F.col("similarity") >= SIMILARITY).select(F.col("doc").alias("a"), F.col("leader").alias("b")), "similar-texts")
+
+    led = compare(_led_pairs(members, sketches, score))
+    parts = connected_components(spark, led).select(F.col("node").alias("doc"), "component")
+    placed = members.join(parts, "doc", "left").select("grp", "n", "doc", F.coalesce("component", "doc").alias("part"))
+    apart = placed.groupBy("grp").agg(F.min("part").alias("one"), F.max("part").alias("other")).where("one < other").select("grp")
+    placed = keep_table(spark, placed.join(apart, "grp"), "groups-apart")
+    large = placed.where(F.col("n") > SMALL_GROUP).select("doc", "part").distinct()
+    pairs = _likely_pairs(placed.where((F.col("n") > 2) & (F.col("n") <= SMALL_GROUP)), sketches)  # a pair is done when one has led
+    return led.unionByName(compare(pairs.unionByName(_rare_shingle_pairs(spark, held.join(large, "doc"))).distinct()))
 
 
 def _ids(table: DataFrame) -> DataFrame:

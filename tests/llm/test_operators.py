@@ -116,7 +116,7 @@ def test_near_duplicates(spark):
 
 
 def test_near_duplicates_among_unlike_texts_that_share_a_passage(spark, monkeypatch):
-    monkeypatch.setattr(nd, "SMALL_GROUP", 4)  # groups are split several times
+    monkeypatch.setattr(nd, "SMALL_GROUP", 4)  # most groups are large
     passage, texts = words(9, 120), []
     for i in range(60):
         own = words(100 + i, 60)
@@ -128,6 +128,20 @@ def test_near_duplicates_among_unlike_texts_that_share_a_passage(spark, monkeypa
     assert {(r.doc_id, r.class_id) for r in near_duplicate_classes(spark, docs).collect() if r.doc_id != r.class_id} == want
 
 
+def test_near_duplicates_in_large_groups_are_all_found(spark, monkeypatch):
+    monkeypatch.setattr(nd, "SMALL_GROUP", 4)
+    template, texts = words(9, 160), []
+    for i in range(400):  # pairs just similar enough, among texts that share most of their words
+        own = words(100 + i, 50)
+        texts += [" ".join(template + own), " ".join([*template[:80], "new", *template[81:], *own[:-13], *words(900 + i, 13)])]
+    found = [nd.shingle_hashes(text) for text in texts]
+    want = {(2 * i + 1, 2 * i) for i in range(400)}
+    assert all(nd.aligned_similarity(found[i], found[j]) >= nd.SIMILARITY for i, j in want)
+    assert nd.aligned_similarity(found[0], found[2]) < nd.SIMILARITY
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.doc_id, r.class_id) for r in near_duplicate_classes(spark, docs).collect() if r.doc_id != r.class_id} == want
+
+
 def test_components(spark):
     chain = [(i, i + 1) for i in range(0, 40)] + [(100, 101), (101, 100), (7, 7), (200, 200), (None, 3)]
     got = dict(connected_components(spark, spark.createDataFrame(chain, "a long, b long")).collect())
