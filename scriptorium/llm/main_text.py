@@ -114,14 +114,18 @@ def main_text(page: str | None) -> str:
 
     Menus, headers, footers, sidebars, notices, adverts, forms, comments, scripts and
     styles are left out with their markup. Lines weigh as much as they have characters
-    outside links, and the text from surge to dive stays. On pages that mark their article
-    only the marked lines weigh anything, each enough for a surge. A page without a dense
+    outside links, and the text from surge to dive stays. Where a page marks its article,
+    each marked line weighs more by enough for a surge. Marked lines and all others have a
+    distribution each, so dense text outside the marks stays too, as on pages that mark only
+    teasers, and a few words beside a marked article don't join it. A page without a dense
     place keeps all its lines. A null or empty page gives ''.
     """
     lines = text_lines(page or "")
     best = max((mark for _, _, mark in lines), default=0)
-    weights = [SURGE if best and mark == best else 0 if best else size for _, size, mark in lines]
-    keep = [i for i in dense_lines(weights) if weights[i] or not best] or range(len(lines))
+    added = SURGE if best else 0
+    marked = dense_lines([size + added if mark == best else 0 for _, size, mark in lines])
+    others = dense_lines([size if mark != best else 0 for _, size, mark in lines])
+    keep = sorted([*(i for i in marked if lines[i][2] == best), *(i for i in others if lines[i][2] != best)]) or range(len(lines))
     return "\n\n".join(lines[i][0] for i in keep)
 
 

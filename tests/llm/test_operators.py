@@ -260,3 +260,10 @@ def test_main_text():
     assert main_text("<main>x<article><p>short</article>y</main>") == "short"
     assert main_text(None) == main_text("") == main_text("<p></p>") == ""
     assert main_text("a < b <") == "a < b <"
+
+
+def test_main_text_outside_of_marked_teasers():
+    # Made-up page whose article tags mark teasers only.
+    prose = " ".join(words(1, 60))
+    page = f"<main><h1>Title</h1><p>{prose}<p>{prose}</main><div><article><h2>More</h2></article></div>"
+    assert main_text(page) == f"Title\n\n{prose}\n\n{prose}\n\nMore"
