@@ -22,8 +22,8 @@ MINIMA = 3
 SMALL_GROUP = 64
 #: Documents that share a shingle are paired in blocks of about so many.
 PAIR_BLOCK = 256
-#: Share of equal first minima below which a pair can't be similar: 0.8 less four deviations of 16 draws.
-LEAST_ESTIMATE = 0.4
+#: Share of equal first minima below which a pair isn't aligned: of pairs of similarity 0.8, one in four million has fewer than 4 of 16.
+LEAST_ESTIMATE = 0.25
 #: Ids of this many documents (8 bytes each) may be sent to every task.
 BROADCAST_IDS = 500_000
 SKETCH = T.StructType().add("keys", T.ArrayType(T.LongType())).add("least", T.ArrayType(T.IntegerType()))

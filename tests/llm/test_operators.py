@@ -128,6 +128,15 @@ def test_near_duplicates_among_unlike_texts_that_share_a_passage(spark, monkeypa
     assert {(r.doc_id, r.class_id) for r in near_duplicate_classes(spark, docs).collect() if r.doc_id != r.class_id} == want
 
 
+def test_near_duplicates_whose_sketches_look_unlike(spark):
+    base = words(8709, 100)
+    texts = [" ".join(base), " ".join([*base[:-10], *words(1008709, 10)])]
+    (_, one), (_, other) = map(nd.order_sketches, texts)
+    assert (one == other).sum() == 6  # 13 of 16 are expected
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert dict(near_duplicate_classes(spark, docs).collect()) == {0: 0, 1: 0}
+
+
 def test_near_duplicates_in_large_groups_are_all_found(spark, monkeypatch):
     monkeypatch.setattr(nd, "SMALL_GROUP", 4)
     template, texts = words(9, 160), []
