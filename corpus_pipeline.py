@@ -20,7 +20,8 @@ from scriptorium.llm.tables import broadcast_if_small, keep_table
 from scriptorium.llm.toxicity import toxicity_scorer
 from scriptorium.session import load_table
 
-#: Documents below this quality, or from this toxicity on, are rejected.
+#: Documents below this quality, or from this toxicity on, are rejected. A quality near 0.5 says
+#: nothing: the document has no text, or the labels lack good or bad ones. Such documents stay.
 LEAST_QUALITY = 0.3
 MOST_TOXICITY = 0.5
 IDS_TO_BROADCAST = 500_000
