@@ -16,7 +16,7 @@ from scriptorium.llm.packing import pack_documents
 from scriptorium.llm.quality import quality_scorer
 from scriptorium.llm.queries import BYTE_TOKENIZER
 from scriptorium.llm.segments import tokenizer_path
-from scriptorium.llm.tables import broadcast_if_small, keep_table
+from scriptorium.llm.tables import keep_table
 from scriptorium.llm.toxicity import toxicity_scorer
 from scriptorium.session import load_table
 
@@ -24,7 +24,6 @@ from scriptorium.session import load_table
 #: nothing: the document has no text, or the labels lack good or bad ones. Such documents stay.
 LEAST_QUALITY = 0.3
 MOST_TOXICITY = 0.5
-IDS_TO_BROADCAST = 500_000
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,17 +41,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each class of copies and near copies: the one with the least doc_id.
 
-    Rows without a doc_id stay; of rows that repeat a doc_id one stays.
+    Documents are judged by their text alone, so different texts under one doc_id are told
+    apart, and copies without a doc_id are found. One with a doc_id is kept before one without.
     """
-    classes = keep_table(spark, near_duplicate_classes(spark, docs), "classes")
-    copies = classes.where("doc_id != class_id").select("doc_id").distinct()
-    kept = docs.join(broadcast_if_small(copies, IDS_TO_BROADCAST), "doc_id", "left_anti").select(docs.columns)
-    repeated = keep_table(spark, classes.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
-    if repeated.isEmpty():
-        return kept
-    repeated = broadcast_if_small(repeated, IDS_TO_BROADCAST)
-    return (kept.join(repeated, "doc_id", "left_anti")
-            .unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns))
+    text, order = F.coalesce("text", F.lit("")), F.struct(F.col("doc_id").isNull(), "doc_id")
+    copies = docs.groupBy(F.xxhash64(text).alias("h1"), F.xxhash64(F.lit(1), text).alias("h2")).agg(F.min_by(F.struct(*docs.columns), order).alias("row"))
+    texts = keep_table(spark, copies.select(F.monotonically_increasing_id().alias("text_id"), "row.*"), "texts")
+    classes = near_duplicate_classes(spark, texts, key="text_id").withColumnRenamed("doc_id", "text_id")
+    least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_id"))
+    kept = texts.select("text_id", "doc_id").join(classes, "text_id").groupBy("class_id").agg(least.alias("least")).select("least.text_id")
+    return texts.join(kept, "text_id", "left_semi").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates
 from scriptorium.llm import fingerprints as fp
 from scriptorium.llm import near_duplicates as nd
 from scriptorium.llm.components import connected_components
@@ -128,6 +129,15 @@ def test_near_duplicates_among_unlike_texts_that_share_a_passage(spark, monkeypa
     assert {(r.doc_id, r.class_id) for r in near_duplicate_classes(spark, docs).collect() if r.doc_id != r.class_id} == want
 
 
+def test_near_duplicates_are_dropped_by_text(spark):
+    one, other, third = (" ".join(words(i, 100)) for i in range(3))
+    rows = [(1, one), (1, other), (2, one + " end"), (None, third), (None, third), (None, other), (3, None), (4, "")]
+    docs = spark.createDataFrame([(i, text, None, None) for i, text in rows], DOCS)
+    kept = drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {(r.doc_id, r.text or "") for r in kept.collect()} == {(1, one), (1, other), (None, third), (3, "")} and kept.count() == 4
+
+
 def test_near_duplicates_whose_sketches_look_unlike(spark):
     base = words(8709, 100)
     texts = [" ".join(base), " ".join([*base[:-10], *words(1008709, 10)])]
