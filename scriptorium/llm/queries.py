@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from scriptorium.llm.fingerprints import fingerprint_text, likeness, with_fingerprint, with_next_row
 from scriptorium.llm.labels import held_out
+from scriptorium.llm.lexical_search import search_documents
+from scriptorium.llm.license_scan import license_scanner
 from scriptorium.llm.main_text import extract_main_text
 from scriptorium.llm.mixing import mix_sources
 from scriptorium.llm.near_duplicates import near_duplicate_classes
@@ -93,3 +95,14 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     score = toxicity_scorer(docs, load_table(spark, folder, "labels"), outside)
     scored = docs.select("doc_id", outside.alias("held_out"), score("text").alias("found")).select("doc_id", "held_out", "found.*")
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, to find leaked items and their sources."""
+    return search_documents(spark, load_table(spark, folder, "documents"), load_table(spark, folder, "benchmark"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that every document names, by phrase or by a notice's wording."""
+    docs = load_table(spark, folder, "documents")
+    return docs.select("doc_id", license_scanner(docs)("text").alias("found")).select("doc_id", "found.*")
