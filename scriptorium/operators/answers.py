@@ -83,11 +83,19 @@ def with_payload(answers: DataFrame, content: str = "content") -> DataFrame:
     Spark's JSON readers stop after the first value and ignore what follows, so the
     strict parse of the sliced text runs in Python (Arrow batches); the think spans and
     the brace slice are cut in the JVM first, so only the candidate text is shipped.
+    Answers that have both columns already, such as stored ones, are left as they are.
     """
+    if {"parsed", "pairs"} <= set(answers.columns):
+        return answers
     p = answers.withColumn("_p", _payload(json_part(F.col(content))))
     return (p.withColumn("parsed", F.col("_p.parsed")).withColumn("pairs", F.col("_p.pairs")).drop("_p"))
 
 
+def record_count(pairs: str = "pairs") -> Column:
+    """How many of an answer's pairs give a QA record."""
+    return F.size(F.filter(F.coalesce(F.col(pairs), F.array()), _pair_ok))
+
+
 def parse_answers(answers: DataFrame) -> DataFrame:
     """Answers with at least one pair: (answer_id, doc_key, window_idx, pairs)."""
     return (with_payload(answers).where(F.size(F.coalesce("pairs", F.array())) > 0)
@@ -146,7 +154,7 @@ def assemble_qa_records(answers: DataFrame, files: DataFrame, meta: DataFrame,
     license and source from the metadata lookup by stem, 'Unbekannt' when absent. Both
     lookups have one row per document, so the joins stay narrow on the record side.
     """
-    needed = ["answer_id", "doc_key", "source_format", "window_idx", "content", "received_at"]
+    needed = ["answer_id", "doc_key", "source_format", "window_idx", "content", "received_at", "parsed", "pairs"]
     src = answers.select(*[c for c in needed if c in answers.columns])
     src = latest_answers(src) if latest_only else src
     e = exploded_pairs(src).where(_pair_ok(F.col("p")))
@@ -251,6 +259,12 @@ def generate_answers(windows: DataFrame, generator: Generator, id_col: str = "wi
     return g.select("window_id", *keep, "content", usage.alias("usage"), "error")
 
 
+def whole_window_generator(text: str) -> tuple[str, int, int]:
+    """Offline stand-in for a model: one question about the window, answered by the whole window."""
+    pair = {"instruction": "Worum geht es in diesem Text?", "input": "", "output": text}
+    return json.dumps({"qa_pairs": [pair]}, ensure_ascii=False), len(text.split()), len(text.split())
+
+
 def extractive_generator(text: str) -> tuple[str, int, int]:
     """Offline stand-in for a model: one pair for every sentence of the window.
 

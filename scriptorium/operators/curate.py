@@ -109,6 +109,24 @@ def apply_edits(records: DataFrame, edits: DataFrame, key: str = "qa_id") -> Dat
     return j.select(*out)
 
 
+def upsert_edits(records: DataFrame, edits: DataFrame, key: str = "qa_id") -> DataFrame:
+    """Every row of ``records`` with its review, and reviewed records that are new.
+
+    A reviewed id takes instruction, input and output from its winning edit, nulls included,
+    in each of its rows. An edit whose id no row has is added as one row, null in the columns
+    that edits lack. All other rows stay, repeated ones too. Edits without an id are ignored.
+    One full join on the id does it all; rows stored in buckets of the id aren't shuffled.
+    """
+    win = latest_edits(edits.where(F.col("qa_id").isNotNull())).select(
+        F.col("qa_id").alias("_id"), F.struct("instruction", "input", "output").alias("_new"))
+    joined = records.join(win, records[key] == win["_id"], "full_outer")
+    edited = F.col("_id").isNotNull()
+    return joined.select(*[
+        F.coalesce(key, "_id").alias(c) if c == key
+        else F.when(edited, F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) if c in ("instruction", "input", "output")
+        else F.col(c) for c in records.columns])
+
+
 def source_file_profile(records: DataFrame) -> DataFrame:
     """Per source file: rows, distinct records, error rows, unknown licenses, mean output
     length.

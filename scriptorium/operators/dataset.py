@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scriptorium.functions.text import _c, content_hash, is_blank
+from scriptorium.functions.text import _c, content_hash, is_blank, strip
 from scriptorium.schemas import UNKNOWN
 
 
@@ -23,20 +23,72 @@ def dedup_md5(records: DataFrame, key: str = "qa_id") -> DataFrame:
             .agg(F.min(key).alias("keep_id"), F.count(F.lit(1)).alias("n")))
 
 
-def split_dataset(records: DataFrame, train: float = 0.8, valid: float = 0.1,
-                  key: str = "qa_id") -> DataFrame:
-    """Deterministic split by content hash: equal content always lands in the same split.
+def with_split(hashed: DataFrame, train: float = 0.8, valid: float = 0.1) -> DataFrame:
+    """Add ``bucket`` and ``split`` by ``content_md5``, so equal content always lands in the same split.
 
     bucket = first 6 hex digits of the content MD5 mod 100; train below ``train*100``,
     valid below ``(train+valid)*100``, test above. No shuffle.
     """
     if not (0 <= train <= 1 and 0 <= valid <= 1 and train + valid <= 1):
         raise ValueError("fractions must lie in [0, 1] and sum to at most 1")
-    r = with_content_md5(records)
     bucket = (F.conv(F.substring("content_md5", 1, 6), 16, 10).cast("long") % 100).cast("int")
     t, v = int(round(train * 100)), int(round((train + valid) * 100))
     split = F.when(F.col("bucket") < t, F.lit("train")).when(F.col("bucket") < v, F.lit("valid")).otherwise(F.lit("test"))
-    return r.withColumn("bucket", bucket).withColumn("split", split)
+    return hashed.withColumn("bucket", bucket).withColumn("split", split)
+
+
+def split_dataset(records: DataFrame, train: float = 0.8, valid: float = 0.1) -> DataFrame:
+    """Deterministic split of QA records by their content (see :func:`with_split`)."""
+    return with_split(with_content_md5(records), train, valid)
+
+
+def release_candidates(sheet: DataFrame, entries: DataFrame, records: DataFrame) -> DataFrame:
+    """Sheet records, accepted entries and QA records in one flat form, in the order in which they are preferred.
+
+    ``rank`` orders the three kinds, ``number`` and ``name`` the records of one kind.
+    """
+    def nested(rows: DataFrame, origin: str, rank: int, key: str) -> DataFrame:
+        return rows.select(F.lit(origin).alias("origin"), F.lit(rank).alias("rank"), F.col(key).cast("long").alias("number"), F.lit("").alias("name"),
+                           "instruction", "input", "output", "meta.tags", "meta.source", "meta.license", "meta.created_at")
+
+    reviewed = records.select(F.lit("qa").alias("origin"), F.lit(2).alias("rank"), F.lit(0).cast("long").alias("number"), F.col("qa_id").alias("name"),
+                              "instruction", "input", "output", F.array().cast("array<string>").alias("tags"), "source", "license", "created_at")
+    return nested(sheet, "sheet", 0, "row_id").unionByName(nested(entries, "entry", 1, "line_id")).unionByName(reviewed)
+
+
+def release_records(candidates: DataFrame, train: float = 0.8, valid: float = 0.1) -> DataFrame:
+    """One row for each distinct content of ``candidates``, with its number of candidates and its split.
+
+    Texts are stripped first; candidates without instruction or output are left out. Other
+    columns come from the preferred candidate. Copies are reduced before the shuffle, so a text
+    repeated very often is no burden for one task.
+    """
+    texts = {c: strip(c) for c in ("instruction", "input", "output")} | {"input": F.coalesce(strip("input"), F.lit(""))}
+    whole = with_content_md5(candidates.withColumns(texts).where((F.col("instruction") != "") & (F.col("output") != "")))
+    kept = ("instruction", "input", "output", "tags", "source", "license", "created_at", "origin")
+    one = whole.groupBy("content_md5").agg(F.min_by(F.struct(*kept), F.struct("rank", "number", "name")).alias("one"), F.count("*").alias("n"))
+    return with_split(one.select("content_md5", "one.*", "n"), train, valid).drop("bucket")
+
+
+def stale_files(records: DataFrame, files: DataFrame) -> DataFrame:
+    """(file_path, file_hash_md5) of QA records whose file has changed or is missing, with their number of records.
+
+    Of several files at one path the latest counts, ties to the larger file_id. Repeated rows of
+    a qa_id count once: they are reduced by (file, qa_id) first, which spreads a file with
+    very many records over all tasks.
+    """
+    made = (records.groupBy("file_path", "file_hash_md5", "qa_id").count()
+            .groupBy("file_path", "file_hash_md5").agg(F.count("qa_id").alias("records")))
+    now = current_files(files).select(F.col("path").alias("file_path"), F.md5("content").alias("current_md5"))
+    status = F.when(F.col("current_md5").isNull(), F.lit("missing")).when(~F.col("current_md5").eqNullSafe(F.col("file_hash_md5")), F.lit("changed"))
+    return (made.join(now, "file_path", "left").withColumn("status", status).where("status is not null")
+            .select("file_path", "file_hash_md5", "status", "current_md5", "records"))
+
+
+def current_files(files: DataFrame) -> DataFrame:
+    """The latest file of each path; the choice is made without the files' contents."""
+    last = files.groupBy("path").agg(F.max_by("file_id", F.struct("modified_at", "file_id")).alias("file_id")).select("file_id")
+    return files.join(last, "file_id", "left_semi")
 
 
 ISO_MICROS = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{6}\+00:00\z"

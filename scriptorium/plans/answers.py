@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 from scriptorium.operators import answers as ans
 from scriptorium.operators import windows
+from scriptorium.operators.ledger import answer_missing, read_ledger
 from scriptorium.plans.documents import clean_markdown, tokenized_docs
-from scriptorium.session import load_table, utc_now
+from scriptorium.schemas import QA_RECORD
+from scriptorium.session import load_table, run_folder, stored_table, utc_now
+from scriptorium.sinks.jsonl import read_jsonl, write_jsonl
+from scriptorium.sources.files import path_exists
 
 
 def parse_answers(spark: SparkSession, base: str) -> DataFrame:
@@ -47,15 +51,13 @@ def window_answer_coverage(spark: SparkSession, base: str) -> DataFrame:
     """
     docs = windows.windows_per_doc(tokenized_docs(spark, base)).select("doc_key", "n_windows")
     a = ans.with_payload(ans.latest_answers(load_table(spark, base, "answers").where(F.col("source_format") == "md")))
-    ok_pairs = F.size(F.filter(F.coalesce("pairs", F.array()), lambda p: p["instruction"].isNotNull()
-                               & p["output"].isNotNull()))
-    per_window = a.select("doc_key", "window_idx", ok_pairs.alias("n_rec"))
+    per_window = a.select("doc_key", "window_idx", ans.record_count().alias("n_rec"))
     j = docs.join(per_window, "doc_key", "left")
     inside = (F.col("window_idx") >= 0) & (F.col("window_idx") < F.col("n_windows"))
     agg = j.groupBy("doc_key", "n_windows").agg(
         F.count(F.when(inside & (F.col("n_rec") > 0), 1)).alias("answered"),
         F.count(F.when(inside & (F.col("n_rec") == 0), 1)).alias("rejected"),
-        F.countDistinct(F.when(F.col("window_idx").isNotNull() & ~inside, F.col("window_idx"))).alias("orphan_answers"),
+        F.countDistinct(F.when((F.col("n_rec") > 0) & ~inside, F.col("window_idx"))).alias("orphan_answers"),
         F.coalesce(F.sum("n_rec"), F.lit(0)).alias("records"))
     return agg.select("doc_key", F.col("n_windows").cast("long").alias("windows"),
                       F.col("answered").cast("long"), F.col("rejected").cast("long"),
@@ -68,12 +70,32 @@ def generate_answers(spark: SparkSession, base: str, generator=ans.extractive_ge
     """Answers for every token window of the cleaned Markdown documents.
 
     ``generator`` is the caller's model call; the default is an offline extractive
-    stand-in so the chain runs without a model server.
+    stand-in so the chain runs without a model server. The answers are stored, so reading
+    the result again calls nothing.
     """
     w = windows.sliding_windows(tokenized_docs(spark, base), window=window, stride=stride)
     w = w.select(F.concat_ws(":", "doc_key", F.col("window_idx").cast("string")).alias("window_id"),
                  "doc_key", "window_idx", "window_text")
-    return ans.generate_answers(w, generator, keep=("doc_key", "window_idx"))
+    return stored_table(spark, ans.generate_answers(w, generator, keep=("doc_key", "window_idx")), "answers")
+
+
+def generate_missing_answers(spark: SparkSession, base: str, generator=ans.whole_window_generator, ledger: str | None = None,
+                             dataset: str | None = None, run_ts: _dt.datetime | None = None) -> DataFrame:
+    """QA records of windows that had no usable answer, as this run appends them to ``dataset``.
+
+    The model is called only for windows without a usable answer in the stored answers or in the
+    folder ``ledger``, which keeps all new ones. Records of the ledger that ``dataset`` (a folder of JSON
+    lines) doesn't hold yet are appended, also those of a run that was stopped before. A
+    second run calls the model for no window and appends nothing. Both folders are new ones
+    by default.
+    """
+    run_ts, ledger, dataset = run_ts or utc_now(), ledger or run_folder(spark, "ledger"), dataset or run_folder(spark, "qa-dataset")
+    answer_missing(spark, windows.sliding_windows(tokenized_docs(spark, base)), load_table(spark, base, "answers"), ledger, generator, run_ts)
+    found = ans.assemble_qa_records(read_ledger(spark, ledger), load_table(spark, base, "source_files"), load_table(spark, base, "pdf_meta"), run_ts)
+    existing = read_jsonl(spark, dataset, QA_RECORD) if path_exists(spark, dataset) else None
+    new = stored_table(spark, ans.new_records_only(found, existing), "new-records")
+    write_jsonl(new, dataset, "append")
+    return new
 
 
 def documents_to_qa_records(spark: SparkSession, base: str, generator=ans.extractive_generator,
@@ -94,7 +116,7 @@ def records_of_generated(spark: SparkSession, base: str, generated: DataFrame,
 
 __all__ = ["parse_answers", "qa_rejects", "record_ids", "token_usage", "qa_records",
            "answers_from_conversations", "window_answer_coverage", "generate_answers",
-           "documents_to_qa_records", "clean_markdown"]
+           "documents_to_qa_records", "generate_missing_answers", "clean_markdown"]
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -11,9 +11,10 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.observation import Observation
 
 from scriptorium.operators import answers as ans
-from scriptorium.operators import dataset
+from scriptorium.operators import curate, dataset
 from scriptorium.operators import records as rec
 from scriptorium.plans import answers, documents, epub, records
 from scriptorium.schemas import QA_RECORD
@@ -76,6 +77,29 @@ def curated_snapshot(spark: SparkSession, base: str, snapshot: str) -> None:
     write_snapshot(records.curate_qa_edits(spark, base), snapshot)
 
 
+def reviewed_snapshot(spark: SparkSession, base: str, snapshot: str) -> None:
+    """Write the whole dataset with its reviewed and new records as a new snapshot folder."""
+    write_snapshot(records.upsert_edits(spark, base), snapshot)
+
+
+def review_table(edits: DataFrame, table: str, new_table: str, buckets: int = 200, folder: str | None = None) -> None:
+    """Write the dataset ``table`` with ``edits`` applied as ``new_table``, stored in buckets of qa_id.
+
+    Once a table is stored in buckets, the next review joins it without a shuffle; only the edits move.
+    """
+    spark = edits.sparkSession
+    out = curate.upsert_edits(spark.table(table), edits).write.bucketBy(buckets, "qa_id").sortBy("qa_id")
+    (out.option("path", folder) if folder else out).saveAsTable(new_table)
+
+
+def release(spark: SparkSession, base: str, folder: str, run_ts: _dt.datetime | None = None) -> int:
+    """Write the training dataset to the new folder ``folder``, one subfolder of JSON lines for each split; returns its number of records."""
+    seen = Observation("released")
+    out = records.release_dataset(spark, base, run_ts).observe(seen, F.count(F.lit(1)).alias("n"))
+    out.write.partitionBy("split").option("ignoreNullFields", "true").json(folder)
+    return int(seen.get["n"])
+
+
 def dataset_splits(spark: SparkSession, base: str, folder: str) -> None:
     """Write train, valid and test as folders ``split=<name>`` of JSON lines."""
     out = dataset.split_dataset(load_table(spark, base, "qa_records")).drop("bucket")

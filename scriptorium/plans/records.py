@@ -91,6 +91,22 @@ def curate_qa_edits(spark: SparkSession, base: str) -> DataFrame:
     return curate.apply_edits(load_table(spark, base, "qa_records"), load_table(spark, base, "qa_edits"))
 
 
+def upsert_edits(spark: SparkSession, base: str) -> DataFrame:
+    """The whole QA dataset with all reviewed records written back, new ones added."""
+    return curate.upsert_edits(load_table(spark, base, "qa_records"), load_table(spark, base, "qa_edits"))
+
+
+def release_dataset(spark: SparkSession, base: str, run_ts: _dt.datetime | None = None) -> DataFrame:
+    """Sheet records, accepted entries and reviewed QA records as one dataset without duplicates, with splits."""
+    found = dataset.release_candidates(import_sheet_records(spark, base, run_ts), accepted_entries(spark, base), curate_qa_edits(spark, base))
+    return dataset.release_records(found).select("content_md5", "instruction", "input", "output", "tags", "source", "license", "created_at", "origin", "n", "split")
+
+
+def stale_source_files(spark: SparkSession, base: str) -> DataFrame:
+    """Source files that changed or vanished since QA records were made from them."""
+    return dataset.stale_files(load_table(spark, base, "qa_records"), load_table(spark, base, "source_files"))
+
+
 def source_file_profile(spark: SparkSession, base: str) -> DataFrame:
     return curate.source_file_profile(load_table(spark, base, "qa_records"))
 
@@ -270,3 +286,21 @@ SELECT * FROM (
          qa_id, instruction, input, output, source_file, file_path, file_hash_md5, created_at, license, source
   FROM qa_records)
 WHERE pos <= 10"""
+
+UPSERT_EDITS_SQL = """
+WITH win AS (SELECT * FROM qa_edits QUALIFY row_number() OVER (PARTITION BY qa_id ORDER BY edited_at DESC, edit_id DESC) = 1)
+SELECT r.qa_id, CASE WHEN w.qa_id IS NULL THEN r.instruction ELSE w.instruction END AS instruction,
+       CASE WHEN w.qa_id IS NULL THEN r.input ELSE w.input END AS input,
+       CASE WHEN w.qa_id IS NULL THEN r.output ELSE w.output END AS output,
+       source_file, file_path, file_hash_md5, created_at, license, source
+FROM qa_records r LEFT JOIN win w ON r.qa_id = w.qa_id
+UNION ALL
+SELECT qa_id, instruction, input, output, NULL, NULL, NULL, NULL, NULL, NULL FROM win
+WHERE qa_id NOT IN (SELECT qa_id FROM qa_records WHERE qa_id IS NOT NULL)"""
+
+STALE_SOURCE_FILES_SQL = """
+WITH now AS (SELECT path, md5(content) AS current_md5 FROM source_files
+             QUALIFY row_number() OVER (PARTITION BY path ORDER BY modified_at DESC, file_id DESC) = 1),
+     made AS (SELECT file_path, file_hash_md5, count(DISTINCT qa_id) AS records FROM qa_records GROUP BY ALL)
+SELECT file_path, file_hash_md5, CASE WHEN current_md5 IS NULL THEN 'missing' ELSE 'changed' END AS status, current_md5, records
+FROM made LEFT JOIN now ON file_path = path WHERE current_md5 IS DISTINCT FROM file_hash_md5"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "scriptorium", master: str | None = None,
@@ -70,6 +70,13 @@ def run_folder(spark: SparkSession, tag: str) -> str:
     return f"{checkpoint_root(spark)}/{tag}-{uuid.uuid4().hex}"
 
 
+def stored_table(spark: SparkSession, df: DataFrame, tag: str, *partitions: str) -> DataFrame:
+    """``df`` written to a fresh folder below the checkpoint root and read back, so that it is worked out once."""
+    path = run_folder(spark, tag)
+    df.write.partitionBy(*partitions).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def utc_now() -> _dt.datetime:
     """The run timestamp: current UTC time without time zone, microsecond precision."""
     return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)

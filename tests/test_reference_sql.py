@@ -20,6 +20,8 @@ CASES = {
     "dedup_md5": (records.dedup_md5, records.DEDUP_MD5_SQL),
     "split_dataset": (records.split_dataset, records.SPLIT_DATASET_SQL),
     "latest_edits": (records.latest_edits, records.LATEST_EDITS_SQL),
+    "upsert_edits": (records.upsert_edits, records.UPSERT_EDITS_SQL),
+    "stale_source_files": (records.stale_source_files, records.STALE_SOURCE_FILES_SQL),
     "curate_qa_edits": (records.curate_qa_edits, records.CURATE_QA_EDITS_SQL),
     "metadata_last_wins": (records.metadata_last_wins, records.METADATA_LAST_WINS_SQL),
     "dedup_path": (records.dedup_path, records.DEDUP_PATH_SQL),

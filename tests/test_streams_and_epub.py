@@ -26,6 +26,7 @@ def test_entry_stream_equals_batch_and_restarts_once(spark, odd, scratch_dir):
     lines = load_table(spark, odd, "entry_log")
     batch = records.accepted_entries(records.judge_entries(lines))
     assert bag(recs.collect()) == bag(batch.collect())
+    assert bag(rej.collect()) == bag(records.validate_entries(lines).where("not accepted").select("line_id", "reason").collect())
     assert recs.count() + rej.count() == lines.count()
     # A restart from the checkpoint with a new file adds that file's lines once.
     shutil.copy(os.path.join(odd, "entry_log.parquet"), os.path.join(src, "part-1.parquet"))
@@ -36,15 +37,21 @@ def test_entry_stream_equals_batch_and_restarts_once(spark, odd, scratch_dir):
     assert recs3.count() == recs2.count()
 
 
-def test_answer_stream_equals_batch(spark, small, scratch_dir):
+def test_answer_stream_equals_batch_in_any_order_and_after_a_restart(spark, small, scratch_dir):
     import datetime as dt
 
-    ts = dt.datetime(2026, 1, 2, 3, 4, 5, 6)
-    files, meta = load_table(spark, small, "source_files"), load_table(spark, small, "pdf_meta")
-    got, _ = answer_stream.qa_records_from_stream(spark, small, "answers.parquet", files, meta,
-                                                  os.path.join(scratch_dir, "job"), ts)
-    want = answer_plans.qa_records(spark, small, ts)
-    assert bag(got.collect()) == bag(want.collect())
+    ts, src, job = dt.datetime(2026, 1, 2, 3, 4, 5, 6), os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "job")
+    files, meta, answers = (load_table(spark, small, t) for t in ("source_files", "pdf_meta", "answers"))
+    seen = None
+    for part in (2, 0, 1):  # parts arrive out of order, each after a restart
+        one = answers.where(F.col("answer_id") % 3 == part)
+        one.coalesce(1).write.mode("append").parquet(src)
+        seen = one if seen is None else seen.unionByName(one)
+        for _ in range(2):  # a restart without new answers changes nothing
+            got, rejects = answer_stream.qa_records_from_stream(spark, src, "*.parquet", files, meta, job, ts)
+            assert bag(got.collect()) == bag(ans.assemble_qa_records(seen, files, meta, ts).collect())
+            assert bag(rejects.collect()) == bag(ans.qa_rejects(ans.latest_answers(seen)).collect())
+    assert bag(got.collect()) == bag(answer_plans.qa_records(spark, small, ts).collect())
 
 
 def test_rerun_appends_nothing(spark, small):
