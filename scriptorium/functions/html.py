@@ -35,6 +35,7 @@ class _Renderer(HTMLParser):
         self.heading = 0
         self.lists: list[list] = []
         self.item_prefix: str | None = None
+        self.items: list[int] = []  # columns at which the open list items' text starts
         self.quote = 0
         self.pre: list[str] | None = None
         self.links: list[tuple[int, str]] = []
@@ -57,11 +58,13 @@ class _Renderer(HTMLParser):
             self.add_block(text)
 
     def add_block(self, text: str, kind: str = "p") -> None:
-        """Add a block, with the list mark if it is the first of its item, and quote marks."""
+        """Add a block, with quote marks, and with the mark of its list item or below the item's text."""
         if self.item_prefix is not None:
             pad = " " * len(self.item_prefix)
             text = self.item_prefix + text.replace("\n", "\n" + pad)
             self.item_prefix, kind = None, "li"
+        elif self.items:
+            text = "\n".join(" " * self.items[-1] + x for x in text.split("\n"))
         if self.quote:
             text = "\n".join("> " * self.quote + x for x in text.split("\n"))
         self.blocks.append((kind, text))
@@ -105,11 +108,11 @@ class _Renderer(HTMLParser):
             self.lists.append([tag, 0])
         elif tag == "li":
             self.flush()
-            depth = max(len(self.lists), 1)
             kind = self.lists[-1] if self.lists else ["ul", 0]
             kind[1] += 1
             marker = f"{kind[1]}." if kind[0] == "ol" else "-"
-            self.item_prefix = "  " * (depth - 1) + marker + " "
+            self.item_prefix = " " * (self.items[-1] if self.items else 0) + marker + " "
+            self.items.append(len(self.item_prefix))
         elif tag == "blockquote":
             self.flush()
             self.quote += 1
@@ -154,6 +157,8 @@ class _Renderer(HTMLParser):
         elif tag == "li":
             self.flush()
             self.item_prefix = None
+            if self.items:
+                self.items.pop()
         elif tag == "blockquote":
             self.flush()
             self.quote = max(self.quote - 1, 0)

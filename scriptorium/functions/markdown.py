@@ -20,12 +20,14 @@ from scriptorium.functions.unicode import space_class
 CHAPTER_SEPARATOR = "\n\n---\n\n"
 LINE_END = re.compile("[\n\u2028\u2029]")
 MARKED_LINE = re.compile(r"(?P<indent>\s*)(?:(?P<heading>#+)|(?P<item>[-*]|\d+\.))(?P<rest>.*)", re.S)
+#: Rendered text has a blank behind each mark; without one, as in ``**Wort**`` or ``1.5``, it is text.
+SPACED_LINE = re.compile(MARKED_LINE.pattern.replace("(?P<rest>", r"(?=\s)(?P<rest>"), re.S)
 
 
-def typed_line(line: str) -> tuple[str, str]:
+def typed_line(line: str, marks: re.Pattern = MARKED_LINE) -> tuple[str, str]:
     """Kind of a line (blank, text, heading or item) and its normal form."""
     line = line.rstrip()
-    marked = MARKED_LINE.fullmatch(line)
+    marked = marks.fullmatch(line)
     if not marked:
         return ("text" if line else "blank"), line
     rest = marked["rest"].strip()
@@ -34,10 +36,16 @@ def typed_line(line: str) -> tuple[str, str]:
     return "item", f"{' ' * len(marked['indent'])}{marked['item']} {rest}"
 
 
-def tidy_lines(text: str) -> str:
-    """Markdown with normal headings and list items, and single blank lines around them."""
-    lines, before = [], "blank"
-    for kind, line in map(typed_line, LINE_END.split(text)):
+def tidy_lines(text: str, rendered: bool = False) -> str:
+    """Markdown with normal headings and list items, and single blank lines around them.
+
+    In ``rendered`` text only marks followed by a blank count, and code blocks stay as they are.
+    """
+    lines, before, code = [], "blank", False
+    for line in LINE_END.split(text):
+        fence = rendered and line.lstrip().startswith("```")
+        kind, line = ("text", line) if code or fence else typed_line(line, SPACED_LINE if rendered else MARKED_LINE)
+        code ^= fence
         if kind == before == "blank":
             continue
         if kind in ("heading", "item") and before != "blank" and not kind == before == "item":
@@ -54,6 +62,16 @@ def _tidy(texts: pd.Series) -> pd.Series:
     return texts.map(tidy_lines, na_action="ignore")
 
 
+@F.pandas_udf(T.StringType())
+def _tidy_rendered(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda text: tidy_lines(text, rendered=True), na_action="ignore")
+
+
+def clean_rendered(col) -> Column:
+    """As :func:`clean_markdown`, for Markdown that was rendered from HTML and so has proper marks."""
+    return _tidy_rendered(remove_control(_c(col)))
+
+
 def clean_markdown(col) -> Column:
     """Normalised Markdown of a text column.
 

@@ -56,7 +56,7 @@ def payload_of(js: str | None) -> dict:
     error) and return its qa_pairs with string fields; non-strings count as missing."""
     try:
         obj = json.loads(js, parse_constant=refuse_constant) if js else None
-    except ValueError:
+    except (ValueError, RecursionError):  # the latter for thousands of nested brackets
         obj = None
     if not isinstance(obj, dict):
         return {"parsed": False, "pairs": None}

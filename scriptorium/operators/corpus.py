@@ -37,7 +37,8 @@ def _count_pieces(specials: tuple[str, ...]):
             for content in pdf["content"]:
                 text = bytes(content).decode("utf-8", "ignore") if content is not None else ""
                 counts.update(p for p, special in pretokenize(text, specials) if not special)
-            yield pd.DataFrame({"piece": list(counts), "n": list(counts.values())})
+            if counts:  # a table without rows would have no text column
+                yield pd.DataFrame({"piece": list(counts), "n": list(counts.values())})
     return run
 
 
@@ -112,12 +113,12 @@ def corpus_stats(texts: DataFrame, low: float = RATIO_LOW, high: float = RATIO_H
     return _totals(texts, low, high).select("files", "chars", "tokens", "ratio", "ok")
 
 
-def corpus_stats_capped(texts: DataFrame, max_files: int | None = 1000,
-                        low: float = RATIO_LOW, high: float = RATIO_HIGH) -> DataFrame:
-    """As :func:`corpus_stats` over the first ``max_files`` paths (None: all files)."""
-    if max_files is not None:
-        texts = texts.orderBy("path").limit(max_files)
-    return corpus_stats(texts, low, high)
+def first_files(files: DataFrame, max_files: int | None) -> DataFrame:
+    """The first ``max_files`` files by path (None: all), chosen before any content is read."""
+    if max_files is None:
+        return files
+    chosen = files.select("path", "file_id").orderBy("path", "file_id").limit(max_files).select("file_id")
+    return files.join(chosen, "file_id", "left_semi")
 
 
 def corpus_stats_by_topic(texts: DataFrame, low: float = RATIO_LOW, high: float = RATIO_HIGH,

@@ -97,11 +97,9 @@ ISO_MICROS = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{6}\+00:00\z"
 def validate_schema(records: DataFrame, key: str = "qa_id") -> DataFrame:
     """(qa_id, rule) for every rule a row violates.
 
-    duplicate_id needs the count per id: a grouped count joined back on the id; the
-    count side has one row per id and is shuffled on the same key as the join.
+    All rules but duplicate_id are judged where a row is read. That one needs the count per
+    id, so only ids and the rules already violated are shuffled, no texts.
     """
-    dup = records.groupBy(key).agg((F.count(F.lit(1)) > 1).alias("_dup"))
-    r = records.join(dup, key, "left")
     rules = [
         ("instruction_missing", is_blank("instruction")),
         ("output_missing", is_blank("output")),
@@ -109,10 +107,12 @@ def validate_schema(records: DataFrame, key: str = "qa_id") -> DataFrame:
         ("source_file_missing", is_blank("source_file")),
         ("created_at_format", ~F.coalesce(F.col("created_at").rlike(ISO_MICROS), F.lit(False))),
         ("md5_format", ~F.coalesce(F.col("file_hash_md5").rlike(r"^[0-9a-f]{32}\z"), F.lit(False))),
-        ("duplicate_id", F.col("_dup")),
     ]
-    hits = F.array(*[F.when(cond, F.lit(name)) for name, cond in rules])
-    return (r.select(key, F.explode(F.filter(hits, lambda x: x.isNotNull())).alias("rule")))
+    hits = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]), lambda x: x.isNotNull())
+    judged = records.select(key, hits.alias("rules"))
+    ids = records.groupBy(key).agg((F.count(F.lit(1)) > 1).alias("again"))
+    repeated = F.when(F.col("again"), F.array(F.lit("duplicate_id"))).otherwise(F.array().cast("array<string>"))
+    return judged.join(ids, key, "left").select(key, F.explode(F.concat("rules", repeated)).alias("rule"))
 
 
 def _sep() -> str:

@@ -41,13 +41,13 @@ def explode_epub(items: DataFrame) -> DataFrame:
 
 
 def epub_rejects(items: DataFrame) -> DataFrame:
-    """(book_id, book_path, error) of books with a missing document or no document at all."""
+    """(book_id, book_path, error) of books that lack a document's text (missing_html) or have no document (no_document)."""
     per_book = items.groupBy("book_id").agg(
-        F.first("book_path").alias("book_path"),
+        F.min_by("book_path", "item_id").alias("book_path"),
         F.count(F.when(F.col("media_type") == XHTML, 1)).alias("docs"),
         F.count(F.when((F.col("media_type") == XHTML) & F.col("html").isNull(), 1)).alias("missing"))
-    error = (F.when(F.col("docs") == 0, F.lit("no document items"))
-             .when(F.col("missing") > 0, F.concat(F.col("missing").cast("string"), F.lit(" document item(s) without html"))))
+    error = (F.when(F.col("docs") == 0, F.lit("no_document"))
+             .when(F.col("missing") > 0, F.lit("missing_html")))
     return per_book.select("book_id", "book_path", error.alias("error")).where(F.col("error").isNotNull())
 
 

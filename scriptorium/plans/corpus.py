@@ -97,7 +97,9 @@ def corpus_stats(spark: SparkSession, base: str, low: float = corpus.RATIO_LOW,
 
 def corpus_stats_capped(spark: SparkSession, base: str, max_files: int | None = 1000,
                         low: float = corpus.RATIO_LOW, high: float = corpus.RATIO_HIGH) -> DataFrame:
-    return corpus.corpus_stats_capped(corpus_texts(spark, base), max_files, low, high)
+    """Corpus totals over the first files by path, as a quick check."""
+    files = corpus.first_files(corpus.corpus_files(load_table(spark, base, "source_files")), max_files)
+    return corpus.corpus_stats(corpus.corpus_text(files), low, high)
 
 
 def corpus_stats_by_topic(spark: SparkSession, base: str, low: float = corpus.RATIO_LOW,

@@ -52,13 +52,13 @@ def epub_to_markdown(spark: SparkSession, base: str) -> DataFrame:
                         h.html_to_markdown("html").alias("markdown"))
     joined = epub.join_chapters(chapters, text="markdown", order="order")
     return joined.select("doc_key", F.lit("epub").alias("source_format"),
-                         md.clean_markdown("text").alias("markdown"), "n_chapters")
+                         md.clean_rendered("text").alias("markdown"), "n_chapters")
 
 
 def pages_to_clean_markdown(spark: SparkSession, base: str) -> DataFrame:
     """Raw web pages rendered as Markdown and cleaned: (page_id, url, markdown)."""
     pages = load_table(spark, base, "pages")
-    return pages.select("page_id", "url", md.clean_markdown(h.html_to_markdown("html")).alias("markdown"))
+    return pages.select("page_id", "url", md.clean_rendered(h.html_to_markdown("html")).alias("markdown"))
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -12,6 +12,7 @@ import io
 import posixpath
 import zipfile
 import xml.etree.ElementTree as ET
+from urllib.parse import unquote
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -52,7 +53,7 @@ def package_items(path: str, data: bytes) -> list[dict]:
             media = e.get("media-type") or ""
             html = None
             if media in TEXT_TYPES:
-                name = posixpath.normpath(posixpath.join(base, href))
+                name = posixpath.normpath(posixpath.join(base, unquote(href)))
                 try:
                     html = z.read(name).decode("utf-8")
                 except (KeyError, UnicodeDecodeError):
