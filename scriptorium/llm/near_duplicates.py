@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scriptorium.llm.components import connected_components
-from scriptorium.llm.shingles import FACTORS, mix, shingle_hashes
-from scriptorium.llm.tables import broadcast_if_small, keep_table, write_table
+from scriptorium.llm.shingles import FACTORS, mix, shingle_hashes, text_words
+from scriptorium.llm.tables import broadcast_if_small, keep_table
 
 SIMILARITY = 0.8
 SKETCHES = 16
@@ -22,8 +22,11 @@ MINIMA = 3
 SMALL_GROUP = 64
 #: Documents that share a shingle are paired in blocks of about so many.
 PAIR_BLOCK = 256
-#: Share of equal first minima below which a pair isn't aligned: of pairs of similarity 0.8, one in four million has fewer than 4 of 16.
-LEAST_ESTIMATE = 0.25
+#: Share of its shingles that a text needs in common with another one. Of texts of similarity 0.8, one word in nine
+#: differs, each part of five shingles, so 4/9 are left where words were replaced; the margin is for short texts.
+SHARED_SHINGLES = 0.4
+#: Share of equal first minima below which a pair isn't aligned: of pairs with half of their shingles equal, one in 500 has fewer than 3 of 16.
+LEAST_ESTIMATE = 3 / SKETCHES
 #: Ids of this many documents (8 bytes each) may be sent to every task.
 BROADCAST_IDS = 500_000
 SKETCH = T.StructType().add("keys", T.ArrayType(T.LongType())).add("least", T.ArrayType(T.IntegerType()))
@@ -63,28 +66,39 @@ def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
-    """Shingles matched in order, as a share of all shingles of both texts.
+    """Words of two texts matched in order, as a share of all words of both.
 
-    Labelled shingles occur once in a text, so the best alignment is the longest rising
-    run of their places in ``b``. Only matches in the band around the diagonal that an
-    alignment of similarity ``least`` can reach are used; the result is exact from there
-    on, and below ``least`` otherwise.
+    The result is exact from ``least`` on, and below ``least`` otherwise. Texts that don't have
+    enough words in common at all are told apart by counting. The longest common sequence of
+    the others is found in the band around the diagonal that an alignment of that similarity
+    can't leave: word by word, ``ends`` keeps the least last place of a match of each length.
     """
-    if not len(a) or not len(b):
-        return float(len(a) == len(b))
-    _, in_a, in_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    band = max(len(a), len(b)) - least * (len(a) + len(b)) / (1 + least)
-    near = np.abs(in_a - in_b) <= band + 1e-9
-    places = in_b[near][np.argsort(in_a[near])]
-    if (places[1:] > places[:-1]).all():
-        matched = len(places)
-    else:
-        ends: list[int] = []  # least last place of a rising run, by its length
-        for place in places.tolist():
-            at = bisect.bisect_left(ends, place)
-            ends[at:at + 1] = [place]
-        matched = len(ends)
-    return matched / (len(a) + len(b) - matched)
+    n, m = len(a), len(b)
+    if not n or not m:
+        return float(n == m)
+    needed = least * (n + m) / (1 + least) - 1e-6
+    known, codes = np.unique(np.concatenate([a, b]), return_inverse=True)
+    counts = [np.bincount(part, minlength=len(known)) for part in (codes[:n], codes[n:])]
+    common = int(np.minimum(*counts).sum())
+    if common < needed:
+        return common / (n + m - common)
+    a, b, band = codes[:n], codes[n:], int(max(n, m) - needed)
+    short = min(n, m)
+    unlike = np.flatnonzero(a[:short] != b[:short])
+    head = int(unlike[0]) if len(unlike) else short
+    unlike = np.flatnonzero(a[::-1][:short - head] != b[::-1][:short - head])
+    tail = int(unlike[0]) if len(unlike) else short - head
+    places: dict[int, list[int]] = {}
+    for j, code in enumerate(b[head:m - tail].tolist()):
+        places.setdefault(code, []).append(j)
+    ends: list[int] = []
+    for i, code in enumerate(a[head:n - tail].tolist()):
+        held = places.get(code, ())
+        for j in reversed(held[bisect.bisect_left(held, i - band):bisect.bisect_right(held, i + band)]):
+            at = bisect.bisect_left(ends, j)
+            ends[at:at + 1] = [j]
+    matched = head + len(ends) + tail
+    return matched / (n + m - matched)
 
 
 @F.arrow_udf(T.ArrayType(T.LongType()))
@@ -100,8 +114,8 @@ def text_similarity(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa
         out = []
         for text, leader in zip(texts.to_pylist(), leaders.to_pylist(), strict=True):
             if last[0] != leader or last[1] is None:
-                last = (leader, shingle_hashes(leader))
-            out.append(aligned_similarity(shingle_hashes(text), last[1]))
+                last = (leader, text_words(leader))
+            out.append(aligned_similarity(text_words(text), last[1]))
         yield pa.array(out, pa.float64())
 
 
@@ -136,19 +150,22 @@ def _likely_pairs(members: DataFrame, sketches: DataFrame) -> DataFrame:
 
 
 def _rare_shingle_pairs(spark: SparkSession, texts: DataFrame) -> DataFrame:
-    """Pairs (doc, leader) of ``texts`` (doc, part, text) in different parts, among them all that are similar.
+    """Pairs (doc, leader) of ``texts`` (doc, part, text) in different parts: all that share ``SHARED_SHINGLES``, and few others.
 
-    With the shingles of every text in one order, rarest first, similar texts share one of
-    the first ``1 - SIMILARITY`` of each. The first one they share also leaves enough
-    shingles behind it in both texts to reach the similarity. What is common to many texts
-    comes last, so texts that only share a template are hardly ever paired.
+    With the shingles of every text in one order, similar texts share one of the first
+    ``1 - SHARED_SHINGLES`` of each. Shingles that no other part has come first in that order, then
+    the others, rarest first. So only shingles met in several parts need to be joined, and a
+    text that merely shares a passage or a template with others is never paired.
     """
     each = keep_table(spark, texts.select("doc", "part", F.explode(shingles("text")).alias("shingle")), "shingles")
-    counted = each.join(each.groupBy("shingle").agg(F.count("*").alias("texts")), "shingle")
-    ordered = counted.groupBy("doc", "part").agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("all")).withColumn("n", F.size("all"))
-    first = F.slice("all", 1, (F.col("n") - F.ceil(F.col("n") * SIMILARITY - 1e-6) + 1).cast("int"))
-    rare = keep_table(spark, ordered.select("doc", "part", "n", F.posexplode(first).alias("place", "one"))
-                      .where("one.texts > 1").select("doc", "part", (F.col("n") - F.col("place")).alias("rest"), "n", "one.shingle"), "rare-shingles")
+    across = each.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("part").alias("one"), F.max("part").alias("other")).where("one < other")
+    sizes = texts.select("doc", F.size(shingles("text")).alias("n"))
+    ordered = (each.join(across.select("shingle", "texts"), "shingle").groupBy("doc", "part")
+               .agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("all")).join(sizes, "doc"))
+    first = F.size("all") + 1 - F.ceil(F.col("n") * SHARED_SHINGLES - 1e-6)  # those before are shingles without a partner
+    taken = F.slice("all", 1, F.greatest(first, F.lit(0)).cast("int"))
+    rare = keep_table(spark, ordered.select("doc", "part", "n", F.size("all").alias("size"), F.posexplode(taken).alias("place", "one"))
+                      .select("doc", "part", (F.col("size") - F.col("place")).alias("rest"), "n", "one.shingle"), "rare-shingles")
     shared = rare.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("part").alias("one"), F.max("part").alias("other")).where("one < other")
     blocks = F.ceil(F.col("texts") / PAIR_BLOCK).cast("int")
     dealt = (rare.join(shared.select("shingle", blocks.alias("blocks")), "shingle").withColumn("block", F.pmod(F.xxhash64("doc"), "blocks").cast("int"))
@@ -158,7 +175,7 @@ def _rare_shingle_pairs(spark: SparkSession, texts: DataFrame) -> DataFrame:
 
     def partners(one: Column) -> Column:
         def similar(other: Column) -> Column:
-            enough = F.least(one["rest"], other["rest"]) >= (one["n"] + other["n"]) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
+            enough = F.least(one["rest"], other["rest"]) >= F.greatest(one["n"], other["n"]) * SHARED_SHINGLES - 1e-6
             return (other["doc"] < one["doc"]) & (other["part"] != one["part"]) & enough
 
         return F.transform(F.filter("all", similar), lambda other: F.struct(one["doc"].alias("doc"), other["doc"].alias("leader")))
@@ -203,8 +220,8 @@ def _ids(table: DataFrame) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Rows (doc_id, class_id), one for each row of ``docs``: texts that are copies or near copies.
 
-    Two texts are near copies if at least ``SIMILARITY`` of their five-word shingles match
-    in the same order; a class holds everything linked in this way, and its id is its
+    Two texts are near copies if at least ``SIMILARITY`` of their words match in the same
+    order; candidates share a sketch of their five-word shingles. A class holds everything linked in this way, and its id is its
     least doc_id. Equal texts are one class, whatever their length, and null counts as
     empty. Rows that repeat a doc_id get the class of its least text hash. Rows without a
     doc_id get a null class.

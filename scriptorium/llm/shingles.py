@@ -35,16 +35,21 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def text_words(text: str | None) -> np.ndarray:
+    """The hash of each word of a text, in order."""
+    words = (text or "").split()
+    return np.fromiter(map(word_hashes().__getitem__, words), np.uint64, len(words))
+
+
 def shingle_hashes(text: str | None) -> np.ndarray:
     """One hash for every five words in a row, repeated ones told apart by their occurrence.
 
     A text of one to four words is one shingle; a text without words has none.
     """
-    words = (text or "").split()
-    hashes = np.fromiter(map(word_hashes().__getitem__, words), np.uint64, len(words))
-    n = max(1, len(words) - SHINGLE_WORDS + 1) if words else 0
-    if 0 < len(words) < SHINGLE_WORDS:
-        hashes = np.concatenate([hashes, np.zeros(SHINGLE_WORDS - len(words), np.uint64)])
+    hashes = text_words(text)
+    n = max(1, len(hashes) - SHINGLE_WORDS + 1) if len(hashes) else 0
+    if 0 < len(hashes) < SHINGLE_WORDS:
+        hashes = np.concatenate([hashes, np.zeros(SHINGLE_WORDS - len(hashes), np.uint64)])
     shingles = np.zeros(n, np.uint64)
     for i, factor in enumerate(FACTORS):
         shingles += hashes[i:n + i] * factor

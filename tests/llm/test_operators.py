@@ -122,7 +122,7 @@ def test_near_duplicates_among_unlike_texts_that_share_a_passage(spark, monkeypa
     for i in range(60):
         own = words(100 + i, 60)
         texts += [" ".join(passage + own), " ".join([*passage, *own[:-3], "new", "end"])][:1 + i % 2]
-    shingles = [nd.shingle_hashes(text) for text in texts]
+    shingles = [nd.text_words(text) for text in texts]
     want = {(i, j) for i, a in enumerate(shingles) for j in range(i) if nd.aligned_similarity(a, shingles[j]) >= nd.SIMILARITY}
     assert len(want) == 30
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
@@ -153,7 +153,7 @@ def test_near_duplicates_in_large_groups_are_all_found(spark, monkeypatch):
     for i in range(400):  # pairs just similar enough, among texts that share most of their words
         own = words(100 + i, 50)
         texts += [" ".join(template + own), " ".join([*template[:80], "new", *template[81:], *own[:-13], *words(900 + i, 13)])]
-    found = [nd.shingle_hashes(text) for text in texts]
+    found = [nd.text_words(text) for text in texts]
     want = {(2 * i + 1, 2 * i) for i in range(400)}
     assert all(nd.aligned_similarity(found[i], found[j]) >= nd.SIMILARITY for i, j in want)
     assert nd.aligned_similarity(found[0], found[2]) < nd.SIMILARITY
