@@ -291,7 +291,7 @@ def test_window_answer_coverage(spark, base):
         s["records"] += good
         if 0 <= w < n_win[doc]:
             s["answered" if good else "rejected"] += 1
-        else:
+        elif good:
             s["orphan"].add(w)
     want = [(k, n_win[k], s["answered"], s["rejected"], n_win[k] - s["answered"] - s["rejected"], len(s["orphan"]),
              s["records"]) for k, s in stats.items()]
