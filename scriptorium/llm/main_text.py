@@ -22,10 +22,13 @@ SPACED = frozenset("br td th".split())
 ASIDE = frozenset("head nav footer aside form menu button select dialog search".split())
 #: Elements whose nesting is followed.
 HOLDERS = (BLOCKS | ASIDE | {"span"}) - {"hr"}
-#: Words in class and id names of parts around an article.
-ASIDE_NAME = re.compile(r"""(?<![a-z])(?:ads?|advert\w*|adsense|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notices?|notification|
-    popup|modal|overlay|newsletter|subscri\w*|signup|login|paywall|menu|nav\w*|breadcrumbs?|sidebar|side|widget|masthead|footer|
-    comments?|commentlist|respond|disqus|replies|share|sharing|social|related|recommend\w*|toolbar|topbar|pagination|skip)(?![a-z])""", re.X)
+#: Class and id names of parts around an article; a name counts with words of place or form too, as in 'left-sidebar' or 'ad_box'.
+ASIDE_WORDS = frozenset("""ad ads advert advertisement adverts advertising adsense banner sponsor sponsored sponsors promo promotion cookie cookies consent
+    gdpr notice notices notification popup modal overlay newsletter subscribe subscription signup login paywall menu nav navbar navigation breadcrumb
+    breadcrumbs sidebar widget widgets masthead footer comment comments commentlist respond disqus replies share sharing social related
+    recommended recommendations toolbar topbar pagination skip""".split())
+FORM_WORDS = frozenset("""site page main top bottom left right upper lower side primary secondary box container wrapper wrap inner outer area block section
+    region panel bar list links link items item group row column content header posts post articles buttons icons text""".split())
 ASIDE_ROLE = re.compile(r"""role\s*=\s*["']?(?:navigation|banner|contentinfo|complementary|search|dialog|alert|form|menu)\b""", re.I)
 NAME = re.compile(r"""\b(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
@@ -33,16 +36,23 @@ HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidde
 MARKS = {"main": 1, "article": 2}
 WINDOW = 3
 SURGE = 80
+#: What a mark adds to a line with text of its own: too little for a surge without text.
+MARKED = 25
 
 
 def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
     if name in ASIDE or name == "header" and not in_article:
         return True
-    if not attributes or name in ("html", "body", "main"):
+    if not attributes or name in ("html", "body", "main", "article"):
         return False
-    names = " ".join(a or b or c for a, b, c in NAME.findall(attributes))
-    spaced = re.sub(r"([a-z])([A-Z])", r"\1 \2", names).replace("_", " ").lower()
-    return bool(ASIDE_NAME.search(spaced) or ASIDE_ROLE.search(attributes) or HIDDEN.search(attributes))
+    names = " ".join(a or b or c for a, b, c in NAME.findall(attributes)).split()
+    return bool(any(map(_names_aside, names)) or ASIDE_ROLE.search(attributes) or HIDDEN.search(attributes))
+
+
+def _names_aside(name: str) -> bool:
+    """Whether a whole class or id name tells a part beside the article; 'has-sidebar' and 'comments-open' don't."""
+    words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower()))
+    return bool(words & ASIDE_WORDS) and words <= ASIDE_WORDS | FORM_WORDS
 
 
 def text_lines(page: str) -> list[tuple[str, int, int]]:
@@ -50,12 +60,16 @@ def text_lines(page: str) -> list[tuple[str, int, int]]:
     lines: list[tuple[str, int, int]] = []
     parts: list[str] = []
     opened: list[tuple[str, int, int]] = [("", 0, 0)]  # element, whether beside the article, mark
+    titles: list[int] = []
     in_link = linked = position = 0
+    titled = False
 
     def end_line() -> None:
-        nonlocal linked
+        nonlocal linked, titled
         text = " ".join("".join(parts).split())
         if text:
+            titles.extend([len(lines)] * titled)
+            titled = False
             lines.append((text, max(0, len(text) - linked), opened[-1][2]))
         parts.clear()
         linked = 0
@@ -91,7 +105,11 @@ def text_lines(page: str) -> list[tuple[str, int, int]]:
             _, beside, mark = opened[-1]
             beside = int(beside or _is_aside(name, attributes, mark > 0))
             opened.append((name, beside, mark if beside else max(mark, MARKS.get(name, 0))))
+            titled = titled or name == "h1" and not beside
     end_line()
+    for i in reversed(titles):  # a title belongs to the text that follows it
+        if i + 1 < len(lines):
+            lines[i] = (*lines[i][:2], max(lines[i][2], lines[i + 1][2]))
     return lines
 
 
@@ -115,17 +133,19 @@ def main_text(page: str | None) -> str:
     Menus, headers, footers, sidebars, notices, adverts, forms, comments, scripts and
     styles are left out with their markup. Lines weigh as much as they have characters
     outside links, and the text from surge to dive stays. Where a page marks its article,
-    each marked line weighs more by enough for a surge. Marked lines and all others have a
-    distribution each, so dense text outside the marks stays too, as on pages that mark only
-    teasers, and a few words beside a marked article don't join it. A page without a dense
-    place keeps all its lines. A null or empty page gives ''.
+    marked lines with text of their own weigh a little more, so short ones in it stay; lists of
+    links end it all the same. Marked lines and all others have a distribution each, so dense
+    text outside the marks stays too, as on pages that mark only teasers, and a few words beside
+    a marked article don't join it. A page without a dense place keeps its marked lines, or all
+    if it has none. A null or empty page gives ''.
     """
     lines = text_lines(page or "")
     best = max((mark for _, _, mark in lines), default=0)
-    added = SURGE if best else 0
-    marked = dense_lines([size + added if mark == best else 0 for _, size, mark in lines])
+    added = MARKED if best else 0
+    marked = dense_lines([size + added if mark == best and size else 0 for _, size, mark in lines])
     others = dense_lines([size if mark != best else 0 for _, size, mark in lines])
-    keep = sorted([*(i for i in marked if lines[i][2] == best), *(i for i in others if lines[i][2] != best)]) or range(len(lines))
+    keep = sorted([*(i for i in marked if lines[i][2] == best), *(i for i in others if lines[i][2] != best)])
+    keep = keep or [i for i, (_, _, mark) in enumerate(lines) if mark == best]
     return "\n\n".join(lines[i][0] for i in keep)
 
 

@@ -58,18 +58,20 @@ def mix_sources(spark: SparkSession, docs: DataFrame, weights: dict[str, float]
     its source's repetition rate, by inverting it at a hash of the seed and the document,
     so a run that is repeated, in part or whole, draws the same. Rows come out dealt to
     partitions and sorted by ``mix_order``, a hash of document and copy; ``mix_copy``
-    counts copies from 0. All columns of ``docs`` are kept.
+    counts copies from 0. All other columns of ``docs`` are kept; columns of these two names are
+    replaced.
 
     A null source is a source of its own; weights given by name leave it out. A null text
     counts as empty. Repeated rows get the same number of copies each; rows without a key
     are told apart by their text. No documents give no rows.
     """
     rates = repetition_rates(spark, docs, weights, flatten, text, source)
-    steps = rates.select(F.col("source").alias("mix_source"), poisson_steps(F.col("rate")).alias("mix_steps"))
+    steps = rates.select("source", poisson_steps(F.col("rate")).alias("steps"))
     name = F.coalesce(F.col(key).cast("string"), F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
-    drawn = docs.join(broadcast_if_small(steps), docs[source].eqNullSafe(F.col("mix_source")))
-    copies = F.size(F.filter("mix_steps", lambda step: step <= unit_hash(seed, name)))
-    return (drawn.withColumn("mix_copy", F.explode(F.slice(F.sequence(F.lit(0), copies), F.lit(1), copies)))
-            .withColumn("mix_order", F.xxhash64(F.lit(seed + 1), name, "mix_copy"))
-            .drop("mix_source", "mix_steps")
+    kept = [c for c in docs.columns if c not in ("mix_copy", "mix_order")]
+    rows = docs.select(F.struct(*kept).alias("row"), F.col(source).alias("name"), unit_hash(seed, name).alias("draw"), name.alias("hashed"))
+    drawn = rows.join(broadcast_if_small(steps), F.col("name").eqNullSafe(F.col("source")))
+    copies = F.size(F.filter("steps", lambda step: step <= F.col("draw")))
+    copied = drawn.select("row", "hashed", F.explode(F.slice(F.sequence(F.lit(0), copies), F.lit(1), copies)).alias("mix_copy"))
+    return (copied.select("row.*", "mix_copy", F.xxhash64(F.lit(seed + 1), "hashed", "mix_copy").alias("mix_order"))
             .repartition("mix_order").sortWithinPartitions("mix_order", "mix_copy"))

@@ -22,9 +22,6 @@ MINIMA = 3
 SMALL_GROUP = 64
 #: Documents that share a shingle are paired in blocks of about so many.
 PAIR_BLOCK = 256
-#: Share of its shingles that a text needs in common with another one. Of texts of similarity 0.8, one word in nine
-#: differs, each part of five shingles, so 4/9 are left where words were replaced; the margin is for short texts.
-SHARED_SHINGLES = 0.4
 #: Share of equal first minima below which a pair isn't aligned: of pairs with half of their shingles equal, one in 500 has fewer than 3 of 16.
 LEAST_ESTIMATE = 3 / SKETCHES
 #: Ids of this many documents (8 bytes each) may be sent to every task.
@@ -150,10 +147,10 @@ def _likely_pairs(members: DataFrame, sketches: DataFrame) -> DataFrame:
 
 
 def _rare_shingle_pairs(spark: SparkSession, texts: DataFrame) -> DataFrame:
-    """Pairs (doc, leader) of ``texts`` (doc, part, text) in different parts: all that share ``SHARED_SHINGLES``, and few others.
+    """Pairs (doc, leader) of ``texts`` (doc, part, text) in different parts: all whose shingles are similar, and few others.
 
-    With the shingles of every text in one order, similar texts share one of the first
-    ``1 - SHARED_SHINGLES`` of each. Shingles that no other part has come first in that order, then
+    With the shingles of every text in one order, texts that have ``SIMILARITY`` of their shingles
+    in common share one of the first ``1 - SIMILARITY`` of each. Shingles that no other part has come first in that order, then
     the others, rarest first. So only shingles met in several parts need to be joined, and a
     text that merely shares a passage or a template with others is never paired.
     """
@@ -162,7 +159,7 @@ def _rare_shingle_pairs(spark: SparkSession, texts: DataFrame) -> DataFrame:
     sizes = texts.select("doc", F.size(shingles("text")).alias("n"))
     ordered = (each.join(across.select("shingle", "texts"), "shingle").groupBy("doc", "part")
                .agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("all")).join(sizes, "doc"))
-    first = F.size("all") + 1 - F.ceil(F.col("n") * SHARED_SHINGLES - 1e-6)  # those before are shingles without a partner
+    first = F.size("all") + 1 - F.ceil(F.col("n") * SIMILARITY - 1e-6)  # those before are shingles without a partner
     taken = F.slice("all", 1, F.greatest(first, F.lit(0)).cast("int"))
     rare = keep_table(spark, ordered.select("doc", "part", "n", F.size("all").alias("size"), F.posexplode(taken).alias("place", "one"))
                       .select("doc", "part", (F.col("size") - F.col("place")).alias("rest"), "n", "one.shingle"), "rare-shingles")
@@ -175,7 +172,7 @@ def _rare_shingle_pairs(spark: SparkSession, texts: DataFrame) -> DataFrame:
 
     def partners(one: Column) -> Column:
         def similar(other: Column) -> Column:
-            enough = F.least(one["rest"], other["rest"]) >= F.greatest(one["n"], other["n"]) * SHARED_SHINGLES - 1e-6
+            enough = F.least(one["rest"], other["rest"]) >= (one["n"] + other["n"]) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
             return (other["doc"] < one["doc"]) & (other["part"] != one["part"]) & enough
 
         return F.transform(F.filter("all", similar), lambda other: F.struct(one["doc"].alias("doc"), other["doc"].alias("leader")))

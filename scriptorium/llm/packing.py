@@ -14,23 +14,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scriptorium.functions.tokens import GPT2_PATTERN, char_to_byte
 from scriptorium.llm.segments import balanced_batches, evenly_spaced
 from scriptorium.llm.tables import keep_table
 
-#: Python form of the split that byte-level BPE files name ByteLevel with use_regex.
-BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = "array<struct<start: bigint, length: bigint, ids_crc32: bigint>>"
 RUNS = "length bigint, first_rank bigint, n bigint, first_sequence bigint, offset bigint"
 RANK_GROUP_ROWS = 20_000
-#: Texts of about this many characters are split and encoded together.
-BATCH_CHARS = 1 << 23
-
-
-def _byte_of_character() -> dict[str, int]:
-    """Bytes by the visible characters that stand for them in byte-level vocabularies."""
-    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in visible]
-    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+#: Texts of about this many bytes are split and encoded together.
+BATCH_BYTES = 1 << 23
 
 
 class ByteLevelIds:
@@ -46,9 +38,9 @@ class ByteLevelIds:
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        byte = _byte_of_character()
+        byte = char_to_byte()
         ranks = {bytes(map(byte.__getitem__, token)): i for token, i in spec["model"]["vocab"].items() if token not in special}
-        self.encoding = tiktoken.Encoding(path, pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self.encoding = tiktoken.Encoding(path, pat_str=GPT2_PATTERN, mergeable_ranks=ranks, special_tokens=special)
         self.special = tuple(special)
         self.opens = np.zeros(max([*ranks.values(), *special.values()]) + 1, bool)  # tokens that begin with a blank
         self.opens[[i for token, i in ranks.items() if token[:1] == b" "]] = True
@@ -58,7 +50,7 @@ class ByteLevelIds:
 
     def text_ids(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text; special strings in a text give their special ids."""
-        for batch in balanced_batches(texts, BATCH_CHARS):
+        for batch in balanced_batches(texts, BATCH_BYTES):
             plain = [self._plain(text) for text in batch]
             known = self._spaced_ids([text for text, ok in zip(batch, plain, strict=True) if ok])
             for text, ok in zip(batch, plain, strict=True):

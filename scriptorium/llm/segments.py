@@ -16,7 +16,7 @@ from collections.abc import Iterable
 SAFE_BLANK = re.compile(r" (?<=\S )(?=\S)")
 # White space other than the blank and the line feed.
 RARE_SPACE = re.compile("[\t\x0b-\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-BATCH_CHARS = 1 << 18
+BATCH_BYTES = 1 << 18
 TABLE_SEGMENTS = 800_000
 
 
@@ -36,15 +36,16 @@ def safe_segments(text: str) -> list[str]:
     return text.split(" ") if evenly_spaced(text) else SAFE_BLANK.split(text)
 
 
-def balanced_batches(texts: Iterable[str], limit: int = BATCH_CHARS) -> Iterable[list[str]]:
-    """Lists of texts of about ``limit`` characters together; a longer text stands alone."""
+def balanced_batches(texts: Iterable[str], limit: int = BATCH_BYTES) -> Iterable[list[str]]:
+    """Lists of texts of about ``limit`` bytes (UTF-8) together; a longer text stands alone."""
     batch, size = [], 0
     for text in texts:
-        if batch and size + len(text) > limit:
+        more = len(text) if text.isascii() else len(text.encode())
+        if batch and size + more > limit:
             yield batch
             batch, size = [], 0
         batch.append(text)
-        size += len(text) + 1
+        size += more + 1
     if batch:
         yield batch
 
@@ -67,9 +68,10 @@ class LengthTable:
 
     def _learn(self, segments: set[str]) -> None:
         """Add segments; a word and the full stop or comma that ends it never share a token,
-        and that mark is one token."""
+        and that mark is one token. Words whose lower case ends in no letter, as that of a dotted
+        capital I does, are left to the tokenizer."""
         known = self.known
-        ended = [s for s in segments if s[-1:] in (".", ",") and s[:-1].isalpha()]
+        ended = [s for s in segments if s[-1:] in (".", ",") and s[:-1].isalpha() and s[:-1].lower()[-1].isalpha()]
         self._encode((segments.difference(ended) | {s[:-1] for s in ended}) - known.keys())
         known.update((s, known[s[:-1]] + 1) for s in ended)
 

@@ -18,16 +18,21 @@ from pyspark.sql import types as T
 from scriptorium.llm.labels import labelled_sample
 
 #: Documents of each label that serve as examples.
-EXAMPLES = 1_500
+EXAMPLES = 1_000
 NEIGHBOURS = 15
 BLOCK = 64
+FIRST_BLOCKS = 6
+#: Words whose telling term a worker remembers.
+KNOWN_WORDS = 500_000
 WORD = re.compile(r"[^\W\d_]+")
 STEMS = range(3, 11)
 #: A term is tested by the texts that hold it at least so many times.
 LEVELS = (1, 2, 4)
 #: Chance that any term at all is chosen though toxic and clean texts hold it equally often.
 CHANCE = 0.01
-#: Similarity that speaks for the share of toxic texts among those without any term.
+#: Share of the weight of a text's other words that tells them apart; the rest is for their number.
+WORDS_SHARE = 0.1
+#: Similarity that speaks for the share of toxic texts among all.
 DOUBT = 0.05
 SCORE = T.StructType().add("score", T.DoubleType()).add("evidence", T.ArrayType(T.StringType()))
 
@@ -86,80 +91,143 @@ def choose_terms(sample: list[tuple[str, int]]) -> list[str]:
     return chosen
 
 
+def word_counts(text: str | None) -> Counter:
+    """How often each word occurs in a text, in lower case."""
+    return Counter(WORD.findall((text or "").lower()))
+
+
+class ToldWords(dict):
+    """The place of the telling term that each word is a form of, or -1; of several the longest counts."""
+
+    def __init__(self, terms: list[str]):
+        self.forms = sorted(((term, i) for i, term in enumerate(terms)), key=lambda form: (not form[0].endswith("*"), -len(form[0])))
+
+    def __missing__(self, word: str) -> int:
+        if len(self) >= KNOWN_WORDS:
+            self.clear()
+        place = self[word] = next((i for term, i in self.forms if word == term or term[-1] == "*" and word.startswith(term[:-1]) and len(word) >= len(term)), -1)
+        return place
+
+    def __reduce__(self):
+        return _told_words, (self.forms,)
+
+
+def _told_words(forms: list[tuple[str, int]]) -> ToldWords:
+    found = ToldWords([])
+    found.forms = forms
+    return found
+
+
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All numbers from each start up to its end, one range after the other."""
+    sizes = ends - starts
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 class ExampleIndex:
-    """Block-max inverted index of labelled examples.
+    """Block-max inverted index of labelled examples over all of their words.
 
-    Each term lists its examples in blocks of ``BLOCK`` with the block's largest weight. A
-    search visits blocks in order of the best cosine they could hold and stops when that is
-    below the worst of the nearest found, so the result is exact.
+    A text is a vector of the telling terms, the number of its other words, and each of its
+    words with a small weight; so texts are nearest that hold the same telling terms as densely,
+    and among those the ones with the same words. Each term lists its examples in blocks of
+    ``BLOCK`` with the block's largest weight; terms that every block holds several times are
+    kept as full rows of weights instead. A search opens the blocks that could hold the best
+    cosines first, and of the others only those that could still beat the worst of the
+    nearest found, so the result is exact.
     """
 
     def __init__(self, sample: list[tuple[str, int]], totals: dict[int, int]):
         self.terms = choose_terms(sample)
-        self.place = {term: i for i, term in enumerate(self.terms)}
-        stems = sorted((t for t in self.terms if t.endswith("*")), key=len, reverse=True)
-        whole = [t for t in self.terms if not t.endswith("*")]
-        forms = [rf"({t[:-1]})[^\W\d_]+" for t in stems] + [rf"({t})(?![^\W\d_])" for t in whole]
-        self.pattern = re.compile(r"(?<![^\W\d_])(?:" + "|".join(forms) + ")") if forms else None
-        self.form_terms = [self.place[t] for t in (*stems, *whole)]
-        self.others = len(self.terms)  # place of all other words, which count together
-        counts = [self.term_counts(text) for text, _ in sample]
-        seen = Counter(term for terms in counts for term in terms) | {self.others: len(sample)}
-        self.idf = np.array([np.log(1 + len(sample) / (1 + seen[i])) for i in range(len(self.terms) + 1)])
-        labels = np.array([label for _, label in sample], int)
-        share = {label: totals.get(label, 0) / max(1, (labels == label).sum()) for label in (0, 1)}
-        votes = np.array([share[label] for label in labels])
-        bare = np.array([not terms for terms in counts], bool)
-        self.base = float((votes * labels)[bare].sum() / votes[bare].sum()) if bare.any() else 0.5
-        rows = np.flatnonzero(~bare)
-        self.labels, self.votes = labels[rows], votes[rows] / max(votes.mean(), 1e-12) if len(rows) else votes[rows]
-        blocks = -(-len(rows) // BLOCK)
-        self.postings: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
-        self.most = np.zeros((len(self.terms) + 1, blocks))
-        lists: dict[tuple[int, int], list[tuple[int, float]]] = {}
-        for i, row in enumerate(rows):
-            for term, weight in self.vector(counts[row]).items():
-                lists.setdefault((term, i // BLOCK), []).append((i % BLOCK, weight))
-        for (term, block), found in lists.items():
-            self.postings[term, block] = np.array([x[0] for x in found]), np.array([x[1] for x in found])
-            self.most[term, block] = max(x[1] for x in found)
-
-    def term_counts(self, text: str) -> dict[int, int]:
-        """Occurrences of each term by its place, and of all other words; nothing for a text without any term."""
-        found = Counter(match.lastindex for match in self.pattern.finditer(text.lower())) if self.pattern else {}
-        counts = {self.form_terms[form - 1]: n for form, n in found.items()}
-        others = len(text.split()) - sum(counts.values()) if counts else 0
-        return counts | {self.others: others} if others > 0 else counts
-
-    def vector(self, counts: dict[int, int]) -> dict[int, float]:
-        """Unit vector of the terms: (1 + ln count) times inverse document frequency."""
-        weights = {term: (1 + np.log(n)) * self.idf[term] for term, n in sorted(counts.items())}
-        norm = np.sqrt(sum(w * w for w in weights.values()))
-        return {term: w / norm for term, w in weights.items()}
-
-    def nearest(self, query: dict[int, float], count: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
+        self.told = ToldWords(self.terms)
+        self.others = len(self.terms)  # place of the number of other words; the words themselves follow
+        self.words: dict[str, int] = {}
+        held = [word_counts(text) for text, _ in sample]
+        seen = Counter(word for words in held for word in words)
+        self.words = {word: self.others + 1 + i for i, word in enumerate(seen)}
+        told = Counter(term for words in held for term in self.term_counts(words))
+        counts = [*(told[i] for i in range(self.others)), len(sample), *seen.values()]
+        self.idf = np.log(1 + len(sample) / (1 + np.array(counts)))
+        self.labels = np.array([label for _, label in sample], int)
+        share = {label: totals.get(label, 0) / max(1, (self.labels == label).sum()) for label in (0, 1)}
+        votes = np.array([share[label] for label in self.labels], float)
+        self.votes = votes / max(votes.mean(), 1e-12) if len(sample) else votes
+        self.base = float((self.votes * self.labels).sum() / self.votes.sum()) if self.votes.any() else 0.5
+        vectors = [self.vector(words) for words in held]
+        terms = np.concatenate([np.zeros(0, int), *(v[0] for v in vectors)])
+        examples = np.repeat(np.arange(len(vectors)), [len(v[0]) for v in vectors])
+        weights = np.concatenate([np.zeros(0), *(v[1] for v in vectors)])
+        common = np.flatnonzero(np.bincount(terms, minlength=len(self.idf)) * BLOCK > 8 * len(vectors))
+        self.row = np.full(len(self.idf), -1)
+        self.row[common] = np.arange(len(common))
+        self.rows, whole = np.zeros((len(common), len(vectors))), self.row[terms] >= 0
+        self.rows[self.row[terms[whole]], examples[whole]] = weights[whole]
+        terms, examples, weights = terms[~whole], examples[~whole], weights[~whole]
+        order = np.lexsort((examples, terms))
+        terms, self.examples, self.weights = terms[order], examples[order], weights[order]
+        blocks = self.examples // BLOCK
+        self.starts = np.flatnonzero(np.concatenate([[True], (terms[1:] != terms[:-1]) | (blocks[1:] != blocks[:-1])])[:len(terms)])
+        self.ends = np.append(self.starts[1:], len(terms))[:len(self.starts)]
+        self.blocks = blocks[self.starts]
+        self.most = np.maximum.reduceat(self.weights, self.starts) if len(terms) else np.zeros(0)
+        self.first = np.searchsorted(terms[self.starts], np.arange(len(self.idf) + 1))
+
+    def term_counts(self, words: Counter) -> dict[int, int]:
+        """Occurrences of each telling term among the words of a text, by the term's place."""
+        found: Counter = Counter()
+        for word, n in words.items():
+            place = self.told[word]
+            if place >= 0:
+                found[place] += n
+        return dict(sorted(found.items()))
+
+    def vector(self, found: Counter) -> tuple[np.ndarray, np.ndarray]:
+        """Places and weights of the unit vector of a text's words: (1 + ln count) times inverse document frequency."""
+        told = self.term_counts(found)
+        others = found.total() - sum(told.values())
+        known = [(self.words[w], n) for w, n in found.items() if w in self.words]
+        places, counts = np.array([*told.items(), *known], int).reshape(-1, 2).T
+        weights = (1 + np.log(counts)) * self.idf[places]
+        words, count = slice(len(told), None), (1 + np.log(others)) * self.idf[self.others] if others else 0.0
+        length = np.sqrt((weights[words] ** 2).sum())
+        weights[words] *= count * np.sqrt(WORDS_SHARE) / max(length, 1e-12)
+        count *= np.sqrt(1 - WORDS_SHARE)
+        norm = np.sqrt((weights ** 2).sum() + count ** 2)
+        return np.append(places, self.others), np.append(weights, count) / max(norm, 1e-12)
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, count: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the nearest examples, ties to the smaller place."""
-        bounds = sum(weight * self.most[term] for term, weight in query.items())
+        rows = self.row[terms]
+        common = np.zeros(len(self.rows))
+        common[rows[rows >= 0]] = weights[rows >= 0]
+        sums = common @ self.rows
+        terms, weights = terms[rows < 0], weights[rows < 0]
+        lists = _ranges(self.first[terms], self.first[terms + 1])
+        weights = np.repeat(weights, self.first[terms + 1] - self.first[terms])
+        blocks = self.blocks[lists]
+        starts = np.arange(0, len(sums), BLOCK)
+        bounds = np.bincount(blocks, weights * self.most[lists], len(starts)) + (np.maximum.reduceat(sums, starts) if len(starts) else 0)
+        order = np.argsort(-bounds, kind="stable")
         places, scores = np.zeros(0, int), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or len(scores) == count and bounds[block] < scores[-1]:
+        for chosen in (order[:FIRST_BLOCKS], order[FIRST_BLOCKS:]):
+            least = scores[-1] - 1e-12 if len(scores) == count else 1e-12
+            chosen = chosen[bounds[chosen] >= least]
+            if not len(chosen):
                 break
-            found = np.zeros(BLOCK)
-            for term, weight in query.items():
-                if (term, block) in self.postings:
-                    at, values = self.postings[term, block]
-                    found[at] += weight * values
-            hits = np.flatnonzero(found)
-            places, scores = np.concatenate([places, hits + block * BLOCK]), np.concatenate([scores, found[hits]])
+            wanted = np.zeros(len(bounds), bool)
+            wanted[chosen] = True
+            at = wanted[blocks]
+            found = lists[at]
+            held = _ranges(self.starts[found], self.ends[found])
+            sums += np.bincount(self.examples[held], np.repeat(weights[at], self.ends[found] - self.starts[found]) * self.weights[held], len(sums))
+            hits = np.flatnonzero(np.repeat(wanted, BLOCK)[:len(sums)] & (sums >= least))
+            places, scores = np.concatenate([places, hits]), np.concatenate([scores, sums[hits]])
             best = np.lexsort((places, -scores))[:count]
             places, scores = places[best], scores[best]
         return places, scores
 
-    def score(self, counts: dict[int, int]) -> float:
-        """Share of toxic votes of the nearest examples, each weighted by its cosine."""
-        if not counts:
-            return self.base
-        places, scores = self.nearest(self.vector(counts))
+    def score(self, words: Counter) -> float:
+        """Share of toxic votes of the examples nearest to a text with these words, each weighted by its cosine."""
+        places, scores = self.nearest(*self.vector(words))
         votes = scores * self.votes[places]
         return float(((votes * self.labels[places]).sum() + DOUBT * self.base) / (votes.sum() + DOUBT))
 
@@ -168,29 +236,23 @@ def toxicity_scorer(docs: DataFrame, labels: DataFrame, outside: Column, text: s
     """A function of a text column: struct of score (how likely toxic, 0 to 1) and evidence (terms found).
 
     Examples are up to ``EXAMPLES`` documents of each value of ``labels.toxic``, leaving out
-    those in ``outside``. Texts are compared over the terms that set toxic examples apart and
-    the number of all other words, so it matters how densely a text holds them.
-    Votes of each label count as much as the label has documents, so scores are shares of
-    toxic texts, not of examples. A text without any such term, also a null or empty one,
-    gets the share of toxic ones among labelled texts without them.
+    those in ``outside``. Every text is searched with all of its words; terms that set toxic
+    examples apart weigh most, and how densely a text holds them. Votes of each label count as
+    much as the label has documents, so scores are shares of toxic texts, not of examples. A
+    text without words, also a null one, gets the share of toxic ones among all labelled texts.
+    Repeated rows get equal scores; very long texts take part whole.
     """
     totals = {row["label"]: row["count"] for row in labels.where(~outside).groupBy(F.col("toxic").cast("int").alias("label")).count().where("label in (0, 1)").collect()}
     index = ExampleIndex(labelled_sample(docs, labels, "toxic", outside, EXAMPLES, text, key), totals)
 
     @F.arrow_udf(SCORE)
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known: dict[tuple, float] = {}  # many texts have the same few terms
         for texts in batches:
             scores, evidence = [], []
             for text in texts.to_pylist():
-                counts = index.term_counts(text or "")
-                same = tuple(sorted(counts.items()))
-                if same not in known:
-                    if len(known) > 100_000:
-                        known.clear()
-                    known[same] = index.score(counts)
-                scores.append(known[same])
-                evidence.append([index.terms[term] for term, _ in same if term != index.others])
+                words = word_counts(text)
+                scores.append(index.score(words))
+                evidence.append([index.terms[term] for term in index.term_counts(words)])
             yield pa.StructArray.from_arrays([pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.string()))], ["score", "evidence"])
 
     return score

@@ -21,11 +21,12 @@ from scriptorium.llm.neighbours import nearest_neighbours
 from scriptorium.llm.packing import best_fit_runs, pack_documents
 from scriptorium.llm.quality import fit_quality, marginals, score_texts
 from scriptorium.llm.token_counts import with_token_counts
-from scriptorium.llm.toxicity import ExampleIndex
+from scriptorium.llm.toxicity import ExampleIndex, word_counts
 from scriptorium.llm.urls import judge_urls
 
 DOCS = "doc_id long, text string, source string, n_tokens string"
-ODD_TEXTS = [None, "", " ", "a", "two  blanks\t tab \n\n line", "x" * 50_000, "日本 語　テ é é", "<|endoftext|> a<|endoftext|>", "it's 12.5, ok. ok, " * 3000]
+ODD_TEXTS = [None, "", " ", "a", "two  blanks\t tab \n\n line", "x" * 50_000, "日本 語　テ é é", "<|endoftext|> a<|endoftext|>", "it's 12.5, ok. ok, " * 3000,
+             "x İ. y aİ, İİ. b É. ß, ŉ. ǰ, ΐ."]
 
 
 @pytest.fixture(scope="module")
@@ -101,6 +102,10 @@ def test_mixing_reaches_the_weights(spark):
 def test_mixing_takes_odd_rows(spark, odd_docs):
     assert mix_sources(spark, odd_docs).columns[:4] == odd_docs.columns
     assert mix_sources(spark, odd_docs, {}).count() == 0
+    clash = odd_docs.withColumns({c: F.lit("x") for c in ("mix_source", "mix_copy", "row", "steps", "name", "draw")})
+    mixed = mix_sources(spark, clash)
+    assert mixed.columns == [c for c in clash.columns if c != "mix_copy"] + ["mix_copy", "mix_order"]
+    assert mixed.drop("mix_copy", "mix_order").distinct().count() > 0 and mixed.where("row != 'x' or name != 'x'").count() == 0
 
 
 def test_near_duplicates(spark):
@@ -217,13 +222,15 @@ def test_toxic_examples_are_searched_exactly():
     clean = [" ".join(words(i + 1000, 20)) for i in range(90)]
     index = ExampleIndex([*((t, 1) for t in toxic), *((t, 0) for t in clean)], {0: 900, 1: 90})
     assert {t.rstrip("*")[:4] for t in index.terms} == {"nast", "vile"}
-    query = index.vector(index.term_counts("so nasty and vile and nasty"))
-    places, scores = index.nearest(query)
-    every = [index.vector(index.term_counts(t)) for t in toxic]
-    cosines = np.array([sum(query.get(k, 0) * w for k, w in v.items()) for v in every])
-    want = np.lexsort((np.arange(90), -cosines))[:15]
-    assert np.allclose(scores, cosines[want])
-    assert index.score(index.term_counts("a nasty text")) > 0.5 > index.score(index.term_counts("")) >= 0
+    every = [index.vector(word_counts(t)) for t in [*toxic, *clean]]
+    assert all(abs((weights ** 2).sum() - 1) < 1e-9 for _, weights in every)
+    for text in ("so nasty and vile and nasty", toxic[7], clean[3], clean[3] + " nasty", "unknown"):  # all words take part, in toxic texts and others
+        places, scores = index.nearest(*index.vector(word_counts(text)))
+        query = dict(zip(*index.vector(word_counts(text)), strict=True))
+        cosines = np.array([sum(query.get(k, 0) * w for k, w in zip(*v, strict=True)) for v in every])
+        want = np.lexsort((np.arange(180), -cosines.round(12)))[:15]
+        assert np.allclose(scores, cosines[want]) and text not in toxic + clean or places[0] == (toxic + clean).index(text)
+    assert index.score(word_counts("a nasty text")) > 0.5 > index.score(word_counts("")) >= 0
 
 
 def test_toxic_texts_of_a_small_language_are_found():
@@ -234,7 +241,7 @@ def test_toxic_texts_of_a_small_language_are_found():
     toxic = [*(" ".join([*words(i, 60), "nasty", "nasty"]) for i in range(300)), *(rare(i + 400, 5) for i in range(20))]
     clean = [*(" ".join(words(i + 1000, 60)) for i in range(400)), *(rare(i + 2000, 1) for i in range(10))]
     index = ExampleIndex([*((t, 1) for t in toxic), *((t, 0) for t in clean)], {0: 4100, 1: 320})
-    assert index.score(index.term_counts(rare(5000, 5))) > 0.5 > index.score(index.term_counts(rare(5001, 1)))
+    assert index.score(word_counts(rare(5000, 5))) > 0.5 > index.score(word_counts(rare(5001, 1)))
 
 
 def test_url_verdicts(spark):
@@ -281,8 +288,27 @@ def test_main_text():
     assert main_text("a < b <") == "a < b <"
 
 
+def test_class_names_count_as_a_whole():
+    prose = "Some words of the text. " * 9
+    for tag in ('article class="post comments-open"', 'div class="content has-sidebar"', 'section id="ad-free"', 'article id="main-banner"'):
+        assert main_text(f"<{tag}><p>{prose}</p></{tag.split()[0]}>") == prose.strip()
+    for tag in ('div class="x sidebar"', 'div id="leftSidebar"', 'ul class="ad_box-2"', 'div class="post-comments"'):
+        assert main_text(f"<p>{prose}</p><{tag}><p>{prose}</p></{tag.split()[0]}>") == prose.strip()
+
+
+def test_title_before_the_article_stays():
+    prose = "Some words of the text. " * 9
+    assert main_text(f"<main><h1>Title</h1><article><p>{prose}</p></article></main>") == f"Title\n\n{prose.strip()}"
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_the_distribution_ends_the_text_with_and_without_marks(tag):
+    prose, links = "Some words of the text. " * 9, "".join(f'<li><a href="{i}">Another text {i}</a></li>' for i in range(5))
+    assert main_text(f"<{tag}><p>{prose}</p><p>Short end.</p><ul>{links}</ul><p>More</p></{tag}>") == f"{prose.strip()}\n\nShort end."
+
+
 def test_main_text_outside_of_marked_teasers():
     # Made-up page whose article tags mark teasers only.
     prose = " ".join(words(1, 60))
     page = f"<main><h1>Title</h1><p>{prose}<p>{prose}</main><div><article><h2>More</h2></article></div>"
-    assert main_text(page) == f"Title\n\n{prose}\n\n{prose}\n\nMore"
+    assert main_text(page) == f"Title\n\n{prose}\n\n{prose}"
