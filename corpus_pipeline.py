@@ -33,7 +33,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose nearest labelled examples are not toxic."""
+    """Documents whose nearest labelled examples are not toxic; one without text stays."""
     score = toxicity_scorer(load_table(spark, folder, "documents"), load_table(spark, folder, "labels"), F.lit(False))
     return docs.where(score("text")["score"] < MOST_TOXICITY)
 
@@ -46,20 +46,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """
     text, order = F.coalesce("text", F.lit("")), F.struct(F.col("doc_id").isNull(), "doc_id")
     copies = docs.groupBy(F.xxhash64(text).alias("h1"), F.xxhash64(F.lit(1), text).alias("h2")).agg(F.min_by(F.struct(*docs.columns), order).alias("row"))
-    texts = keep_table(spark, copies.select(F.monotonically_increasing_id().alias("text_id"), "row.*"), "texts")
-    classes = near_duplicate_classes(spark, texts, key="text_id").withColumnRenamed("doc_id", "text_id")
+    texts = keep_table(spark, copies.select(F.monotonically_increasing_id().alias("text_id"), "row"), "texts")
+    named = texts.select("text_id", "row.doc_id", "row.text")
+    classes = near_duplicate_classes(spark, named, key="text_id").withColumnRenamed("doc_id", "text_id")
     least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_id"))
-    kept = texts.select("text_id", "doc_id").join(classes, "text_id").groupBy("class_id").agg(least.alias("least")).select("least.text_id")
-    return texts.join(kept, "text_id", "left_semi").select(docs.columns)
+    kept = named.select("text_id", "doc_id").join(classes, "text_id").groupBy("class_id").agg(least.alias("least")).select("least.text_id")
+    return texts.join(kept, "text_id", "left_semi").select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents repeated to the sources' target shares, in random order."""
+    """Documents repeated to the sources' target shares, in random order; one without text counts as one character."""
     return mix_sources(spark, docs).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The pieces of all documents with their places in sequences of 1024 tokens."""
+    """The pieces of all documents with their places in sequences of 1024 tokens; one without text is its end token."""
     return pack_documents(spark, docs, tokenizer_path(BYTE_TOKENIZER))
 
 
