@@ -17,13 +17,11 @@ from pyspark.sql import types as T
 
 from scriptorium.llm.labels import labelled_sample
 
-#: Documents of each label that serve as examples.
-EXAMPLES = 1_000
+#: Documents of each label to learn telling terms from, and how many of them serve as examples.
+LEARNED, EXAMPLES = 1_500, 500
 NEIGHBOURS = 15
 BLOCK = 64
 FIRST_BLOCKS = 6
-#: Words whose telling term a worker remembers.
-KNOWN_WORDS = 500_000
 WORD = re.compile(r"[^\W\d_]+")
 STEMS = range(3, 11)
 #: A term is tested by the texts that hold it at least so many times.
@@ -96,28 +94,6 @@ def word_counts(text: str | None) -> Counter:
     return Counter(WORD.findall((text or "").lower()))
 
 
-class ToldWords(dict):
-    """The place of the telling term that each word is a form of, or -1; of several the longest counts."""
-
-    def __init__(self, terms: list[str]):
-        self.forms = sorted(((term, i) for i, term in enumerate(terms)), key=lambda form: (not form[0].endswith("*"), -len(form[0])))
-
-    def __missing__(self, word: str) -> int:
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        place = self[word] = next((i for term, i in self.forms if word == term or term[-1] == "*" and word.startswith(term[:-1]) and len(word) >= len(term)), -1)
-        return place
-
-    def __reduce__(self):
-        return _told_words, (self.forms,)
-
-
-def _told_words(forms: list[tuple[str, int]]) -> ToldWords:
-    found = ToldWords([])
-    found.forms = forms
-    return found
-
-
 def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """All numbers from each start up to its end, one range after the other."""
     sizes = ends - starts
@@ -138,9 +114,12 @@ class ExampleIndex:
 
     def __init__(self, sample: list[tuple[str, int]], totals: dict[int, int]):
         self.terms = choose_terms(sample)
-        self.told = ToldWords(self.terms)
+        order = sorted(sample, key=lambda example: zlib.crc32(example[0].encode()))
+        sample = [example for label in (0, 1) for example in [x for x in order if x[1] == label][:EXAMPLES]]
+        self.heads: dict[str, list[tuple[str, bool, int]]] = {}  # telling terms by their first letters, longest first
+        for i, term in sorted(enumerate(self.terms), key=lambda x: (not x[1].endswith("*"), -len(x[1]))):
+            self.heads.setdefault(term.rstrip("*")[:STEMS[0]], []).append((term.rstrip("*"), term.endswith("*"), i))
         self.others = len(self.terms)  # place of the number of other words; the words themselves follow
-        self.words: dict[str, int] = {}
         held = [word_counts(text) for text, _ in sample]
         seen = Counter(word for words in held for word in words)
         self.words = {word: self.others + 1 + i for i, word in enumerate(seen)}
@@ -174,18 +153,20 @@ class ExampleIndex:
     def term_counts(self, words: Counter) -> dict[int, int]:
         """Occurrences of each telling term among the words of a text, by the term's place."""
         found: Counter = Counter()
-        for word, n in words.items():
-            place = self.told[word]
-            if place >= 0:
-                found[place] += n
+        for word in words:
+            for term, longer, place in self.heads.get(word[:STEMS[0]], ()):
+                if word.startswith(term) and longer == (len(word) > len(term)):
+                    found[place] += words[word]
+                    break
         return dict(sorted(found.items()))
 
     def vector(self, found: Counter) -> tuple[np.ndarray, np.ndarray]:
         """Places and weights of the unit vector of a text's words: (1 + ln count) times inverse document frequency."""
         told = self.term_counts(found)
         others = found.total() - sum(told.values())
-        known = [(self.words[w], n) for w, n in found.items() if w in self.words]
-        places, counts = np.array([*told.items(), *known], int).reshape(-1, 2).T
+        known = [w for w in found if w in self.words]
+        places = np.array([*told, *map(self.words.__getitem__, known)], int)
+        counts = np.array([*told.values(), *map(found.__getitem__, known)], float)
         weights = (1 + np.log(counts)) * self.idf[places]
         words, count = slice(len(told), None), (1 + np.log(others)) * self.idf[self.others] if others else 0.0
         length = np.sqrt((weights[words] ** 2).sum())
@@ -235,15 +216,15 @@ class ExampleIndex:
 def toxicity_scorer(docs: DataFrame, labels: DataFrame, outside: Column, text: str = "text", key: str = "doc_id"):
     """A function of a text column: struct of score (how likely toxic, 0 to 1) and evidence (terms found).
 
-    Examples are up to ``EXAMPLES`` documents of each value of ``labels.toxic``, leaving out
-    those in ``outside``. Every text is searched with all of its words; terms that set toxic
+    Terms are learned from up to ``LEARNED`` documents of each value of ``labels.toxic``, leaving out
+    those in ``outside``; ``EXAMPLES`` of them, chosen by a hash, are the ones searched. Every text is searched with all of its words; terms that set toxic
     examples apart weigh most, and how densely a text holds them. Votes of each label count as
     much as the label has documents, so scores are shares of toxic texts, not of examples. A
     text without words, also a null one, gets the share of toxic ones among all labelled texts.
     Repeated rows get equal scores; very long texts take part whole.
     """
     totals = {row["label"]: row["count"] for row in labels.where(~outside).groupBy(F.col("toxic").cast("int").alias("label")).count().where("label in (0, 1)").collect()}
-    index = ExampleIndex(labelled_sample(docs, labels, "toxic", outside, EXAMPLES, text, key), totals)
+    index = ExampleIndex(labelled_sample(docs, labels, "toxic", outside, LEARNED, text, key), totals)
 
     @F.arrow_udf(SCORE)
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
