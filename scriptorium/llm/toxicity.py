@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from scriptorium.llm.labels import labelled_sample
 
 #: Documents of each label to learn telling terms from, and how many of them serve as examples.
-LEARNED, EXAMPLES = 1_500, 500
+LEARNED, EXAMPLES = 1_500, 400
 NEIGHBOURS = 15
 BLOCK = 64
 FIRST_BLOCKS = 6

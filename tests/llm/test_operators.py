@@ -222,14 +222,16 @@ def test_toxic_examples_are_searched_exactly():
     clean = [" ".join(words(i + 1000, 20)) for i in range(90)]
     index = ExampleIndex([*((t, 1) for t in toxic), *((t, 0) for t in clean)], {0: 900, 1: 90})
     assert {t.rstrip("*")[:4] for t in index.terms} == {"nast", "vile"}
-    every = [index.vector(word_counts(t)) for t in [*toxic, *clean]]
+    examples = [t for part in (clean, toxic) for t in sorted(part, key=lambda t: zlib.crc32(t.encode()))]
+    every = [index.vector(word_counts(t)) for t in examples]
     assert all(abs((weights ** 2).sum() - 1) < 1e-9 for _, weights in every)
     for text in ("so nasty and vile and nasty", toxic[7], clean[3], clean[3] + " nasty", "unknown"):  # all words take part, in toxic texts and others
         places, scores = index.nearest(*index.vector(word_counts(text)))
         query = dict(zip(*index.vector(word_counts(text)), strict=True))
         cosines = np.array([sum(query.get(k, 0) * w for k, w in zip(*v, strict=True)) for v in every])
         want = np.lexsort((np.arange(180), -cosines.round(12)))[:15]
-        assert np.allclose(scores, cosines[want]) and text not in toxic + clean or places[0] == (toxic + clean).index(text)
+        assert np.allclose(scores, cosines[want])
+        assert text not in examples or places[0] == examples.index(text)
     assert index.score(word_counts("a nasty text")) > 0.5 > index.score(word_counts("")) >= 0
 
 
