@@ -8,7 +8,7 @@ import numpy as np
 import xxhash
 
 SHINGLE_WORDS = 5
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 200_000
 #: Odd 64-bit constants of the xxHash and SplitMix algorithms.
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5], np.uint64)
 
