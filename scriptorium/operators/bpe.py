@@ -10,6 +10,7 @@ from __future__ import annotations
 import functools
 import heapq
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -91,10 +92,11 @@ def _has_pair(sy: list[str], a: str, b: str) -> bool:
     return any(x == a and y == b for x, y in zip(sy, sy[1:]))
 
 
-def speculate(words: list[tuple[list[str], int]], steps: int,
-              first: tuple[str, str] | None = None) -> list[tuple[str, str]]:
+def speculate(words: list[tuple[list[str], int]], steps: int, first: tuple[str, str] | None = None,
+              known: dict[tuple[str, str], int] | None = None) -> list[tuple[str, str]]:
     """One-merge-at-a-time BPE over a sample of words (symbols, n): its next ``steps``
-    merges, ties to the smaller pair. ``first`` forces the first merge."""
+    merges, ties to the smaller pair. ``first`` forces the first merge. ``known`` has counts of
+    pairs over all words, from which the sample's are then brought up to date."""
     syms = [list(sy) for sy, _ in words]
     ns = [int(n) for _, n in words]
     counts: dict = defaultdict(int)
@@ -103,6 +105,7 @@ def speculate(words: list[tuple[list[str], int]], steps: int,
         for p in zip(sy, sy[1:]):
             counts[p] += ns[w]
             where[p].add(w)
+    counts.update(known or {})
     heap = [(-c, p[0], p[1]) for p, c in counts.items()]
     heapq.heapify(heap)
     out: list[tuple[str, str]] = []
@@ -116,13 +119,14 @@ def speculate(words: list[tuple[list[str], int]], steps: int,
             break
         out.append(best)
         a, b = best
+        counts[best] = 0 if known else counts[best]  # what is left of it are words outside of the sample
         for w in list(where.get(best, ())):
             old = Counter(zip(syms[w], syms[w][1:]))
             syms[w] = merge_symbols(syms[w], a, b)
             new = Counter(zip(syms[w], syms[w][1:]))
             for p in old.keys() | new.keys():
                 d = (new[p] - old[p]) * ns[w]
-                if d:
+                if d and not (known and p == best):
                     counts[p] += d
                     heapq.heappush(heap, (-counts[p], p[0], p[1]))
                 if new[p]:
@@ -345,19 +349,8 @@ def base_vocab(counts: DataFrame, specials: list[str]) -> list[tuple[str, int, b
     return vocab
 
 
-def disjoint_pairs(listed: list[tuple[str, str, int]]) -> list[tuple[str, str]]:
-    """Of pairs by falling count, those that share no symbol with one before them and have
-    at least half the first one's count."""
-    chosen, used = [], set()
-    for a, b, n in listed:
-        if 2 * n >= listed[0][2] and not used & {a, b}:
-            chosen.append((a, b))
-            used |= {a, b}
-    return chosen
-
-
 def train_bpe(counts: DataFrame, specials: list[str], vocab_size: int = 50000, exact: bool = True,
-              batch: int = 1024, sample: int = 200_000, top: int = 4096, checkpoint_every: int = 4,
+              batch: int = 1024, fast_batch: int = 4096, sample: int = 200_000, top: int = 4096, checkpoint_every: int = 4,
               max_rounds: int | None = None) -> TrainedBPE:
     """Train merges over a word-count table (piece, n) until ``vocab_size`` tokens or no
     pair is left.
@@ -365,9 +358,10 @@ def train_bpe(counts: DataFrame, specials: list[str], vocab_size: int = 50000, e
     ``exact=True`` gives the one-merge-at-a-time result (ties: smaller pair by symbol
     text): each round speculates up to ``batch`` merges on the ``sample`` most frequent
     words and keeps the prefix that :func:`verify` proves on the full table.
-    ``exact=False`` takes in each round, from the counts of all words, the most frequent
-    pairs that share no symbol and are at least half as frequent as the first: an
-    approximation that needs fewer and cheaper passes.
+    ``exact=False`` starts each round from the counts of all words too, but then takes up to
+    ``fast_batch`` speculated merges unproven. Rare words catch up with the next round's counts;
+    where the sample holds all words the result is the exact one. That takes fewer rounds, and
+    each reads the words once less.
     """
     if vocab_size <= 0:
         raise ValueError("vocab_size must be positive")
@@ -375,7 +369,9 @@ def train_bpe(counts: DataFrame, specials: list[str], vocab_size: int = 50000, e
     seen = {t for t, _, _ in vocab}
     words = _multi_symbol(word_table(counts)).persist(StorageLevel.MEMORY_AND_DISK)
     merges: list[tuple[str, str]] = []
-    rounds, steps = 0, min(batch, 64)
+    head = words.orderBy(F.desc("n"), "s").limit(sample).collect()  # merged here as the table is
+    sampled = _Partition([r.s for r in head], [r.n for r in head])
+    rounds, steps = 0, min(batch, 64) if exact else fast_batch
     while len(vocab) < vocab_size and (max_rounds is None or rounds < max_rounds):
         pc = pair_counts(words).persist(StorageLevel.MEMORY_AND_DISK)
         lead = pc.orderBy(F.desc("n"), "left", "right").limit(top + 1).collect()
@@ -385,14 +381,14 @@ def train_bpe(counts: DataFrame, specials: list[str], vocab_size: int = 50000, e
         listed = [(r.left, r.right, int(r.n)) for r in lead[:top]]
         bound = (lead[top].left, lead[top].right, int(lead[top].n)) if len(lead) > top else None
         room = vocab_size - len(vocab)
+        known = None if exact else {(a, b): n for a, b, n in listed}
+        spec = speculate([(sy, n) for sy, n in zip(sampled.syms, sampled.ns, strict=True) if len(sy) > 1], min(steps, room), listed[0][:2], known)
         if exact:
-            head = words.orderBy(F.desc("n"), "s").limit(sample).collect()
-            spec = speculate([(r.s[1:-1].split(SEP), int(r.n)) for r in head], min(steps, room), first=listed[0][:2])
             keep = verify(words, pc, spec, listed, bound)
             chosen = spec[:keep]
             steps = min(batch, steps * 2) if keep == len(spec) else max(16, keep * 2)
         else:
-            chosen = disjoint_pairs(listed)[:min(batch, room)]
+            chosen = spec
         pc.unpersist()
         if not chosen:
             break
@@ -403,6 +399,9 @@ def train_bpe(counts: DataFrame, specials: list[str], vocab_size: int = 50000, e
             if a + b not in seen:
                 seen.add(a + b)
                 vocab.append((a + b, len(vocab), False))
+        for a, b in chosen:
+            for _ in sampled.merge(a, b):
+                pass
         rounds += 1
         nxt = _multi_symbol(apply_merges(words, chosen)).persist(StorageLevel.MEMORY_AND_DISK)
         if rounds % checkpoint_every == 0:
@@ -486,12 +485,11 @@ ENCODED = T.ArrayType(T.IntegerType())
 def encode_col(pieces: Column, ranks: dict, ids: dict, unk_id: int | None) -> Column:
     """Token ids of a pieces column (array<struct<piece, special>>).
 
-    Each Python worker keeps a cache of encoded pieces (the word-type cache), so a
-    frequent word is encoded once per worker, not once per occurrence; nothing is
-    shuffled.
+    Each task keeps a cache of encoded pieces over all of its batches, so a frequent word is
+    encoded once per task, not once per occurrence; nothing is shuffled.
     """
     @F.pandas_udf(ENCODED)
-    def _enc(rows: pd.Series) -> pd.Series:
+    def _enc(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         @functools.lru_cache(maxsize=1 << 18)
         def piece_ids(p: str) -> tuple:
             out = []
@@ -515,7 +513,8 @@ def encode_col(pieces: Column, ranks: dict, ids: dict, unk_id: int | None) -> Co
                     out.extend(piece_ids(p))
             return out
 
-        return rows.map(one)
+        for rows in batches:
+            yield rows.map(one)
 
     return _enc(pieces)
 
@@ -526,14 +525,15 @@ PIECE_IDS = T.ArrayType(T.ArrayType(T.IntegerType()))
 def encode_pieces_col(pieces: Column, ranks: dict, ids: dict, unk_id: int | None) -> Column:
     """Token ids per piece (array<array<int>>), so callers can cut between pieces."""
     @F.pandas_udf(PIECE_IDS)
-    def _enc(rows: pd.Series) -> pd.Series:
+    def _enc(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         @functools.lru_cache(maxsize=1 << 18)
         def piece_ids(p: str, special: bool) -> tuple:
             toks = [p] if special else _bpe(p, ranks)
             return tuple(i for i in (ids.get(t, unk_id) for t in toks) if i is not None)
 
-        return rows.map(lambda arr: [] if arr is None else
-                        [list(piece_ids(x["piece"], bool(x["special"]))) for x in arr])
+        for rows in batches:
+            yield rows.map(lambda arr: [] if arr is None else
+                           [list(piece_ids(x["piece"], bool(x["special"]))) for x in arr])
 
     return _enc(pieces)
 

@@ -195,10 +195,40 @@ def train_tokenizer(spark: SparkSession, base: str, vocab_size: int = 50000) ->
 
 
 def train_bpe_fast(spark: SparkSession, base: str, vocab_size: int = 50000) -> DataFrame:
-    """(token, id, is_special): approximate BPE taking many disjoint merges per round."""
+    """(token, id, is_special): approximate BPE taking thousands of merges per round."""
     return trained_tokenizer(spark, base, vocab_size, exact=False).vocab_df(spark)
 
 
+def vocabulary_overlap(one: DataFrame, other: DataFrame) -> DataFrame:
+    """How alike two vocabularies are: (n_one, n_other, shared, share), share of all tokens of both."""
+    sides = one.select("token", F.lit(1).alias("one"), F.lit(0).alias("other")).unionByName(other.select("token", F.lit(0).alias("one"), F.lit(1).alias("other")))
+    held = sides.groupBy("token").agg(F.max("one").alias("one"), F.max("other").alias("other"))
+    counts = held.agg(F.sum("one").alias("n_one"), F.sum("other").alias("n_other"), F.sum(F.col("one") * F.col("other")).alias("shared"), F.count("*").alias("all"))
+    return counts.select("n_one", "n_other", "shared", (F.col("shared") / F.col("all")).alias("share"))
+
+
+def check_trained_tokenizer(spark: SparkSession, base: str, tokenizer: str | None = None, root: str = "corpus",
+                            low: float = corpus.RATIO_LOW, high: float = corpus.RATIO_HIGH) -> DataFrame:
+    """(check, ok, value): ids used twice, specials that aren't one token, and tokens per character.
+
+    ``tokenizer`` is the folder of a stored tokenizer, by default one trained on the corpus now;
+    it is read from there. ``root`` names the corpus, a folder or a single file. Without any
+    character the ratio and its verdict are null.
+    """
+    folder = tokenizer or trained_tokenizer(spark, base).folder
+    trained, specials = bpe.load_trained(spark, folder), special_list(spark, base)
+    pieces = tok.pieces_col(F.col("text"), specials)
+    size = F.size(encoded(pieces, trained))
+    alone = F.filter(pieces, lambda p: p["special"] | (p["piece"] != tok.to_byte_chars(" ")))  # without the blank put before each text
+    shared = shared_ids(trained.vocab_df(spark)).count()
+    split = spark.createDataFrame([(t,) for t in specials], "text string").select(F.size(encoded(alone, trained)).alias("n")).where("n != 1").count()
+    total = corpus_texts(spark, base, root).select("n_chars", size.alias("n")).agg(F.sum("n_chars").alias("chars"), F.sum("n").alias("tokens")).first()
+    ratio = total.tokens / total.chars if total.chars else None
+    rows = [("vocab_integrity", shared == 0, float(shared)), ("specials_atomic", split == 0, float(split)),
+            ("corpus_ratio", None if ratio is None else low <= ratio <= high, ratio)]
+    return spark.createDataFrame(rows, "check string, ok boolean, value double")
+
+
 def encoded(pieces: Column, trained: bpe.TrainedBPE) -> Column:
     """Ids of a pieces column under a trained tokenizer."""
     ids, _, _ = bpe.vocab_maps(trained.vocab)

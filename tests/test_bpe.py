@@ -136,3 +136,37 @@ def test_encoded_corpus_uses_the_trained_merges(spark, corpus_folder):
     assert ids["corpus/1.txt"] == []
     rows = corpus.decode_roundtrip(spark, corpus_folder).collect()
     assert {r.path: r.n_ids for r in rows} == {k: len(v) for k, v in ids.items()} and all(r.same for r in rows)
+
+
+def test_fast_training_of_a_small_corpus_is_exact(spark, corpus_folder):
+    exact, fast = (corpus.trained_tokenizer(spark, corpus_folder, exact=kind) for kind in (True, False))
+    assert fast.merges == exact.merges
+    overlap = corpus.vocabulary_overlap(fast.vocab_df(spark), exact.vocab_df(spark)).first()
+    assert overlap.n_one == overlap.n_other == len(exact.vocab) and overlap.share == 1
+
+
+def test_fast_training_with_a_small_sample_stays_close(spark):
+    draw = random.Random(4)
+    words = sorted({"".join(draw.choice(["ab", "ba", "cad", "e", "fi"]) for _ in range(draw.randrange(1, 6))) for _ in range(900)})
+    counts = spark.createDataFrame([(w, 2000 // (i + 1) + 1) for i, w in enumerate(words)], "piece string, n long")
+    exact = bpe.train_bpe(counts, [], vocab_size=200)
+    fast = bpe.train_bpe(counts, [], vocab_size=200, exact=False, sample=300, fast_batch=50)
+    assert bpe.train_bpe(counts, [], vocab_size=200, exact=False).rounds < exact.rounds
+    shared = {t for t, *_ in exact.vocab} & {t for t, *_ in fast.vocab}
+    assert len(fast.vocab) == 200 and len(shared) > 150
+
+
+def test_check_of_a_stored_tokenizer(spark, corpus_folder, scratch_dir):
+    got = {r.check: (r.ok, r.value) for r in corpus.check_trained_tokenizer(spark, corpus_folder).collect()}
+    assert got["vocab_integrity"] == got["specials_atomic"] == (True, 0.0)
+    texts, ids = corpus.corpus_texts(spark, corpus_folder), corpus.encode_corpus(spark, corpus_folder)
+    ratio = ids.selectExpr("sum(n_ids)").first()[0] / texts.selectExpr("sum(n_chars)").first()[0]
+    assert got["corpus_ratio"] == (0.2 <= ratio <= 0.35, ratio)
+    # A stored tokenizer with an id used twice and without the specials, checked on one file and on none.
+    spark.createDataFrame([("a", 1, False), ("b", 1, False), ("c", 2, False)], "token string, id int, is_special boolean").write.parquet(f"{scratch_dir}/vocab")
+    spark.createDataFrame([(0, "a", "b")], "rank int, left string, right string").write.parquet(f"{scratch_dir}/merges")
+    one = texts.where("n_chars > 0").first().path
+    bad = {r.check: (r.ok, r.value) for r in corpus.check_trained_tokenizer(spark, corpus_folder, scratch_dir, root=one).collect()}
+    assert bad["vocab_integrity"] == (False, 1.0) and bad["specials_atomic"][0] is False and bad["corpus_ratio"][1] is not None
+    none = {r.check: (r.ok, r.value) for r in corpus.check_trained_tokenizer(spark, corpus_folder, scratch_dir, root="nowhere").collect()}
+    assert none["corpus_ratio"] == (None, None)
