@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import bisect
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +21,8 @@ SKETCHES = 16
 MINIMA = 3
 #: Groups of at most so many documents compare all of their likely pairs; larger ones are searched by rare shingles.
 SMALL_GROUP = 64
+#: Counters for shingles, by a hash; a power of two.
+LOADS = 1 << 18
 #: Documents that share a shingle are paired in blocks of about so many.
 PAIR_BLOCK = 256
 #: Share of equal first minima below which a pair isn't aligned: of pairs with half of their shingles equal, one in 500 has fewer than 3 of 16.
@@ -146,23 +149,43 @@ def _likely_pairs(members: DataFrame, sketches: DataFrame) -> DataFrame:
     return each.select(F.col("one.doc").alias("doc"), F.explode(partners).alias("leader")).distinct()
 
 
+def rarest_shingles(loads: np.ndarray):
+    """A function of a text column: its number of shingles, and the first ``1 - SIMILARITY`` of them, rarest first.
+
+    ``loads`` counts the shingles of all texts by a hash; the order is the same for all texts.
+    """
+    @F.arrow_udf(T.StructType().add("n", T.IntegerType()).add("first", T.ArrayType(T.LongType())))
+    def rarest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            found = [shingle_hashes(text) for text in texts.to_pylist()]
+            taken = [len(x) - math.ceil(len(x) * SIMILARITY - 1e-6) + 1 if len(x) else 0 for x in found]
+            first = [x[np.lexsort((x, loads[x % np.uint64(len(loads))]))[:k]].view(np.int64) for x, k in zip(found, taken, strict=True)]
+            yield pa.StructArray.from_arrays([pa.array([len(x) for x in found], pa.int32()), pa.array(first, pa.list_(pa.int64()))], ["n", "first"])
+
+    return rarest
+
+
+def shingle_loads(texts: DataFrame) -> np.ndarray:
+    """How many shingles of all texts have each of ``LOADS`` hashes."""
+    each = texts.select(F.explode(shingles("text")).alias("shingle"))
+    counted = each.groupBy(F.pmod("shingle", F.lit(LOADS)).alias("place")).agg(F.count("*").alias("n")).toArrow()  # LOADS rows at most
+    loads = np.zeros(LOADS, np.int64)
+    loads[counted["place"].to_numpy()] = counted["n"].to_numpy()
+    return loads
+
+
 def _rare_shingle_pairs(spark: SparkSession, texts: DataFrame) -> DataFrame:
     """Pairs (doc, leader) of ``texts`` (doc, part, text) in different parts: all whose shingles are similar, and few others.
 
     With the shingles of every text in one order, texts that have ``SIMILARITY`` of their shingles
-    in common share one of the first ``1 - SIMILARITY`` of each. Shingles that no other part has come first in that order, then
-    the others, rarest first. So only shingles met in several parts need to be joined, and a
-    text that merely shares a passage or a template with others is never paired.
+    in common share one of the first ``1 - SIMILARITY`` of each. The first one they share also
+    leaves enough shingles behind it in both. What is common to many texts comes last, so texts
+    that only share a passage or a template are hardly ever paired, and only the first shingles
+    leave the task that reads a text.
     """
-    each = keep_table(spark, texts.select("doc", "part", F.explode(shingles("text")).alias("shingle")), "shingles")
-    across = each.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("part").alias("one"), F.max("part").alias("other")).where("one < other")
-    sizes = texts.select("doc", F.size(shingles("text")).alias("n"))
-    ordered = (each.join(across.select("shingle", "texts"), "shingle").groupBy("doc", "part")
-               .agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("all")).join(sizes, "doc"))
-    first = F.size("all") + 1 - F.ceil(F.col("n") * SIMILARITY - 1e-6)  # those before are shingles without a partner
-    taken = F.slice("all", 1, F.greatest(first, F.lit(0)).cast("int"))
-    rare = keep_table(spark, ordered.select("doc", "part", "n", F.size("all").alias("size"), F.posexplode(taken).alias("place", "one"))
-                      .select("doc", "part", (F.col("size") - F.col("place")).alias("rest"), "n", "one.shingle"), "rare-shingles")
+    first = texts.select("doc", "part", rarest_shingles(shingle_loads(texts))("text").alias("s"))
+    rare = keep_table(spark, first.select("doc", "part", F.col("s.n").alias("n"), F.posexplode("s.first").alias("place", "shingle"))
+                      .select("doc", "part", (F.col("n") - F.col("place")).alias("rest"), "n", "shingle"), "rare-shingles")
     shared = rare.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("part").alias("one"), F.max("part").alias("other")).where("one < other")
     blocks = F.ceil(F.col("texts") / PAIR_BLOCK).cast("int")
     dealt = (rare.join(shared.select("shingle", blocks.alias("blocks")), "shingle").withColumn("block", F.pmod(F.xxhash64("doc"), "blocks").cast("int"))
