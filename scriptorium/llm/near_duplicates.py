@@ -22,7 +22,9 @@ MINIMA = 3
 #: Groups of at most so many documents compare all of their likely pairs; larger ones are searched by rare shingles.
 SMALL_GROUP = 64
 #: Counters for shingles, by a hash; a power of two.
-LOADS = 1 << 18
+LOADS = 1 << 17
+#: Groups in which the tasks' counters are added up, step by step.
+ADDED_IN = (512, 16)
 #: Documents that share a shingle are paired in blocks of about so many.
 PAIR_BLOCK = 256
 #: Share of equal first minima below which a pair isn't aligned: of pairs with half of their shingles equal, one in 500 has fewer than 3 of 16.
@@ -165,13 +167,33 @@ def rarest_shingles(loads: np.ndarray):
     return rarest
 
 
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """mapInArrow over (task, text): the task's counters in one row."""
+    loads, task = np.zeros(LOADS, np.int64), None
+    for batch in batches:
+        for text in batch.column("text").to_pylist():
+            np.add.at(loads, (shingle_hashes(text) % np.uint64(LOADS)).astype(np.int64), 1)
+        task = batch.column("task")[0].as_py() if batch.num_rows else task
+    if task is not None:
+        yield pa.RecordBatch.from_pydict({"task": pa.array([task], pa.int32()), "loads": pa.array([loads.tobytes()], pa.binary())})
+
+
+def _add_loads(rows: pa.Table) -> pa.Table:
+    total = sum(np.frombuffer(loads.as_py(), np.int64) for loads in rows["loads"])
+    return pa.table({"task": rows["task"][:1], "loads": pa.array([total.tobytes()], pa.binary())})
+
+
 def shingle_loads(texts: DataFrame) -> np.ndarray:
-    """How many shingles of all texts have each of ``LOADS`` hashes."""
-    each = texts.select(F.explode(shingles("text")).alias("shingle"))
-    counted = each.groupBy(F.pmod("shingle", F.lit(LOADS)).alias("place")).agg(F.count("*").alias("n")).toArrow()  # LOADS rows at most
-    loads = np.zeros(LOADS, np.int64)
-    loads[counted["place"].to_numpy()] = counted["n"].to_numpy()
-    return loads
+    """How many shingles of all texts have each of ``LOADS`` hashes.
+
+    Every task counts its own texts, and the counters are added up in two steps, so that no
+    task meets those of all others and a few rows reach the driver.
+    """
+    kind = "task int, loads binary"
+    counted = texts.select(F.spark_partition_id().alias("task"), "text").mapInArrow(_count_shingles, kind)
+    for parts in ADDED_IN:
+        counted = counted.groupBy(F.pmod("task", F.lit(parts))).applyInArrow(_add_loads, kind)
+    return sum((np.frombuffer(row.loads, np.int64) for row in counted.collect()), np.zeros(LOADS, np.int64))
 
 
 def _rare_shingle_pairs(spark: SparkSession, texts: DataFrame) -> DataFrame:
