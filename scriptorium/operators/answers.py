@@ -96,10 +96,10 @@ def record_count(pairs: str = "pairs") -> Column:
     return F.size(F.filter(F.coalesce(F.col(pairs), F.array()), _pair_ok))
 
 
-def parse_answers(answers: DataFrame) -> DataFrame:
-    """Answers with at least one pair: (answer_id, doc_key, window_idx, pairs)."""
+def parse_answers(answers: DataFrame, *keep: str) -> DataFrame:
+    """Answers with at least one pair: (answer_id, doc_key, window_idx, pairs) and the columns ``keep``."""
     return (with_payload(answers).where(F.size(F.coalesce("pairs", F.array())) > 0)
-            .select("answer_id", "doc_key", "window_idx", "pairs"))
+            .select("answer_id", "doc_key", "window_idx", *keep, "pairs"))
 
 
 def _pair_ok(p: Column) -> Column:
@@ -125,10 +125,10 @@ def record_id(doc_key: Column, window_idx: Column, ordinal: Column, instruction:
                               F.coalesce(instruction, F.lit(""))), 256)
 
 
-def exploded_pairs(answers: DataFrame) -> DataFrame:
-    """One row per pair of every parsed answer, with its 0-based ordinal."""
-    return (parse_answers(answers)
-            .select("answer_id", "doc_key", "window_idx", F.posexplode("pairs").alias("ordinal", "p"))
+def exploded_pairs(answers: DataFrame, *keep: str) -> DataFrame:
+    """One row per pair of every parsed answer, with its 0-based ordinal and the columns ``keep``."""
+    return (parse_answers(answers, *keep)
+            .select("answer_id", "doc_key", "window_idx", *keep, F.posexplode("pairs").alias("ordinal", "p"))
             .withColumn("ordinal", F.col("ordinal").cast("int")))
 
 
@@ -157,13 +157,16 @@ def assemble_qa_records(answers: DataFrame, files: DataFrame, meta: DataFrame,
     needed = ["answer_id", "doc_key", "source_format", "window_idx", "content", "received_at", "parsed", "pairs"]
     src = answers.select(*[c for c in needed if c in answers.columns])
     src = latest_answers(src) if latest_only else src
-    e = exploded_pairs(src).where(_pair_ok(F.col("p")))
-    e = e.withColumn("source_file", F.concat(F.col("doc_key"), F.lit(".md")))
-    e = e.withColumn("file_path", F.concat(F.lit(MARKDOWN_FOLDER + "/"), F.col("source_file")))
+    e = exploded_pairs(src).withColumn("file_path", F.concat(F.lit(MARKDOWN_FOLDER + "/"), "doc_key", F.lit(".md")))
     hashes = markdown_hashes(files)
+    return records_of_pairs(e.join(hashes, e["file_path"] == hashes["path"], "left"), meta, run_ts)
+
+
+def records_of_pairs(pairs: DataFrame, meta: DataFrame, run_ts: _dt.datetime) -> DataFrame:
+    """QA records of exploded pairs that carry the path and hash (``file_path``, ``md5``) of their document."""
+    e = pairs.where(_pair_ok(F.col("p"))).withColumn("source_file", F.concat("doc_key", F.lit(".md")))
     look = stem_lookup(meta)
-    j = (e.join(hashes, e["file_path"] == hashes["path"], "left")
-         .join(look, e["doc_key"] == look["stem"], "left"))
+    j = e.join(look, e["doc_key"] == look["stem"], "left")
 
     def unknown(c):
         return F.when(F.col(c).isNull() | (F.col(c) == F.lit("")), F.lit(UNKNOWN)).otherwise(F.col(c))

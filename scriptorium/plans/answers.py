@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from scriptorium.operators import answers as ans
 from scriptorium.operators import windows
 from scriptorium.operators.ledger import answer_missing, read_ledger
+from scriptorium.operators.refresh import refresh_changed
 from scriptorium.plans.documents import clean_markdown, tokenized_docs
 from scriptorium.schemas import QA_RECORD
 from scriptorium.session import load_table, run_folder, stored_table, utc_now
@@ -98,6 +99,13 @@ def generate_missing_answers(spark: SparkSession, base: str, generator=ans.whole
     return new
 
 
+def refresh_changed_documents(spark: SparkSession, base: str, generator=ans.whole_window_generator, run_ts: _dt.datetime | None = None,
+                              folder: str | None = None) -> DataFrame:
+    """The QA dataset with the records of changed documents made anew; all answers are kept in the new folder ``folder``."""
+    tables = [load_table(spark, base, name) for name in ("qa_records", "source_files", "pdf_meta")]
+    return refresh_changed(spark, *tables, generator, run_ts or utc_now(), folder)
+
+
 def documents_to_qa_records(spark: SparkSession, base: str, generator=ans.extractive_generator,
                             run_ts: _dt.datetime | None = None) -> DataFrame:
     """Cleaned documents → token windows → generated answers → enriched QA records."""
@@ -116,7 +124,7 @@ def records_of_generated(spark: SparkSession, base: str, generated: DataFrame,
 
 __all__ = ["parse_answers", "qa_rejects", "record_ids", "token_usage", "qa_records",
            "answers_from_conversations", "window_answer_coverage", "generate_answers",
-           "documents_to_qa_records", "generate_missing_answers", "clean_markdown"]
+           "documents_to_qa_records", "generate_missing_answers", "refresh_changed_documents", "clean_markdown"]
 
 
 # ---------------------------------------------------------------- reference SQL

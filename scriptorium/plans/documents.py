@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from scriptorium.functions import markdown as md
 from scriptorium.functions import richtext
+from scriptorium.functions.rtf import text_of_rtf
 from scriptorium.functions.text import decode_strict, extension, file_name, folder, remove_control as rm_control
 from scriptorium.functions.text import remove_unprintable as rm_unprintable
 from scriptorium.functions.text import stem
@@ -75,6 +76,20 @@ def rtf_text_to_markdown(spark: SparkSession, base: str) -> DataFrame:
         "doc_key", F.lit("rtf").alias("source_format"), richtext.clean_rtf_text("text").alias("markdown"))
 
 
+def delivered_rtf(spark: SparkSession, base: str) -> DataFrame:
+    """(file_id, path, source) of every delivered '.rtf' file; source null when it isn't rich text in valid UTF-8."""
+    files = load_table(spark, base, "inbox_files").where(F.col("path").endswith(".rtf"))
+    text = decode_strict("content")
+    return files.select("file_id", "path", F.when(text.startswith("{\\rtf"), text).alias("source"))
+
+
+def rtf_files_to_markdown(spark: SparkSession, base: str) -> DataFrame:
+    """Undecoded rich-text files as cleaned Markdown: (file_id, doc_key, markdown)."""
+    key = F.regexp_replace(file_name("path"), r"\.rtf$", "")
+    return delivered_rtf(spark, base).where("source is not null").select(
+        "file_id", key.alias("doc_key"), richtext.clean_rtf_text(text_of_rtf("source")).alias("markdown"))
+
+
 def _undecodable(spark: SparkSession, base: str, *suffixes: str) -> DataFrame:
     """(path, error) of stored and newly delivered files with these endings that are not valid UTF-8."""
     files = [load_table(spark, base, table).select("path", "content") for table in ("source_files", "inbox_files")]

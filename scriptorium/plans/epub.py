@@ -10,6 +10,7 @@ from scriptorium.functions import html as h
 from scriptorium.functions import markdown as md
 from scriptorium.operators import epub
 from scriptorium.session import load_table
+from scriptorium.sources.epub import archive_documents
 
 
 def _items(spark: SparkSession, base: str) -> DataFrame:
@@ -61,6 +62,17 @@ def pages_to_clean_markdown(spark: SparkSession, base: str) -> DataFrame:
     return pages.select("page_id", "url", md.clean_rendered(h.html_to_markdown("html")).alias("markdown"))
 
 
+def opened_archives(spark: SparkSession, base: str) -> DataFrame:
+    """Documents of the delivered e-book archives, and one row with ``error`` for each broken one."""
+    return archive_documents(load_table(spark, base, "inbox_files"))
+
+
+def read_epub_archives(spark: SparkSession, base: str) -> DataFrame:
+    """(file_id, item_idx, doc_key, member, html) for every document of the delivered good books."""
+    found = opened_archives(spark, base).where("error is null")
+    return found.select("file_id", "item_idx", epub.book_key(F.col("path")).alias("doc_key"), "member", "html")
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the raw item table that state what two queries above return.
 

@@ -18,7 +18,7 @@ from scriptorium.operators import curate, dataset
 from scriptorium.operators import records as rec
 from scriptorium.plans import answers, documents, epub, records
 from scriptorium.schemas import QA_RECORD
-from scriptorium.session import load_table, utc_now
+from scriptorium.session import load_table, stored_table, utc_now
 from scriptorium.sinks.jsonl import export_markdown, write_jsonl, write_snapshot
 from scriptorium.sources.files import path_exists
 
@@ -82,6 +82,17 @@ def reviewed_snapshot(spark: SparkSession, base: str, snapshot: str) -> None:
     write_snapshot(records.upsert_edits(spark, base), snapshot)
 
 
+def licensed_snapshot(spark: SparkSession, base: str, snapshot: str) -> None:
+    """Write the dataset with completed licenses and sources as a new snapshot folder."""
+    write_snapshot(records.fill_unknown_licenses(spark, base), snapshot)
+
+
+def refreshed_snapshot(spark: SparkSession, base: str, snapshot: str, answer_table: str, generator=ans.whole_window_generator,
+                       run_ts: _dt.datetime | None = None) -> None:
+    """Write the dataset with the records of changed documents made anew; the answers go to the new folder ``answer_table``."""
+    write_snapshot(answers.refresh_changed_documents(spark, base, generator, run_ts, answer_table), snapshot)
+
+
 def review_table(edits: DataFrame, table: str, new_table: str, buckets: int = 200, folder: str | None = None) -> None:
     """Write the dataset ``table`` with ``edits`` applied as ``new_table``, stored in buckets of qa_id.
 
@@ -118,3 +129,18 @@ def markdown_store(spark: SparkSession, base: str, table: str, export: str, reje
     for kind, rows in (("rtf", documents.rtf_rejects), ("md", documents.markdown_rejects), ("epub", epub.epub_rejects)):
         _append_new(rows(spark, base), f"{rejects}/{kind}")
     return n
+
+
+def delivered_rich_text(spark: SparkSession, base: str, table: str, rejects: str) -> None:
+    """Add the Markdown of delivered rich-text files to ``table``; files that can't be decoded go to ``rejects``."""
+    texts = documents.rtf_files_to_markdown(spark, base).select("doc_key", F.lit("rtf").alias("source_format"), "markdown", F.length("markdown").cast("long").alias("n_chars"))
+    texts.write.mode("append").partitionBy("source_format").parquet(table)
+    broken = documents.delivered_rtf(spark, base).where("source is null")
+    _append_new(broken.select("path", F.lit("not rich text in valid UTF-8").alias("error")), rejects)
+
+
+def delivered_books(spark: SparkSession, base: str, items: str, rejects: str) -> None:
+    """Write the documents of delivered e-book archives to the new folder ``items``; broken books go to ``rejects``. Each archive is opened once."""
+    found = stored_table(spark, epub.opened_archives(spark, base), "books")
+    found.where("error is null").drop("error").write.parquet(items)
+    _append_new(found.where("error is not null").select("path", "error"), rejects)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from scriptorium.functions.text import iso_utc, split_tags as split_tags_col, strip
 from scriptorium.operators import curate, dataset, records
+from scriptorium.operators.licenses import fill_unknown_licenses as fill_op
 from scriptorium.operators.metadata import dedup_path as dedup_path_op
 from scriptorium.operators.metadata import enrich_metadata as enrich_op
 from scriptorium.operators.metadata import metadata_last_wins as last_wins_op
@@ -140,6 +141,11 @@ def enrich_metadata(spark: SparkSession, base: str) -> DataFrame:
     return enrich_op(load_table(spark, base, "qa_records"), load_table(spark, base, "pdf_meta"))
 
 
+def fill_unknown_licenses(spark: SparkSession, base: str) -> DataFrame:
+    """The QA dataset with unknown licenses and sources completed from metadata and license lines."""
+    return fill_op(load_table(spark, base, "qa_records"), load_table(spark, base, "pdf_meta"), load_table(spark, base, "source_files"))
+
+
 def jsonl_roundtrip(spark: SparkSession, base: str, folder: str | None = None,
                     run_ts: _dt.datetime | None = None) -> DataFrame:
     """Write the imported records as JSON lines into ``folder`` (a fresh folder below

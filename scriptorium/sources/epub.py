@@ -25,6 +25,7 @@ ITEMS = T.StructType([
     T.StructField("spine_idx", T.IntegerType()),
     T.StructField("media_type", T.StringType()),
     T.StructField("href", T.StringType()),
+    T.StructField("member", T.StringType()),
     T.StructField("html", T.StringType()),
     T.StructField("error", T.StringType()),
 ])
@@ -51,19 +52,19 @@ def package_items(path: str, data: bytes) -> list[dict]:
         for i, e in enumerate(manifest):
             href = e.get("href") or ""
             media = e.get("media-type") or ""
+            member = posixpath.normpath(posixpath.join(base, unquote(href)))
             html = None
             if media in TEXT_TYPES:
-                name = posixpath.normpath(posixpath.join(base, unquote(href)))
                 try:
-                    html = z.read(name).decode("utf-8")
+                    html = z.read(member).decode("utf-8")
                 except (KeyError, UnicodeDecodeError):
                     html = None
             rows.append({"book_path": path, "manifest_idx": i, "spine_idx": order.get(e.get("id")),
-                         "media_type": media, "href": href, "html": html, "error": None})
+                         "media_type": media, "href": href, "member": member, "html": html, "error": None})
         return rows
     except Exception as exc:  # a broken archive becomes a reject row, the job goes on
         return [{"book_path": path, "manifest_idx": None, "spine_idx": None, "media_type": None,
-                 "href": None, "html": None, "error": f"{type(exc).__name__}: {exc}"}]
+                 "href": None, "member": None, "html": None, "error": f"{type(exc).__name__}: {exc}"}]
 
 
 def _explode(batches):
@@ -86,3 +87,31 @@ def read_epub_items(spark: SparkSession, path: str, recursive: bool = False) ->
     book_id = F.xxhash64("book_path")
     return items.select(book_id.alias("book_id"),
                         F.xxhash64("book_path", "manifest_idx").alias("item_id"), "*")
+
+
+DOCUMENTS = "file_id long, path string, item_idx int, member string, html string, error string"
+
+
+def _book_documents(path: str, data: bytes) -> list[tuple]:
+    """(item_idx, member, html, error) of one book's documents, or one row with the error of a broken book."""
+    items = package_items(path, data)
+    documents = [i for i in items if i["media_type"] == "application/xhtml+xml"]
+    lost = [i["member"] for i in documents if i["html"] is None]
+    error = next((i["error"] for i in items if i["error"]), None) or (f"missing or not UTF-8: {lost[0]}" if lost else None if documents else "no document")
+    return [(None, None, None, error)] if error else [(n, i["member"], i["html"], None) for n, i in enumerate(documents)]
+
+
+def _open_books(batches):
+    for pdf in batches:
+        for file_id, path, content in zip(pdf["file_id"], pdf["path"], pdf["content"]):
+            rows = [(file_id, path, *r) for r in _book_documents(path, bytes(content or b""))]
+            yield pd.DataFrame(rows, columns=["file_id", "path", "item_idx", "member", "html", "error"]).astype({"item_idx": "Int32"})
+
+
+def archive_documents(files: DataFrame) -> DataFrame:
+    """XHTML documents of the e-book archives in ``files`` (file_id, path, content), in package order.
+
+    A broken book gives one row with ``error`` alone. A book is judged in the task that opens
+    it, so nothing is shuffled.
+    """
+    return files.where(F.col("path").endswith(".epub")).select("file_id", "path", "content").mapInPandas(_open_books, DOCUMENTS)

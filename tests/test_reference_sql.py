@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from compare import bag
-from scriptorium.plans import answers, corpus, documents, epub, records
+from scriptorium.plans import answers, corpus, documents, epub, links, records
 
 CASES = {
     "source_options": (records.source_options, records.SOURCE_OPTIONS_SQL),
@@ -34,6 +34,7 @@ CASES = {
     "page_records": (records.page_records, records.PAGE_RECORDS_FIRST_SQL),
     "explode_epub": (epub.explode_epub, epub.EXPLODE_EPUB_SQL),
     "join_chapters": (epub.join_chapters, epub.JOIN_CHAPTERS_SQL),
+    "redirects": (links.redirects, links.REDIRECTS_SQL),
     "file_md5": (documents.file_md5, documents.FILE_MD5_SQL),
     "path_stem": (documents.path_stem, documents.PATH_STEM_SQL),
     "scan_files": (documents.scan_files, documents.SCAN_MARKDOWN_FILES_SQL),
