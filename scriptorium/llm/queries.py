@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scriptorium.llm.fingerprints import fingerprint_text, likeness, with_fingerprint, with_next_row
 from scriptorium.llm.labels import held_out
 from scriptorium.llm.lexical_search import search_documents
 from scriptorium.llm.license_scan import license_scanner
@@ -64,23 +63,6 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     return pages.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of every document and of an edited form, and how like they are.
-
-    The edited form has its last half replaced by the start of the next document, which
-    shows how the likeness follows a known change.
-    """
-    docs = load_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    after = with_next_row(with_fingerprint(docs, "text", "bins"), "doc_id", ["text", "bins"])
-    half = F.floor(F.col("n_chars") / 2).cast("int")
-    edited = F.concat(F.left("text", F.col("n_chars").cast("int") - half), F.left("next_text", half))
-    both = with_fingerprint(after.withColumn("n_chars", F.length("text").cast("long")).withColumn("edited", edited)
-                            .withColumn("edited_sha256", F.sha2("edited", 256)).drop("text", "next_text"), "edited", "edited_bins")
-    return both.select("doc_id", "n_chars", "edited_sha256", fingerprint_text("bins").alias("fingerprint"),
-                       fingerprint_text("edited_bins").alias("edited_fingerprint"),
-                       likeness("bins", "edited_bins").alias("near_edited"), likeness("bins", "next_bins").alias("near_next"))
-
-
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learned without those in held_out."""
     docs, outside = load_table(spark, folder, "documents"), held_out("doc_id", 4, 2)
