@@ -24,6 +24,7 @@ from scriptorium.functions.tokens import from_byte_chars
 
 SEP = "\u0001"
 MAX_ALPHABET = 100_000
+WORDS_A_TASK = 50_000
 
 
 # ---------------------------------------------------------------- counting
@@ -242,16 +243,17 @@ def _first_beaten(spec: list[tuple[str, str]], c: list[int]):
 
 
 def verify(words: DataFrame, pc: DataFrame, spec: list[tuple[str, str]],
-           top: list[tuple[str, str, int]], bound: tuple[str, str, int] | None) -> int:
+           top: list[tuple[str, str, int]], bound: tuple[str, str, int] | None, tasks: int) -> int:
     """Number of leading speculated merges that one-at-a-time BPE over the full word
     table would also make. ``pc``: the table's pair counts; ``top``: its leading pairs
-    in rank order; ``bound``: the pair right after them (None: ``top`` is complete)."""
+    in rank order; ``bound``: the pair right after them (None: ``top`` is complete).
+    ``tasks``: how many tasks add up the changes."""
     spark = words.sparkSession
     m = len(spec)
     deltas = words.mapInPandas(_replay(spec), DELTA_ROWS)
     # Summed per (pair, step) first, so a pair's list holds at most one entry per step
-    # however many partitions saw it.
-    changed = (deltas.groupBy("left", "right", "j").agg(F.sum("d").alias("d"))
+    # however many partitions saw it. Dealing by pair serves both sums.
+    changed = (deltas.repartition(tasks, "left", "right").groupBy("left", "right", "j").agg(F.sum("d").alias("d"))
                .groupBy("left", "right")
                .agg(F.collect_list(F.struct("j", "d")).alias("changes"))
                .persist(StorageLevel.MEMORY_AND_DISK))
@@ -349,6 +351,11 @@ def base_vocab(counts: DataFrame, specials: list[str]) -> list[tuple[str, int, b
     return vocab
 
 
+def _first_rows(df: DataFrame, count: int, *order) -> list:
+    """The first ``count`` rows in ``order``. One task merges those of all others, so only they reach the driver."""
+    return df.orderBy(*order).limit(count).coalesce(1).collect()
+
+
 def train_bpe(counts: DataFrame, specials: list[str], vocab_size: int = 50000, exact: bool = True,
               batch: int = 1024, fast_batch: int = 4096, sample: int = 200_000, top: int = 4096, checkpoint_every: int = 4,
               max_rounds: int | None = None) -> TrainedBPE:
@@ -362,19 +369,23 @@ def train_bpe(counts: DataFrame, specials: list[str], vocab_size: int = 50000, e
     ``fast_batch`` speculated merges unproven. Rare words catch up with the next round's counts;
     where the sample holds all words the result is the exact one. That takes fewer rounds, and
     each reads the words once less.
+
+    A round has many small jobs, and every task reports to the driver. So the number of tasks
+    follows the number of words, not the shuffle partitions chosen for the corpus.
     """
     if vocab_size <= 0:
         raise ValueError("vocab_size must be positive")
     vocab = base_vocab(counts, specials)
     seen = {t for t, _, _ in vocab}
-    words = _multi_symbol(word_table(counts)).persist(StorageLevel.MEMORY_AND_DISK)
+    tasks = max(counts.sparkSession.sparkContext.defaultParallelism, -(-counts.count() // WORDS_A_TASK))
+    words = _multi_symbol(word_table(counts)).coalesce(tasks).persist(StorageLevel.MEMORY_AND_DISK)
     merges: list[tuple[str, str]] = []
-    head = words.orderBy(F.desc("n"), "s").limit(sample).collect()  # merged here as the table is
+    head = _first_rows(words, sample, F.desc("n"), "s")  # merged here as the table is
     sampled = _Partition([r.s for r in head], [r.n for r in head])
     rounds, steps = 0, min(batch, 64) if exact else fast_batch
     while len(vocab) < vocab_size and (max_rounds is None or rounds < max_rounds):
-        pc = pair_counts(words).persist(StorageLevel.MEMORY_AND_DISK)
-        lead = pc.orderBy(F.desc("n"), "left", "right").limit(top + 1).collect()
+        pc = pair_counts(words).coalesce(tasks).persist(StorageLevel.MEMORY_AND_DISK)
+        lead = _first_rows(pc, top + 1, F.desc("n"), "left", "right")
         if not lead:
             pc.unpersist()
             break
@@ -384,7 +395,7 @@ def train_bpe(counts: DataFrame, specials: list[str], vocab_size: int = 50000, e
         known = None if exact else {(a, b): n for a, b, n in listed}
         spec = speculate([(sy, n) for sy, n in zip(sampled.syms, sampled.ns, strict=True) if len(sy) > 1], min(steps, room), listed[0][:2], known)
         if exact:
-            keep = verify(words, pc, spec, listed, bound)
+            keep = verify(words, pc, spec, listed, bound, tasks)
             chosen = spec[:keep]
             steps = min(batch, steps * 2) if keep == len(spec) else max(16, keep * 2)
         else:

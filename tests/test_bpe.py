@@ -170,3 +170,22 @@ def test_check_of_a_stored_tokenizer(spark, corpus_folder, scratch_dir):
     assert bad["vocab_integrity"] == (False, 1.0) and bad["specials_atomic"][0] is False and bad["corpus_ratio"][1] is not None
     none = {r.check: (r.ok, r.value) for r in corpus.check_trained_tokenizer(spark, corpus_folder, scratch_dir, root="nowhere").collect()}
     assert none["corpus_ratio"] == (None, None)
+
+
+def test_tasks_of_a_training_round_do_not_follow_the_shuffle_partitions(spark):
+    def tasks(rounds: int) -> int:
+        spark.sparkContext.setJobGroup(f"training-{rounds}", "training")
+        bpe.train_bpe(counts, [], vocab_size=500, batch=8, max_rounds=rounds)
+        jobs = spark.sparkContext.statusTracker()
+        stages = {s for job in jobs.getJobIdsForGroup(f"training-{rounds}") for s in jobs.getJobInfo(job).stageIds}
+        return sum(found.numCompletedTasks for s in stages if (found := jobs.getStageInfo(s)))
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        counts = spark.createDataFrame(list(made_up_words(6).items()), "piece string, n long").groupBy("piece").sum("n").toDF("piece", "n")
+        first, third = tasks(1), tasks(3)
+        assert (third - first) / 2 < 100
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
