@@ -12,14 +12,17 @@ import heapq
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scriptorium.functions.batches import list_array, mapped, portions
 from scriptorium.functions.tokens import from_byte_chars
 
 SEP = "\u0001"
@@ -493,15 +496,23 @@ def longest_match_size(text: Column, vocab: list[str]) -> Column:
 ENCODED = T.ArrayType(T.IntegerType())
 
 
+def _piece_rows(batches: Iterator[pa.Array]) -> Iterator[list[list[tuple[str, bool]]]]:
+    """Rows of pieces as lists of (piece, special), null as none, a portion at a time."""
+    for few in portions(batches):
+        flat = few.flatten()
+        found = iter(zip(flat.field("piece").to_pylist(), flat.field("special").to_pylist(), strict=True))
+        yield [list(islice(found, n or 0)) for n in few.value_lengths().to_pylist()]
+
+
 def encode_col(pieces: Column, ranks: dict, ids: dict, unk_id: int | None) -> Column:
     """Token ids of a pieces column (array<struct<piece, special>>).
 
     Each task keeps a cache of encoded pieces over all of its batches, so a frequent word is
     encoded once per task, not once per occurrence; nothing is shuffled.
     """
-    @F.pandas_udf(ENCODED)
-    def _enc(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        @functools.lru_cache(maxsize=1 << 18)
+    @F.arrow_udf(ENCODED)
+    def _enc(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        @functools.lru_cache(maxsize=1 << 16)
         def piece_ids(p: str) -> tuple:
             out = []
             for t in _bpe(p, ranks):
@@ -510,12 +521,9 @@ def encode_col(pieces: Column, ranks: dict, ids: dict, unk_id: int | None) -> Co
                     out.append(i)
             return tuple(out)
 
-        def one(arr):
-            if arr is None:
-                return []
+        def one(row: list[tuple[str, bool]]) -> list[int]:
             out: list[int] = []
-            for item in arr:
-                p, special = item["piece"], item["special"]
+            for p, special in row:
                 if special:
                     i = ids.get(p, unk_id)
                     if i is not None:
@@ -524,8 +532,8 @@ def encode_col(pieces: Column, ranks: dict, ids: dict, unk_id: int | None) -> Co
                     out.extend(piece_ids(p))
             return out
 
-        for rows in batches:
-            yield rows.map(one)
+        for rows in _piece_rows(batches):
+            yield pa.array(map(one, rows), pa.list_(pa.int32()), size=len(rows))
 
     return _enc(pieces)
 
@@ -535,16 +543,17 @@ PIECE_IDS = T.ArrayType(T.ArrayType(T.IntegerType()))
 
 def encode_pieces_col(pieces: Column, ranks: dict, ids: dict, unk_id: int | None) -> Column:
     """Token ids per piece (array<array<int>>), so callers can cut between pieces."""
-    @F.pandas_udf(PIECE_IDS)
-    def _enc(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        @functools.lru_cache(maxsize=1 << 18)
+    @F.arrow_udf(PIECE_IDS)
+    def _enc(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        @functools.lru_cache(maxsize=1 << 16)
         def piece_ids(p: str, special: bool) -> tuple:
             toks = [p] if special else _bpe(p, ranks)
             return tuple(i for i in (ids.get(t, unk_id) for t in toks) if i is not None)
 
-        for rows in batches:
-            yield rows.map(lambda arr: [] if arr is None else
-                           [list(piece_ids(x["piece"], bool(x["special"]))) for x in arr])
+        for rows in _piece_rows(batches):
+            found = [piece_ids(*piece) for row in rows for piece in row]
+            flat = list_array(map(len, found), pa.array(chain.from_iterable(found), pa.int32()))
+            yield list_array(map(len, rows), flat)
 
     return _enc(pieces)
 
@@ -579,25 +588,28 @@ def cut_at_pieces(per_piece: list[list[int]], window: int, stride: int) -> list[
     return [w for w in out if w["n_tok"] > 0]
 
 
+ARROW_WINDOWS = pa.list_(pa.struct([("start_tok", pa.int32()), ("n_tok", pa.int32()), ("ids", pa.list_(pa.int32()))]))
+
+
 def piece_windows(per_piece: Column, window: int, stride: int) -> Column:
-    @F.pandas_udf(WINDOWS)
-    def _cut(rows: pd.Series) -> pd.Series:
-        return rows.map(lambda pp: [] if pp is None else cut_at_pieces([list(x) for x in pp], window, stride))
+    @F.arrow_udf(WINDOWS)
+    def _cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return mapped(batches, lambda pp: [] if pp is None else cut_at_pieces(pp, window, stride), ARROW_WINDOWS)
 
     return _cut(per_piece)
 
 
 def decode_col(ids_col: Column, id_to_token: dict, special_ids: set) -> Column:
     """Text of token ids: specials as written, other tokens through the byte map."""
-    @F.pandas_udf(T.StringType())
-    def _dec(rows: pd.Series) -> pd.Series:
+    @F.arrow_udf(T.StringType())
+    def _dec(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         def one(arr):
             if arr is None:
                 return None
             out, buf = [], []
             for i in arr:
-                t = id_to_token.get(int(i), "")
-                if int(i) in special_ids:
+                t = id_to_token.get(i, "")
+                if i in special_ids:
                     if buf:
                         out.append(from_byte_chars("".join(buf)).decode("utf-8", "replace"))
                         buf = []
@@ -608,7 +620,7 @@ def decode_col(ids_col: Column, id_to_token: dict, special_ids: set) -> Column:
                 out.append(from_byte_chars("".join(buf)).decode("utf-8", "replace"))
             return "".join(out)
 
-        return rows.map(one)
+        return mapped(batches, one, pa.string())
 
     return _dec(ids_col)
 
