@@ -59,3 +59,7 @@ def test_ids_of_a_large_batch_and_back(plain):
 ])
 def test_markdown_of_a_large_batch(function, row, result):
     assert of_batch(function.func, [row, None] * 300)[0].to_pylist()[:2] == [result, None]
+
+
+def test_normal_text_of_a_large_batch(plain):
+    assert of_batch(tok.normalize_col(None, []), [TEXT.upper(), None] * 300)[0].to_pylist()[:2] == [TEXT, None]
