@@ -485,10 +485,13 @@ def longest_match_size(text: Column, vocab: list[str]) -> Column:
         found[t[0]].add(len(t))
     lengths = {c: sorted(ks, reverse=True) for c, ks in found.items()}
 
-    @F.pandas_udf(T.LongType())
-    def _size(texts: pd.Series) -> pd.Series:
-        shown = [" " + t if t else "" for t in texts]
-        return pd.Series([longest_match_count(t.replace(" ", "Ġ").replace("\n", "Ċ"), lengths, tokens) for t in shown], dtype="int64")
+    def count(t: str | None) -> int:
+        shown = " " + t if t else ""
+        return longest_match_count(shown.replace(" ", "Ġ").replace("\n", "Ċ"), lengths, tokens)
+
+    @F.arrow_udf(T.LongType())
+    def _size(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return mapped(batches, count, pa.int64())
 
     return _size(text)
 

@@ -63,3 +63,8 @@ def test_markdown_of_a_large_batch(function, row, result):
 
 def test_normal_text_of_a_large_batch(plain):
     assert of_batch(tok.normalize_col(None, []), [TEXT.upper(), None] * 300)[0].to_pylist()[:2] == [TEXT, None]
+
+
+def test_token_counts_of_a_large_batch(plain):
+    found = of_batch(bpe.longest_match_size(None, ["Ġein", "Ġtext", "Ġmit"]), ["ein text mit" + " ein" * 1000, None, ""] * 300)
+    assert found[0].to_pylist()[:3] == [1003, 0, 0]
