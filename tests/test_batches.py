@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from scriptorium.functions import markdown
 from scriptorium.functions import tokens as tok
 from scriptorium.functions.batches import portions
+from scriptorium.functions.text import decode_lenient
 from scriptorium.operators import bpe
 
 TEXT = "ein text mit wörtern " * 500
@@ -68,3 +69,8 @@ def test_normal_text_of_a_large_batch(plain):
 def test_token_counts_of_a_large_batch(plain):
     found = of_batch(bpe.longest_match_size(None, ["Ġein", "Ġtext", "Ġmit"]), ["ein text mit" + " ein" * 1000, None, ""] * 300)
     assert found[0].to_pylist()[:3] == [1003, 0, 0]
+
+
+def test_bytes_of_a_large_batch():
+    found = of_batch(decode_lenient.func, [b"\xff" + TEXT.encode(), None] * 300)  # a broken byte, made up for the test
+    assert found[0].to_pylist()[:2] == [TEXT, None]
