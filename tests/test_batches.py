@@ -10,7 +10,7 @@ from scriptorium.functions import markdown
 from scriptorium.functions import tokens as tok
 from scriptorium.functions.batches import portions
 from scriptorium.functions.text import decode_lenient
-from scriptorium.operators import bpe
+from scriptorium.operators import answers, bpe
 
 TEXT = "ein text mit wörtern " * 500
 IDS = {c: i for i, c in enumerate("abcdefghijklmnopqrstuvwxyzĠ")}
@@ -74,3 +74,19 @@ def test_token_counts_of_a_large_batch(plain):
 def test_bytes_of_a_large_batch():
     found = of_batch(decode_lenient.func, [b"\xff" + TEXT.encode(), None] * 300)  # a broken byte, made up for the test
     assert found[0].to_pylist()[:2] == [TEXT, None]
+
+
+def test_generated_answers_of_a_large_batch(spark, monkeypatch):
+    windows = spark.createDataFrame([("0", TEXT)], "window_id string, window_text string")
+    tasks, frame = [], type(windows)
+    mapped = frame.mapInArrow
+    monkeypatch.setattr(frame, "mapInArrow", lambda self, function, schema: tasks.append(function) or mapped(self, function, schema))
+    answers.generate_answers(windows, answers.whole_window_generator)
+    batch = pa.RecordBatch.from_pydict({"window_id": [str(i) for i in range(300)], "window_text": [TEXT] * 300})
+    found = list(tasks[0](iter([batch])))
+    assert len(found) > 1 and [i for few in found for i in few["window_id"].to_pylist()] == batch["window_id"].to_pylist()
+
+
+def test_answers_of_a_large_batch():
+    found = of_batch(answers._payload.func, ['{"qa_pairs": [{"output": "%s"}]}' % TEXT, None] * 300)  # made up for the test
+    assert found[0].to_pylist()[:2] == [{"parsed": True, "pairs": [{"instruction": None, "input": None, "output": TEXT}]}, {"parsed": False, "pairs": None}]
