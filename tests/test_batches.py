@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from scriptorium.functions import markdown
+from scriptorium.functions import html, markdown
 from scriptorium.functions import tokens as tok
 from scriptorium.functions.batches import portions
 from scriptorium.functions.text import decode_lenient
@@ -57,6 +57,7 @@ def test_ids_of_a_large_batch_and_back(plain):
 
 @pytest.mark.parametrize("function,row,result", [
     (markdown._tidy, "#Titel\n" + TEXT, "# Titel\n" + TEXT.rstrip() + "\n"),
+    (html._to_markdown, f"<h1>Titel</h1><p>{TEXT}</p>", "# Titel\n\n" + TEXT.rstrip() + "\n"),
 ])
 def test_markdown_of_a_large_batch(function, row, result):
     assert of_batch(function.func, [row, None] * 300)[0].to_pylist()[:2] == [result, None]
