@@ -91,3 +91,15 @@ def test_generated_answers_of_a_large_batch(spark, monkeypatch):
 def test_answers_of_a_large_batch():
     found = of_batch(answers._payload.func, ['{"qa_pairs": [{"output": "%s"}]}' % TEXT, None] * 300)  # made up for the test
     assert found[0].to_pylist()[:2] == [{"parsed": True, "pairs": [{"instruction": None, "input": None, "output": TEXT}]}, {"parsed": False, "pairs": None}]
+
+
+def test_answers_in_portions_keep_the_file_of_their_window(spark, monkeypatch):
+    windows = spark.createDataFrame([("a:0", "a", 0, TEXT)], "window_id string, path string, window_idx int, window_text string")
+    tasks, frame = [], type(windows)
+    mapped = frame.mapInArrow
+    monkeypatch.setattr(frame, "mapInArrow", lambda self, function, schema: tasks.append(function) or mapped(self, function, schema))
+    answers.generate_answers(windows, answers.whole_window_generator, keep=("path", "window_idx"))
+    rows = {"window_id": [f"f{i}:{i}" for i in range(300)], "path": [f"f{i}" for i in range(300)], "window_idx": list(range(300)), "window_text": [f"{i} {TEXT}" for i in range(300)]}
+    found = [row for few in tasks[0](iter([pa.RecordBatch.from_pydict(rows)])) if len(few) < 200 for row in few.to_pylist()]
+    assert [(r["path"], r["window_idx"]) for r in found] == list(zip(rows["path"], rows["window_idx"], strict=True))
+    assert all(f"{r['window_idx']} ein text" in r["content"] and r["window_id"] == f"{r['path']}:{r['window_idx']}" for r in found)
