nearest_vectors: a matrix product finds the candidates for exact distances

Symptom: Vector search spent most of its time in Python, comparing queries with the vectors of their cells.
Evidence: On 51,282 vectors it took 1,123 Python CPU seconds per GB of input; the step that ranks the cells ran 24 task seconds of the whole.
Fix: Each cell is compared with all queries that visit it by one matrix product. Only vectors that can be among the nearest, rounding errors allowed for, get their exact distance.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 326 -> 258 s, shuffle 0.20 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.10 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 6942 -> 674 s, shuffle 2.26 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 2.30 -> 1.06 GB, longest task 373 -> 23 s, peak JVM execution memory of a task 191 -> 161 MB; with hot keys, at 0.6 GB of input CPU 282 -> 231 s, shuffle 0.17 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.09 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,8 @@ HASHES = 6
 WIDTH = 2.5
 PROBES = 24
 BLOCK_ROWS = 20_000
+#: Pairs of a query and a vector compared at once, and those of them whose exact distance is worked out at once.
+PAIRS, EXACT_ROWS = 500_000, 5_000
 CELLS = "bucket: bigint, id: bigint, v: array<double>"
 
 
@@ -79,30 +82,60 @@ def _hashed(probes: int, scale: float, seed: int):
     return run
 
 
+def _first_ranks(asked: np.ndarray, ids: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+    """The ``count`` rows of least score for each query, ties by the smaller id; a vector found twice counts once."""
+    order = np.lexsort((ids, scores, asked))
+    asked, ids, scores = asked[order], ids[order], scores[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (asked[1:] != asked[:-1]) | (ids[1:] != ids[:-1])
+    asked, ids, scores = asked[new], ids[new], scores[new]
+    best = np.arange(len(asked)) - np.searchsorted(asked, asked) < count
+    return asked[best], ids[best], scores[best]
+
+
+def _nearest_in_cell(x: np.ndarray, ids: np.ndarray, queries: np.ndarray, asked: np.ndarray, count: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """At least the ``count`` nearest of the vectors ``x`` for each query, some queries at a time.
+
+    One matrix product gives the squared distances, less the query's own length, up to
+    rounding. Only vectors that may be among the nearest by it get their exact distance.
+    """
+    lengths, rounding = (x * x).sum(axis=1), 32 * x.shape[1] * sys.float_info.epsilon
+    last = min(count, len(x) - 1)  # one place more than asked for, as the query's own vector may take one
+    for i in range(0, len(queries), step := max(1, PAIRS // len(x))):
+        q, names = queries[i:i + step], asked[i:i + step]
+        about = lengths - 2 * (q @ x.T)
+        most = np.partition(about, last, axis=1)[:, last] + rounding * (lengths.max() + (q * q).sum(axis=1)) + sys.float_info.min
+        # Not "<=": distances too large for a number can't be judged here and stay.
+        row, near = np.nonzero(~(about > most[:, None]) & (ids != names[:, None]))
+        scores = np.zeros(len(row))
+        for k in range(0, len(row), EXACT_ROWS):
+            some = slice(k, k + EXACT_ROWS)
+            scores[some] = np.sqrt(((x[near[some]] - q[row[some]]) ** 2).sum(axis=1))
+        found = names[row], ids[near], scores
+        yield _first_ranks(*found, count) if len(row) > (count + 1) * len(q) else found  # many are equally near
+
+
+def _cell_rows(vectors: pa.ListArray):
+    """A function that gives some successive vectors of one size as the rows of a matrix."""
+    values, starts = vectors.flatten().to_numpy(), vectors.offsets.to_numpy()
+    return lambda a, b: values[starts[a] - starts[0]:starts[b] - starts[0]].reshape(b - a, -1)
+
+
 def _nearest_in_part(count: int):
-    """A function that ranks the vectors of a part's cells for each query that visits them."""
+    """A function that ranks the vectors of a part's cells for the queries that visit them."""
 
     def run(vectors: pa.Table, queries: pa.Table) -> pa.Table:
-        found: list[tuple[np.ndarray, ...]] = []
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if len(vectors) and len(queries):
-            vectors, queries = vectors.sort_by("cell").combine_chunks(), queries.sort_by("id").combine_chunks()
-            cells, ids = vectors["cell"].to_numpy(), vectors["id"].to_numpy()
-            values, starts = vectors["v"].chunk(0).flatten().to_numpy(), vectors["v"].chunk(0).offsets.to_numpy()
-            asked, visited = queries["id"].to_numpy(), queries["cell"].to_numpy()
-            wanted, begins = queries["v"].chunk(0).flatten().to_numpy(), queries["v"].chunk(0).offsets.to_numpy()
-            first, last = np.searchsorted(cells, visited, "left"), np.searchsorted(cells, visited, "right")
-            for rows in np.split(np.arange(len(asked)), np.flatnonzero(np.diff(asked)) + 1):
-                query = asked[rows[0]]
-                q = wanted[begins[rows[0]] - begins[0]:begins[rows[0] + 1] - begins[0]]
-                near = np.concatenate([np.arange(a, b) for a, b in zip(first[rows], last[rows], strict=True)])
-                near = near[np.unique(ids[near], return_index=True)[1]]
-                near = near[ids[near] != query]
-                x = values[(starts[near] - starts[0])[:, None] + np.arange(len(q))]
-                score = np.sqrt(((x - q) ** 2).sum(axis=1))
-                best = np.lexsort((ids[near], score))[:count]
-                found.append((np.full(len(best), query), ids[near][best], score[best]))
-        columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
-        return pa.table({"query_id": columns[0], "vec_id": columns[1], "score": columns[2]})
+            vectors, queries = vectors.sort_by("cell").combine_chunks(), queries.sort_by("cell").combine_chunks()
+            ids, asked = vectors["id"].to_numpy(), queries["id"].to_numpy()
+            cells = np.intersect1d(vectors["cell"].to_numpy(), queries["cell"].to_numpy())
+            rows, visits = ([np.searchsorted(t["cell"].to_numpy(), cells, side) for side in ("left", "right")] for t in (vectors, queries))
+            x, q = _cell_rows(vectors["v"].chunk(0)), _cell_rows(queries["v"].chunk(0))
+            for a, b, c, d in zip(*rows, *visits, strict=True):
+                found += _nearest_in_cell(x(a, b), ids[a:b], q(c, d), asked[c:d], count)
+        asked, ids, scores = _first_ranks(*[np.concatenate(column) for column in zip(*found, strict=True)], count)
+        return pa.table({"query_id": asked, "vec_id": ids, "score": scores})
 
     return run
 

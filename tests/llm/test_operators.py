@@ -7,12 +7,14 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_near_duplicates
 from scriptorium.llm import fingerprints as fp
 from scriptorium.llm import near_duplicates as nd
+from scriptorium.llm import neighbours
 from scriptorium.llm.components import connected_components
 from scriptorium.llm.main_text import main_text
 from scriptorium.llm.mixing import mix_sources
@@ -192,6 +194,36 @@ def test_nearest_vectors_against_all(spark):
     assert nearest_neighbours(spark, few, few.where("vec_id = 0")).count() == 4
 
 
+def test_nearest_of_repeated_and_equal_vectors(spark):
+    x = np.round(np.random.default_rng(5).normal(size=(300, 3)))
+    x[50:150] = x[50]
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)] * 2 + [(None, [1.0, 1.0, 1.0])], "vec_id long, embedding array<double>")
+    got = nearest_neighbours(spark, vectors, vectors.where("vec_id % 60 = 0"), count=299).orderBy("query_id", "rank").collect()
+    want = []
+    for q in (i for i in range(0, 300, 60) if x[i].any()):
+        near = sorted((float(np.sqrt(((v - x[q]) ** 2).sum())), i) for i, v in enumerate(x) if i != q and v.any())
+        want += [(q, rank, i, score) for rank, (score, i) in enumerate(near, 1)]
+    assert [tuple(r) for r in got] == want
+
+
+@pytest.mark.filterwarnings("ignore:(overflow|invalid value)")
+def test_vectors_in_cells_are_ranked_by_exact_distance():
+    draw = np.random.default_rng(6)
+    base = np.round(draw.normal(size=(400, 4)), 1)
+    base[100:250] = base[100]
+    cells, visits = draw.integers(0, 6, 400), [(q, c) for q in range(0, 400, 9) for c in (q % 6, (q + 2) % 6, 9)]
+    for x in (base, base + 1e9, base * 1e200, base * 1e-170):  # distances beyond a product's precision or range, too
+        def table(cell, ids):
+            return pa.table({"cell": pa.array(cell, pa.int64()), "id": pa.array(ids, pa.int64()), "v": pa.array(x[ids].tolist(), pa.list_(pa.float64()))})
+
+        stored, asked = table(cells, np.arange(400)), table([c for _, c in visits], [q for q, _ in visits])
+        want = []
+        for q in range(0, 400, 9):
+            near = sorted((float(np.sqrt(((x[i] - x[q]) ** 2).sum())), i) for i in range(400) if i != q and (q, cells[i]) in visits)
+            want += [{"query_id": q, "vec_id": i, "score": score} for score, i in near[:7]]
+        assert neighbours._nearest_in_part(7)(stored, asked).to_pylist() == want
+
+
 def test_forward_backward_equals_all_labellings():
     draw = np.random.default_rng(0)
     scores, moves, lines = draw.normal(size=(7, 2)), draw.normal(size=(2, 2)), np.array([3, 0, 4])
