nearest_vectors: each vector is stored once with its cells, in its own precision

Symptom: With fast comparisons, vector search still spent most of its CPU in the JVM, on reading, sorting, storing and shuffling vectors.
Evidence: Of 562 task seconds per GB on 51,282 vectors 358 were JVM CPU. Every vector was written four times as doubles, once for each hash table; vectors were moved once more for their mean length, and queries were read twice.
Fix: A vector is stored once beside the list of its cells, and single-precision vectors stay so until they are compared. Lengths are averaged without the vectors, and queries are hashed and stored once.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 326 -> 258 s, shuffle 0.20 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.10 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 6942 -> 674 s, shuffle 2.26 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 2.30 -> 1.06 GB, longest task 373 -> 23 s, peak JVM execution memory of a task 191 -> 161 MB; with hot keys, at 0.6 GB of input CPU 282 -> 231 s, shuffle 0.17 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.09 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scriptorium.llm.tables import broadcast_if_small, keep_table
 
@@ -21,7 +22,6 @@ PROBES = 24
 BLOCK_ROWS = 20_000
 #: Pairs of a query and a vector compared at once, and those of them whose exact distance is worked out at once.
 PAIRS, EXACT_ROWS = 500_000, 5_000
-CELLS = "bucket: bigint, id: bigint, v: array<double>"
 
 
 def probe_order(before: np.ndarray, width: float, probes: int) -> np.ndarray:
@@ -59,7 +59,7 @@ def _buckets(cells: np.ndarray, table: int, size: int) -> np.ndarray:
 
 
 def _hashed(probes: int, scale: float, seed: int):
-    """A function from rows (id, v) to rows (bucket, id, v): one for each table and probe."""
+    """A function that adds to rows (id, v) the ``buckets`` that hold or may hold what is near: ``probes`` for each table."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,16 +68,19 @@ def _hashed(probes: int, scale: float, seed: int):
             for size in np.unique(sizes):
                 rows = np.flatnonzero(sizes == size)
                 part = vectors.take(pa.array(rows))
-                x = part.flatten().to_numpy().reshape(len(rows), size)
+                x = part.flatten().to_numpy().astype(float).reshape(len(rows), size)
                 width = WIDTH * scale
+                buckets = []
                 for table in range(TABLES):
                     random = np.random.default_rng([seed, table, size])
                     at = x @ random.normal(size=(size, HASHES)) + random.uniform(0, width, HASHES)
                     cells = np.floor(at / width)
                     steps = [probe_order(d, width, probes) for d in at - cells * width] if probes > 1 else [np.zeros((1, HASHES), np.int64)] * len(rows)
                     taken = np.repeat(np.arange(len(rows)), [len(s) for s in steps])
-                    buckets = _buckets(cells[taken].astype(np.int64) + np.concatenate(steps), table, size)
-                    yield pa.RecordBatch.from_arrays([pa.array(buckets), pa.array(ids[rows][taken]), part.take(pa.array(taken))], ["bucket", "id", "v"])
+                    buckets.append(_buckets(cells[taken].astype(np.int64) + np.concatenate(steps), table, size).reshape(len(rows), -1))
+                visited = np.hstack(buckets)
+                lists = pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * visited.shape[1], visited.ravel())
+                yield pa.RecordBatch.from_arrays([pa.array(ids[rows]), part, lists], ["id", "v", "buckets"])
 
     return run
 
@@ -117,7 +120,7 @@ def _nearest_in_cell(x: np.ndarray, ids: np.ndarray, queries: np.ndarray, asked:
 
 def _cell_rows(vectors: pa.ListArray):
     """A function that gives some successive vectors of one size as the rows of a matrix."""
-    values, starts = vectors.flatten().to_numpy(), vectors.offsets.to_numpy()
+    values, starts = vectors.flatten().to_numpy().astype(float), vectors.offsets.to_numpy()
     return lambda a, b: values[starts[a] - starts[0]:starts[b] - starts[0]].reshape(b - a, -1)
 
 
@@ -156,20 +159,25 @@ def nearest_neighbours(spark: SparkSession, vectors: DataFrame, queries: DataFra
     all vectors, so fewer come out only where there are no more.
     """
     def usable(table: DataFrame) -> DataFrame:
-        values = table.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v"))
+        values = table.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("v"))
+        if not isinstance(values.schema["v"].dataType.elementType, T.FloatType):  # these stay half as large
+            values = values.withColumn("v", F.col("v").cast("array<double>"))
         finite = F.forall("v", lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
-        return values.where(F.col("id").isNotNull() & finite & F.exists("v", lambda x: x != 0)).dropDuplicates(["id"])
-
-    index = usable(vectors)
-    square = F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x)
-    scale = index.agg(F.avg(F.sqrt(square))).first()[0]
-    if not scale:
-        scale = 1.0
-    cells = keep_table(spark, index.mapInArrow(_hashed(1, scale, seed), CELLS), "vector-cells")
-    probes = usable(queries).mapInArrow(_hashed(PROBES, scale, seed), CELLS)
+        return values.where(F.col("id").isNotNull() & finite & F.exists("v", lambda x: x != 0))
+
+    def hashed(rows: DataFrame, probes: int, tag: str) -> DataFrame:
+        """Each vector once, with its buckets."""
+        columns = T.StructType([*rows.schema, T.StructField("buckets", T.ArrayType(T.LongType()))])
+        return keep_table(spark, rows.dropDuplicates(["id"]).mapInArrow(_hashed(probes, scale, seed), columns), tag)
+
+    square = F.aggregate(F.col("v").cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x)
+    lengths = usable(vectors).select("id", F.sqrt(square).alias("length")).dropDuplicates(["id"])
+    scale = lengths.agg(F.avg("length")).first()[0] or 1.0
+    index, wanted = hashed(usable(vectors), 1, "vector-cells"), hashed(usable(queries), PROBES, "query-cells")
+    cells, probes = (table.select(F.explode("buckets").alias("bucket"), "id", "v") for table in (index, wanted))
     blocks = cells.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
     blocks = broadcast_if_small(keep_table(spark, blocks, "cell-blocks"))
-    parts = F.lit(1 + 2 * cells.count() // BLOCK_ROWS)
+    parts = F.lit(1 + 2 * TABLES * index.count() // BLOCK_ROWS)
 
     def dealt(rows: DataFrame) -> DataFrame:
         cell = F.xxhash64("bucket", "block")
@@ -180,7 +188,7 @@ def nearest_neighbours(spark: SparkSession, vectors: DataFrame, queries: DataFra
     result = "query_id bigint, vec_id bigint, score double"
     found = keep_table(spark, dealt(stored).cogroup(dealt(asked)).applyInArrow(_nearest_in_part(count), result).distinct(), "near-vectors")
     served = found.groupBy("query_id").count().where(F.col("count") >= count)
-    thin = keep_table(spark, usable(queries).join(served, F.col("id") == F.col("query_id"), "left_anti"), "thin-queries")
+    thin = keep_table(spark, wanted.join(served, F.col("id") == F.col("query_id"), "left_anti").select("id", "v"), "thin-queries")
     if not thin.isEmpty():
         everywhere = F.explode(F.sequence(F.lit(0).cast("long"), parts.cast("long") - 1))
         size = F.size("v").cast("long").alias("cell")  # only vectors of one size are compared

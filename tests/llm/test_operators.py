@@ -22,6 +22,7 @@ from scriptorium.llm.near_duplicates import near_duplicate_classes
 from scriptorium.llm.neighbours import nearest_neighbours
 from scriptorium.llm.packing import best_fit_runs, pack_documents
 from scriptorium.llm.quality import fit_quality, marginals, score_texts
+from scriptorium.llm.tables import keep_table
 from scriptorium.llm.token_counts import with_token_counts
 from scriptorium.llm.toxicity import ExampleIndex, word_counts
 from scriptorium.llm.urls import judge_urls
@@ -206,6 +207,17 @@ def test_nearest_of_repeated_and_equal_vectors(spark):
     assert [tuple(r) for r in got] == want
 
 
+def test_vectors_are_stored_once_and_in_their_own_precision(spark, monkeypatch):
+    kept = {}
+    monkeypatch.setattr(neighbours, "keep_table", lambda spark, df, tag: kept.setdefault(tag, keep_table(spark, df, tag)))
+    x = np.random.default_rng(8).normal(size=(200, 8)).astype(np.float32)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)] * 2, "vec_id long, embedding array<float>")
+    got = nearest_neighbours(spark, vectors, vectors.where("vec_id = 7"), count=3).orderBy("rank").collect()
+    near = np.sqrt(((x.astype(float) - x[7].astype(float)) ** 2).sum(axis=1))
+    assert all(r.score == near[r.vec_id] for r in got) and len(got) == 3
+    assert kept["vector-cells"].count() == 200 and dict(kept["vector-cells"].dtypes)["v"] == "array<float>"
+
+
 @pytest.mark.filterwarnings("ignore:(overflow|invalid value)")
 def test_vectors_in_cells_are_ranked_by_exact_distance():
     draw = np.random.default_rng(6)
