@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scriptorium.functions.text import _c, content_hash, is_blank, strip
+from scriptorium.functions.text import SEPARATOR, _c, content_hash, is_blank, strip
 from scriptorium.schemas import UNKNOWN
 
 
@@ -61,13 +61,19 @@ def release_records(candidates: DataFrame, train: float = 0.8, valid: float = 0.
 
     Texts are stripped first; candidates without instruction or output are left out. Other
     columns come from the preferred candidate. Copies are reduced before the shuffle, so a text
-    repeated very often is no burden for one task.
+    repeated very often is no burden for one task. Rows are grouped by the texts themselves, and
+    the hash is worked out for those that are left, so it isn't moved.
     """
     texts = {c: strip(c) for c in ("instruction", "input", "output")} | {"input": F.coalesce(strip("input"), F.lit(""))}
-    whole = with_content_md5(candidates.withColumns(texts).where((F.col("instruction") != "") & (F.col("output") != "")))
-    kept = ("instruction", "input", "output", "tags", "source", "license", "created_at", "origin")
-    one = whole.groupBy("content_md5").agg(F.min_by(F.struct(*kept), F.struct("rank", "number", "name")).alias("one"), F.count("*").alias("n"))
-    return with_split(one.select("content_md5", "one.*", "n"), train, valid).drop("bucket")
+    whole = candidates.withColumns(texts).where((F.col("instruction") != "") & (F.col("output") != ""))
+    # Texts that hold the separator of a content may join to the same one as others, so they are grouped by its hash.
+    unclear = F.concat(*texts).contains(SEPARATOR)
+    key = [F.when(~unclear, F.col(c)).alias(c) for c in texts] + [F.when(unclear, content_hash(*texts)).alias("hash")]
+    rows = whole.select(*key, F.when(unclear, F.struct(*texts)).alias("texts"), "tags", "source", "license", "created_at", "origin", "rank", "number", "name")
+    kept = F.struct("texts", "tags", "source", "license", "created_at", "origin")
+    one = rows.groupBy(*texts, "hash").agg(F.min_by(kept, F.struct("rank", "number", "name")).alias("one"), F.count("*").alias("n"))
+    found = one.select(*[F.coalesce(F.col(f"one.texts.{c}"), F.col(c)).alias(c) for c in texts], "one.*", "n").drop("texts")
+    return with_split(with_content_md5(found), train, valid).drop("bucket")
 
 
 def stale_files(records: DataFrame, files: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from compare import bag
 from scriptorium.operators import ledger
 from scriptorium.operators.answers import extractive_generator, whole_window_generator
 from scriptorium.operators.curate import upsert_edits
+from scriptorium.operators.dataset import release_records
 from scriptorium.plans import answers, documents, jobs, records
 from scriptorium.session import load_table
 
@@ -45,6 +46,21 @@ def test_release_equals_brute_force(spark, data_root, scratch_dir):
     assert {os.path.basename(p) for p in glob.glob(os.path.join(out, "split=*"))} == {"split=test", "split=train", "split=valid"}
 
 
+def test_release_groups_by_texts_and_keeps_contents_apart(spark):
+    # Made-up candidates for the test: the first three join to one content, as texts hold its separator.
+    texts = [("a\u001fb", "c", "d"), ("a", "b\u001fc", "d"), ("a", "b", " c\u001fd"), ("a", "b", "c"), (" a ", "b", "c\n"), ("A", None, "c"), ("A", "", "c"), ("a", "b", " "), (None, "b", "c")]
+    rows = [("qa", 2, 0, f"id{9 - i}", *t, None, None, None, None) for i, t in enumerate(texts)]
+    rows.append(("sheet", 0, None, "", "a", "b\u001fc", "d", ["t"], "s", "l", "now"))
+    found = release_records(spark.createDataFrame(rows, "origin string, rank int, number long, name string, instruction string, input string, output string, "
+                                                        "tags array<string>, source string, license string, created_at string"))
+    want = [("a", "b\u001fc", "d", ["t"], "s", "l", "now", "sheet", 4), ("a", "b", "c", None, None, None, None, "qa", 2), ("A", "", "c", None, None, None, None, "qa", 2)]
+    md5 = [hashlib.md5("\u001f".join(w[:3]).encode()).hexdigest() for w in want]
+    columns = ["content_md5", "instruction", "input", "output", "tags", "source", "license", "created_at", "origin", "n"]
+    assert bag(found.select(columns).collect()) == bag([(m, *w) for m, w in zip(md5, want, strict=True)])
+    moved = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line]
+    assert len(moved) == 1 and "content_md5" not in moved[0]  # the hash is taken of the rows that are left
+
+
 def test_review_keeps_every_row_and_adds_new_records_once(spark):
     # Made-up records and edits for the test.
     base = spark.createDataFrame([("a", "1", "", "x", "MIT"), ("a", "1", "", "x", "MIT"), ("b", "2", "", "y", None), (None, "3", "", "z", None)], RECORDS)
